@@ -1,6 +1,9 @@
 """How datasets, experiments, models and runs are named, and how settings are read back from a name."""
 
+import hashlib
+import json
 from collections.abc import Mapping
+from dataclasses import asdict, is_dataclass
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -59,6 +62,12 @@ def derived_id(*parts: Column | str) -> Column:
     return F.md5(F.concat_ws("/", *parts))
 
 
+def settings_digest(*settings: object) -> int:
+    """A positive 56-bit number that identifies a job's settings, so that only the same job is ever resumed."""
+    text = json.dumps(settings, sort_keys=True, default=lambda value: asdict(value) if is_dataclass(value) else str(value))
+    return int.from_bytes(hashlib.sha256(text.encode()).digest()[:7])
+
+
 def seconds_text(seconds: Column) -> Column:
     """An exact duration rounded half up, as in ``1234.50 sec``."""
     return F.concat(seconds.cast("decimal(24, 2)").cast("string"), F.lit(" sec"))

@@ -70,11 +70,9 @@ def class_name(names: Column, class_id: Column) -> Column:
 
 def labelled(class_ids: Column, probs: Column, names: Column) -> Column:
     """One (class_id, class_name, prob) entry for each of the ids, in their order."""
-    return F.transform(
-        class_ids,
-        lambda class_id: F.struct(
-            class_id.alias("class_id"),
-            class_name(names, class_id).alias("class_name"),
-            F.get(probs, class_id).alias("prob"),
-        ),
-    )
+
+    def entry(class_id: Column, values: Column) -> Column:
+        name = class_name(names, class_id)
+        return F.struct(class_id.alias("class_id"), name.alias("class_name"), values[class_id].alias("prob"))
+
+    return _using(probs, lambda values: F.transform(class_ids, lambda class_id: entry(class_id, values)))

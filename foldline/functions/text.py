@@ -1,4 +1,6 @@
-"""Line-based text files and paths."""
+"""Lines, tags and paths."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
+def text_map(values: Mapping[str, Column]) -> Column:
+    """Tags or parameters: a map in which every value is text."""
+    return F.create_map(*[part for name, value in values.items() for part in (F.lit(name), value.cast("string"))])
+
+
 def has_picture_ending(path: Column) -> Column:
     return F.substring(path, -5, 5).rlike(r"(?i)\.(jpg|jpeg|png)\z")
 

@@ -1,0 +1,64 @@
+"""A network as an ONNX file with input ``images`` [batch, 3, side, side] and output ``logits``.
+
+Five operators are all that is needed, so the protobuf message is written directly. The numbers passed to
+``_message`` are the field numbers of the public ``onnx.proto``.
+"""
+
+import numpy as np
+
+from foldline.kernels.networks import Network
+
+OPSET = 13
+_IR_VERSION = 7
+_FLOAT_TENSOR, _INTS_ATTRIBUTE = 1, 7
+
+
+def onnx_file(network: Network, side: int) -> bytes:
+    operators = []
+    for index, layer in enumerate(network.conv_layers):
+        operators += [("Conv", layer, {}), ("Relu", (), {})]
+        if index % 2:
+            operators.append(("MaxPool", (), {"kernel_shape": (2, 2), "strides": (2, 2)}))
+    for index, (weights, bias) in enumerate(network.dense_layers):
+        operators += [("Relu" if index else "Flatten", (), {}), ("Gemm", (weights.T, bias), {})]
+
+    graph, source = [(2, "classifier")], "images"
+    for number, (kind, constants, attributes) in enumerate(operators, start=1):
+        target = "logits" if number == len(operators) else f"value{number}"
+        names = [f"constant{number}_{index}" for index in range(len(constants))]
+        graph += [(5, _tensor(name, values)) for name, values in zip(names, constants)]
+        graph.append((1, _node(kind, [source, *names], target, attributes)))
+        source = target
+    graph += [(11, _batched("images", (3, side, side))), (12, _batched("logits", network.layers[-1][1].shape))]
+    return _message((1, _IR_VERSION), (7, _message(*graph)), (8, _message((2, OPSET))))
+
+
+def _node(kind: str, inputs: list[str], output: str, attributes: dict[str, tuple[int, ...]]) -> bytes:
+    settings = [_message((1, name), *[(8, n) for n in values], (20, _INTS_ATTRIBUTE)) for name, values in attributes.items()]
+    return _message(*[(1, name) for name in inputs], (2, output), (4, kind), *[(5, setting) for setting in settings])
+
+
+def _tensor(name: str, values: np.ndarray) -> bytes:
+    return _message(*[(1, n) for n in values.shape], (2, _FLOAT_TENSOR), (8, name), (9, values.astype("<f4").tobytes()))
+
+
+def _batched(name: str, shape: tuple[int, ...]) -> bytes:
+    """The declaration of a float input or output whose first dimension is free."""
+    dimensions = [_message((2, "batch")), *[_message((1, n)) for n in shape]]
+    tensor_type = _message((1, _FLOAT_TENSOR), (2, _message(*[(1, dimension) for dimension in dimensions])))
+    return _message((1, name), (2, _message((1, tensor_type))))
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    parts = []
+    for number, value in fields:
+        if isinstance(value, int):
+            parts += [_varint(number << 3), _varint(value)]
+        else:
+            payload = value.encode() if isinstance(value, str) else value
+            parts += [_varint(number << 3 | 2), _varint(len(payload)), payload]
+    return b"".join(parts)
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)

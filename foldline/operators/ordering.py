@@ -36,11 +36,13 @@ class Running(NamedTuple):
     span: Span
 
 
-def count(condition: Column | bool = True, span: Span = Span.THROUGH) -> Running:
+def total(amount: Column | int = 1, span: Span = Span.THROUGH) -> Running:
+    """A sum of whole numbers. A condition counts the rows that meet it."""
+
     def add(one: Column, other: Column) -> Column:
         return F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0))
 
-    return Running(F.sum, add, F.lit(condition).cast("bigint"), span)
+    return Running(F.sum, add, F.lit(amount).cast("bigint"), span)
 
 
 def highest(value: Column, span: Span = Span.THROUGH) -> Running:
@@ -76,6 +78,11 @@ class Ordered:
         """Order lazily, given a ``block`` number that never falls along the order."""
         return cls(rows.withColumn(_BLOCK, block), group, order)
 
+    @classmethod
+    def bounded(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
+        """Order groups whose size has a fixed bound, such as the bins of a histogram."""
+        return cls(rows, group, order, one_block=True)
+
     @classmethod
     def at_random(cls, rows: DataFrame, group: Sequence[str], key: str, seed: Column | int) -> "Ordered":
         """Shuffle each group. The order depends only on seed, group and the rows' unique ``key``."""
@@ -89,10 +96,11 @@ class Ordered:
 
     def running(self, **measures: Running) -> "Ordered":
         """Add a column per measure. Later calls may build on the columns of earlier ones."""
-        within = Window.partitionBy(*self.group, _BLOCK).orderBy(*self.order)
-        rows = self.blocked
+        rows, block = self.blocked, list(self.group)
         if not self.one_block:
-            rows = rows.join(self._from_other_blocks(measures), [*self.group, _BLOCK])
+            block.append(_BLOCK)
+            rows = rows.join(self._from_other_blocks(measures), block)
+        within = Window.partitionBy(*block or [_BLOCK]).orderBy(*self.order)
         columns = {}
         for name, measure in measures.items():
             here = measure.aggregate(measure.value).over(within.rowsBetween(*measure.span.value))
@@ -106,8 +114,8 @@ class Ordered:
 
     def numbered(self, position: str, size: str | None = None) -> DataFrame:
         """The rows with their position in the group, from 0, and optionally the group's size."""
-        sizes = {size: count(span=Span.ALL)} if size else {}
-        return self.running(**{position: count(span=Span.BEFORE)}, **sizes).rows
+        sizes = {size: total(span=Span.ALL)} if size else {}
+        return self.running(**{position: total(span=Span.BEFORE)}, **sizes).rows
 
     def _from_other_blocks(self, measures: dict[str, Running]) -> DataFrame:
         summaries = self.blocked.groupBy(*self.group, _BLOCK).agg(

@@ -3,13 +3,14 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from foldline.sources.folders import Folder
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -50,8 +51,8 @@ def _temporary_dir(master: str) -> str:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_dir(spark).rstrip('/')}/job-{uuid.uuid4().hex}"
+    """A new folder under the shared one, which lasts until the application ends."""
+    return Folder(spark, shared_dir(spark)).temporary_subfolder()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

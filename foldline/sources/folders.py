@@ -1,5 +1,7 @@
 """Folder bookkeeping through Spark's own file systems, so that a path means the same here as in a scan."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._make_path(str(path))
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -20,13 +22,16 @@ class Folder:
         found = self._files.globStatus(self._make_path(self._path, pattern))
         return sorted(status.getPath().toString() for status in found or [])
 
-    def create(self, name: str, content: bytes = b"") -> None:
-        """Write a small new file. Fails if it is already there."""
-        stream = self._files.create(self._make_path(self._path, name), False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+    def mark(self, name: str) -> None:
+        """Create an empty file. Fails if it is already there."""
+        self._files.create(self._make_path(self._path, name), False).close()
+
+    def temporary_subfolder(self) -> str:
+        """Create a folder with a fresh name, to be removed again when the application ends."""
+        created = self._make_path(self._path, f"job-{uuid.uuid4().hex}")
+        self._files.mkdirs(created)
+        self._files.deleteOnExit(created)
+        return created.toString()
 
     def discard(self) -> None:
         """Remove the folder. Only for one that the running job created itself."""

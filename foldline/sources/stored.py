@@ -1,28 +1,40 @@
 """Parquet outputs that a job can be stopped in the middle of writing.
 
 Every write goes to a new folder ``commit=<n>`` and counts only once its marker file exists, so readers see
-all of a write or none of it. Nothing is overwritten or deleted: folders that no longer count are listed by
-``obsolete_commits`` for the storage's own retention rules. A table has one writer at a time.
+all of a write or none of it. What earlier jobs wrote is never overwritten or deleted: folders that no longer
+count are listed by ``obsolete_commits`` for the storage's retention rules. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldline.session import shuffle_width
 from foldline.sources.folders import Folder
 
 # A commit holds the whole table, further rows, or new versions of keyed rows.
 _WHOLE, _ADDED, _CHANGED = "_COMMIT_WHOLE", "_COMMIT_ADDED", "_COMMIT_CHANGED"
 _DELETED = "_deleted"
+_MOST_LISTED_VALUES = 1000
+_MOST_MERGED_COMMITS = 32
+# Rows that carry weights or tensors: check page sizes often, keep row groups small, skip dictionaries.
+_WIDE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 32 << 20,
+    "parquet.enable.dictionary": False,
+}
 
 
 @dataclass
 class StoredTable:
-    """A table under ``path``. Partition columns become folders; sort columns let scans skip row groups."""
+    """A table under ``path``.
+
+    ``partition_by`` columns become folders. With ``sort_by``, each write is range-partitioned and sorted, which
+    splits a large partition over many tasks and lets scans skip row groups; without, rows stay where they are.
+    """
 
     spark: SparkSession
     path: str
@@ -30,90 +42,114 @@ class StoredTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    wide_rows: bool = False
 
     def __post_init__(self):
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
+        self._written_here = []
 
     def exists(self) -> bool:
-        return bool(self._live_commits())
-
-    def folders(self) -> list[str]:
-        """The commit folders that make up the table, oldest first."""
-        return list(self._live_commits())
-
-    def obsolete_commits(self) -> list[str]:
-        """Folders that were replaced, or left unfinished by a stopped job. No reader looks at them."""
-        return sorted(set(Folder(self.spark, self.path).glob("commit=*")) - set(self._live_commits()))
+        return bool(_live_commits(self.spark, self.path))
 
     def read(self, where: Column | bool = True) -> DataFrame:
         """The current rows. ``where`` reaches the scan; it may only use columns that never change for a key."""
-        commits = self._live_commits()
+        commits = _live_commits(self.spark, self.path)
         if not commits:
             return empty_table(self.spark, self.schema)
-        on_disk = StructType([*self.schema, *StructType.fromDDL(f"{_DELETED} boolean, commit bigint")])
+        on_disk = StructType(list(self.schema)).add(_DELETED, "boolean").add("commit", "long")
         rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*commits).where(F.lit(where))
         if _CHANGED in commits.values():
             newest = F.max_by(F.struct(*self.schema.names, _DELETED), "commit").alias("newest")
             rows = rows.groupBy(*self.key).agg(newest).select("newest.*").where(F.col(_DELETED).isNull())
         return rows.select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, beside: Mapping[str, bytes] | None = None) -> None:
-        """Make ``rows`` the whole table. ``beside`` are small files that become visible with them."""
-        self._commit(self._conformed(rows), _WHOLE, beside)
+    def near(self, rows: DataFrame, column: str) -> Column | bool:
+        """A ``where`` that skips stored files with none of the values that ``rows`` have in ``column``.
 
-    def append(self, rows: DataFrame) -> None:
-        self._commit(self._conformed(rows), _ADDED)
+        Beyond a thousand values it skips nothing, so it is a hint for the scan and never stands in for a join.
+        """
+        if not self.exists():
+            return True
+        values = [row[0] for row in rows.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
+        return F.col(column).isin(values) if len(values) <= _MOST_LISTED_VALUES else True
+
+    def matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows that share their value of ``column`` with one of ``rows``."""
+        return self.read(self.near(rows, column)).join(rows.select(column).distinct(), column, "left_semi")
 
     def unseen(self, rows: DataFrame, where: Column | bool = True) -> DataFrame:
         """Those of ``rows`` whose key isn't stored. ``where`` narrows down where it could be."""
         return rows.join(self.read(where).select(*self.key), list(self.key), "left_anti")
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(self._conformed(rows), _WHOLE)
+
+    def append(self, rows: DataFrame) -> None:
+        self._commit(self._conformed(rows), _ADDED)
+
     def append_new(self, rows: DataFrame, where: Column | bool = True) -> None:
         """Add one row for each key that isn't stored yet, which makes a repeated load harmless."""
         self.append(self.unseen(rows.dropDuplicates(list(self.key)), where))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key. Stored rows in ``replacing`` that get no new version are deleted."""
-        changes = self._conformed(rows)
         if not self.exists():
-            self._commit(changes, _WHOLE)
+            self.replace(rows)
             return
+        changes = self._conformed(rows)
         if replacing is not None:
             gone = self._conformed(replacing).join(changes, list(self.key), "left_anti")
             changes = changes.unionByName(gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
         self._commit(changes, _CHANGED)
+        if len(_live_commits(self.spark, self.path)) > _MOST_MERGED_COMMITS:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reading it no longer merges many."""
         self.replace(self.read())
 
+    def discard_own_obsolete_commits(self) -> None:
+        """Free the folders that this very object has written and since replaced."""
+        live = {path.rsplit("/", 1)[1] for path in _live_commits(self.spark, self.path)}
+        for name in [name for name in self._written_here if name not in live]:
+            Folder(self.spark, f"{self.path}/{name}").discard()
+            self._written_here.remove(name)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"cast(`{field.name}` as {field.dataType.simpleString()})" for field in self.schema])
 
-    def _live_commits(self) -> dict[str, str]:
-        commits = {}
-        for marker_path in Folder(self.spark, self.path).glob("commit=*/_COMMIT_*"):
-            folder, marker = marker_path.rsplit("/", 1)
-            if marker == _WHOLE:
-                commits.clear()
-            commits[folder] = marker
-        return commits
-
-    def _commit(self, rows: DataFrame, marker: str, beside: Mapping[str, bytes] | None = None) -> None:
-        taken = [int(re.split("=", path)[-1]) for path in Folder(self.spark, self.path).glob("commit=*")]
-        path = f"{self.path}/commit={max(taken, default=0) + 1:010d}"
-        if self.partition_by:
-            # Rebalancing gathers small partitions into one task and splits a large one over many.
-            rows = rows.hint("rebalance", *self.partition_by)
+    def _commit(self, rows: DataFrame, marker: str) -> None:
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(path)
-        folder = Folder(self.spark, path)
-        for name, content in {**(beside or {}), marker: b""}.items():
-            folder.create(name, content)
+            order = [*self.partition_by, *self.sort_by]
+            width = [shuffle_width(self.spark)] if self.partition_by else []
+            rows = rows.repartitionByRange(*width, *order).sortWithinPartitions(*order)
+        taken = [int(path.rsplit("=", 1)[1]) for path in Folder(self.spark, self.path).glob("commit=*")]
+        name = f"commit={max(taken, default=0) + 1:010d}"
+        writer = rows.write.partitionBy(*self.partition_by).options(**(_WIDE_ROW_OPTIONS if self.wide_rows else {}))
+        writer.mode("errorifexists").parquet(f"{self.path}/{name}")
+        self._written_here.append(name)
+        Folder(self.spark, f"{self.path}/{name}").mark(marker)
+
+
+def obsolete_commits(spark: SparkSession, path: str) -> list[str]:
+    """A table's folders that were replaced, or left unfinished by a stopped job. No reader looks at them."""
+    return sorted(set(Folder(spark, path).glob("commit=*")) - set(_live_commits(spark, path)))
+
+
+def _live_commits(spark: SparkSession, path: str) -> dict[str, str]:
+    """The marker of each folder that counts, oldest first."""
+    commits = {}
+    for marker_path in Folder(spark, path).glob("commit=*/_COMMIT_*"):
+        folder, marker = marker_path.rsplit("/", 1)
+        if marker == _WHOLE:
+            commits.clear()
+        commits[folder] = marker
+    return commits
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets Catalyst drop joins and unions with them."""
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    columns = [f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema]
+    return spark.range(1).selectExpr(*columns).limit(0)
