@@ -13,7 +13,7 @@ from foldline.operators.ordering import Ordered
 from foldline.operators.sampling import SEED, SPLIT_SHARES
 from foldline.session import concurrently, materialize, shuffle_width
 from foldline.sources.class_files import read_class_files, write_class_files
-from foldline.sources.image_tree import scan_pictures
+from foldline.sources.image_tree import new_corpus_files, scan_pictures
 from foldline.workspace import Workspace
 
 _PICTURES_PER_FILE = 4096
@@ -97,6 +97,13 @@ def scan_image_tree(spark: SparkSession, root: str, out_dir: str | None = None)
     return labelled
 
 
+def import_corpus(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Add the files of a picture tree that aren't known yet to ``corpus_files``, and take stock of it."""
+    corpus = Workspace(spark, root, out_dir).additions("corpus_files", wide_rows=True)
+    corpus.append(new_corpus_files(root, corpus.read()))
+    return sampling.inventory(corpus.read())
+
+
 def corpus_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Files and bytes per class folder, to size a dataset before building it."""
     return sampling.inventory(Workspace(spark, data_dir, out_dir).read("corpus_files"))
@@ -133,7 +140,7 @@ def class_list_write(spark: SparkSession, data_dir: str, out_dir: str | None = N
     workspace = Workspace(spark, data_dir, out_dir)
     lists, root = materialize(class_lists.from_folders(workspace.read("dataset_files"))), workspace.path("datasets")
     concurrently(spark, lambda: write_class_files(lists, root), lambda: workspace.additions("class_lists").upsert(lists))
-    return lists.select("dataset", "n_classes").join(read_class_files(lists, root), "dataset")
+    return read_class_files(lists.select("dataset", "n_classes"), root)
 
 
 def class_id_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 from foldline.operators import artifacts, class_lists, models, registry, run_log
 from foldline.operators.registry import CHALLENGER, CHAMPION, PREV_CHAMPION
 from foldline.session import materialize
-from foldline.stores.registry import Registry
+from foldline.stores.registry import Registry, history
 from foldline.workspace import Workspace
 
 # (preferred, fallback) of a production server, a canary, and a rollback.
 SERVER_SETTINGS = ((CHAMPION, CHALLENGER), (CHALLENGER, CHAMPION), (PREV_CHAMPION, CHAMPION))
 
 
-def history(workspace: Workspace, model_name: str | None = None) -> DataFrame:
-    """The replayed calls of all models, or of one, which must have a version."""
-    return registry.replay(registry.events_of(workspace.read("registry_events"), model_name))
-
-
 def registry_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every version with the alias it got on registration."""
     return registry.versions(history(Workspace(spark, data_dir, out_dir)))

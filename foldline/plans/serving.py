@@ -5,51 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.operators import artifacts, classification, models, monitoring, registry, serving
-from foldline.plans.registry import history
+from foldline.operators import artifacts, monitoring, serving
+from foldline.server import DEFAULT_CONFIG, Server, deploy, served_versions
 from foldline.session import materialize
 from foldline.settings import ServingConfig
-from foldline.stores.predictions import UploadOutcomes, as_responses
+from foldline.stores.predictions import PredictionTable
+from foldline.stores.registry import history
 from foldline.workspace import Workspace
 
-DEFAULT_CONFIG = ServingConfig(image_size=64)
-
-
-def _served_versions(workspace: Workspace, config: ServingConfig) -> DataFrame:
-    replayed = history(workspace, config.model_registry_name)
-    return materialize(registry.served_versions(replayed, config.preferred_alias, config.fallback_alias))
-
-
-def _deploy(workspace: Workspace, versions: DataFrame, config: ServingConfig) -> DataFrame:
-    """Add to each version its class names and its network, which is null if that is missing or unusable."""
-    files = workspace.read("run_artifacts", optional=True)
-    if config.runtime == "ort":
-        checked = materialize(artifacts.exported_networks(versions, files))
-        workspace.report("unusable_model_files", checked.dropna(subset="fault").select("run_id", "fault"))
-        networks = checked.where(F.col("fault").isNull()).drop("fault")
-    else:
-        networks = models.sound_networks(workspace.read("saved_models").join(versions, "run_id", "left_semi"))
-    return materialize(artifacts.with_labels(versions, files).join(networks, "run_id", "left"))
-
-
-class Server:
-    """Answers uploads with the versions that hold the aliases at the moment it is created."""
-
-    def __init__(self, workspace: Workspace, config: ServingConfig = DEFAULT_CONFIG):
-        self.config = config.with_overrides()
-        self.deployments = _deploy(workspace, _served_versions(workspace, self.config), self.config)
-        self.outcomes = UploadOutcomes.of_serving(workspace)
-
-    def answer(self, uploads: DataFrame) -> DataFrame:
-        return serving.answer(serving.requests(uploads, self.config.model_registry_name), self.deployments, self.config)
-
-    def handle(self, uploads: DataFrame) -> None:
-        """Store a response or a rejection for each upload that has neither yet."""
-        self.outcomes.record(as_responses(self.answer(self.outcomes.undecided(uploads))))
-
-    def logged_predictions(self) -> DataFrame:
-        return classification.by_position(self.outcomes.passed.read(), ["upload_id"], ["served_alias", "model_version"])
-
 
 def score_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServingConfig = DEFAULT_CONFIG
@@ -77,7 +40,7 @@ def shadow_compare(
     workspace, config = Workspace(spark, data_dir, out_dir), replace(config, top_k=1)
     contested = materialize(serving.contested_versions(history(workspace, config.model_registry_name)))
     uploads = serving.requests(workspace.read("uploads"), config.model_registry_name)
-    answers = serving.answer(uploads, _deploy(workspace, contested, config), config)
+    answers = serving.answer(uploads, deploy(workspace, contested, config), config)
     return serving.agreement(workspace.publish("shadow_answers", serving.side_by_side(answers)))
 
 
@@ -89,7 +52,7 @@ def serving_metadata(
     files = workspace.read("run_artifacts")
     model_files = files.where(F.col("rel_path") == artifacts.MODEL_FILE)
     paths = model_files.select("run_id", F.concat_ws("/", "run_id", "rel_path").alias("model_path"))
-    served = materialize(artifacts.with_labels(_served_versions(workspace, config), files).join(paths, "run_id", "left"))
+    served = materialize(artifacts.with_labels(served_versions(workspace, config), files).join(paths, "run_id", "left"))
     problem = F.when(F.col("version").isNull(), "no_version").otherwise("no_model_file").alias("problem")
     workspace.report("unservable_models", served.where(F.col("model_path").isNull()).select("model_name", problem))
     return served.dropna(subset="version").select(
@@ -108,6 +71,14 @@ def upload_type_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     return serving.type_audit(Workspace(spark, data_dir, out_dir).read("uploads"))
 
 
+def merge_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge one delivery of responses into the stored prediction table, which keeps one record per request."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    predictions = PredictionTable(workspace)
+    predictions.merge(workspace.read("prediction_log"))
+    return predictions.summaries()
+
+
 def ab_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Traffic, confidence and latency of the versions that served each model."""
     return monitoring.version_report(Workspace(spark, data_dir, out_dir).read("prediction_log"))

@@ -17,6 +17,5 @@ def write_class_files(class_lists: DataFrame, root: str) -> None:
 
 
 def read_class_files(datasets: DataFrame, root: str) -> DataFrame:
-    """(dataset, body) for each row of ``datasets``."""
-    wanted = _with_path(datasets.select("dataset"))
-    return wanted.join(read_files(wanted, root), "rel_path").select("dataset", F.col("content").cast("string").alias("body"))
+    """Add the ``body`` of each ``dataset``'s class file."""
+    return read_files(_with_path(datasets), root).select(*datasets.columns, F.col("content").cast("string").alias("body"))

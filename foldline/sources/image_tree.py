@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from foldline.functions.text import first_segment, has_picture_ending
 from foldline.operators.ordering import Ordered
-from foldline.session import materialize
-from foldline.sources.files import list_files
+from foldline.session import materialize, shuffle_width
+from foldline.sources.files import list_files, read_files
 
 
 def scan_pictures(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -20,3 +20,13 @@ def scan_pictures(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     classes = Ordered.by(pictures.select("class_name").distinct(), [], ["class_name"]).numbered("label")
     classes = classes.select(F.col("label").cast("int"), "class_name")
     return pictures.join(classes, "class_name").select("rel_path", "class_name", "label", "size_bytes"), classes
+
+
+def new_corpus_files(root: str, known: DataFrame) -> DataFrame:
+    """The files below ``root`` that ``known`` lacks, as ``corpus_files`` rows with the next free ids."""
+    spark = known.sparkSession
+    place = {"folder": F.regexp_extract("rel_path", "(?s)^(.*)/", 1), "file_name": F.substring_index("rel_path", "/", -1)}
+    new = list_files(spark, root).withColumns(place).join(known, list(place), "left_anti")
+    first_id = known.agg(F.zeroifnull(F.max("file_id")) + 1).first()[0]
+    numbered = Ordered.by(new, [], ["rel_path"]).numbered("file_id").withColumn("file_id", F.col("file_id") + first_id)
+    return read_files(numbered.repartition(shuffle_width(spark), "file_id"), root).select(*known.columns)

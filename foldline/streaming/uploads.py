@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from foldline.operators import serving
-from foldline.plans.serving import DEFAULT_CONFIG, Server
+from foldline.server import DEFAULT_CONFIG, Server
 from foldline.settings import ServingConfig
 from foldline.stores.predictions import UploadOutcomes
 from foldline.streaming.runner import consume

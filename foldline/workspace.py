@@ -19,6 +19,7 @@ log = logging.getLogger("foldline")
 
 # Input tables that jobs add to, with the key of what they store.
 _KEYS = {
+    "corpus_files": ["file_id"],
     "dataset_files": ["dataset", "rel_path"],
     "class_lists": ["dataset"],
     "experiments": ["experiment_id"],
