@@ -39,7 +39,7 @@ class RunLog:
 
     def load(self, runs: DataFrame, metrics: DataFrame | None = None) -> None:
         """Merge an increment. Each table ignores what it already has, so a stopped load can be repeated."""
-        runs = runs.withColumn("shelf", _shelf("experiment_id"))
+        runs = self._without_outdated(runs.withColumn("shelf", _shelf("experiment_id")))
         writes = [
             partial(self.runs.upsert, runs),
             partial(self.tags.upsert, runs.select("*", F.explode("tags"))),
@@ -49,6 +49,12 @@ class RunLog:
             writes.append(partial(self._add_metrics, metrics.withColumn("shelf", _shelf("experiment_id"))))
         concurrently(self.spark, *writes)
 
+    def _without_outdated(self, runs: DataFrame) -> DataFrame:
+        """Drop what was said of a run before its stored end, so that a late replay can't reopen it."""
+        ended = self.runs.read().select(F.col("run_id").alias("stored_id"), F.col("ended_at").alias("stored_end"))
+        outdated = F.coalesce(F.col("ended_at") < F.col("stored_end"), F.col("stored_end").isNotNull())
+        return runs.join(ended, (F.col("run_id") == F.col("stored_id")) & outdated, "left_anti")
+
     def _add_metrics(self, metrics: DataFrame) -> None:
         self.metrics.append_new(metrics, self.metrics.near(metrics, "shelf"))
 

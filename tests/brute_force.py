@@ -44,6 +44,15 @@ def pixels(content: bytes | None) -> np.ndarray | None:
     return samples[:, :, [0, 1, 2] if depth >= 3 else [0, 0, 0]]
 
 
+def readable(row: dict) -> bool:
+    return pixels(row["content"]) is not None
+
+
+def valid_uploads(uploads) -> list[dict]:
+    accepted = {row["upload_id"]: row for row in uploads if row["content_type"] in ("image/png", "image/jpeg")}
+    return [row | {"model_name": row["model_name"] or "best_model"} for row in accepted.values() if readable(row)]
+
+
 @cache
 def tensor(content: bytes, size: int) -> np.ndarray:
     def resized(lines: np.ndarray) -> np.ndarray:
@@ -86,7 +95,7 @@ def auc(positives: list[float], negatives: list[float]) -> float | None:
 
 def manifest(files: list[dict], corpus: list[dict]) -> list[dict]:
     """Every picture with its fold, split, class_name, label, n_classes and content (None unless readable)."""
-    contents = {row["file_id"]: row["content"] for row in corpus if pixels(row["content"]) is not None}
+    contents = {row["file_id"]: row["content"] for row in corpus if readable(row)}
     pictures, classes = [], defaultdict(set)
     for row in files:
         if found := _PICTURE.fullmatch(row["rel_path"]):

@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -37,18 +38,18 @@ def like_a_large_table(spark):
 
 @pytest.fixture
 def stopped_at(monkeypatch):
-    """Stop the enclosed job just before its ``nth`` commit to a table, after the rows have been written."""
+    """Stop the enclosed job at its ``nth`` write to a table: just before that is ``committed``, or just after."""
 
     @contextmanager
-    def stopping(table: str, nth: int = 1):
-        mark, seen = Folder.mark, []
+    def stopping(table: str, nth: int = 1, committed: bool = False):
+        mark, writes = Folder.mark, count(1)
 
         def mark_or_stop(folder: Folder, name: str) -> None:
-            if f"/{table}/commit=" in folder.uri():
-                seen.append(name)
-                if len(seen) == nth:
-                    raise RuntimeError("stopped on purpose")
-            mark(folder, name)
+            stops = f"/{table}/commit=" in folder.uri() and next(writes) == nth
+            if committed or not stops:
+                mark(folder, name)
+            if stops:
+                raise RuntimeError("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
             patch.setattr(Folder, "mark", mark_or_stop)
