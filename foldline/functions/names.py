@@ -64,7 +64,8 @@ def derived_id(*parts: Column | str) -> Column:
 
 def settings_digest(*settings: object) -> int:
     """A positive 56-bit number that identifies a job's settings, so that only the same job is ever resumed."""
-    text = json.dumps(settings, sort_keys=True, default=lambda value: asdict(value) if is_dataclass(value) else str(value))
+    plain = [asdict(setting) if is_dataclass(setting) else setting for setting in settings]
+    text = json.dumps(plain, sort_keys=True, default=str)
     return int.from_bytes(hashlib.sha256(text.encode()).digest()[:7])
 
 

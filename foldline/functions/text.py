@@ -39,6 +39,15 @@ def first_segment(path: Column | str) -> Column:
     return F.substring_index(path, "/", 1)
 
 
+def last_segment(path: Column | str) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def parent_folder(path: Column | str) -> Column:
+    """Everything before the last slash; empty if there is none."""
+    return F.regexp_extract(path, "(?s)^(.*)/", 1)
+
+
 def folder_name(name: Column) -> Column:
     """The name itself if it can be one folder's name, else a digest. Data can never point outside a tree."""
     usable = (

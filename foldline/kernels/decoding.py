@@ -13,15 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 
+from foldline.kernels.batches import batched_by_size, bytes_in
+
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 JPEG_SIGNATURE = b"\xff\xd8\xff"
 
 # Samples per pixel of each PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE = 3
-# Pictures are unfiltered together, padded to a multiple of this side, until they hold this many bytes.
+# Pictures are unfiltered together, padded to a multiple of this side.
 _FRAME = 16
-_CHUNK_BYTES = 8 << 20
+# A few kilobytes can claim to hold billions of pixels; no upload may exhaust an executor that way.
+_MOST_PIXELS = 200_000_000
 
 
 class _Scanlines(NamedTuple):
@@ -35,16 +38,9 @@ def decode_all(contents: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
 
     Grey is copied to all channels, palettes are looked up and alpha is dropped without blending.
     """
-    chunk, held = [], 0
-    for content in contents:
-        opened = _open(content or b"")
-        chunk.append(opened)
-        if opened is not None:
-            held += opened.samples.size if isinstance(opened, _Scanlines) else opened.size
-        if held >= _CHUNK_BYTES:
-            yield from _finish(chunk)
-            chunk, held = [], 0
-    yield from _finish(chunk)
+    opened = (_open(content or b"") for content in contents)
+    for chunk in batched_by_size(opened, lambda item: bytes_in(item if isinstance(item, _Scanlines) else [item])):
+        yield from _finish(chunk)
 
 
 def _open(content: bytes) -> _Scanlines | np.ndarray | None:
@@ -78,11 +74,13 @@ def _scanlines(content: bytes) -> _Scanlines:
         chunks[kind] += content[offset + 8 : end]
         offset = end + 4
     width, height, colour = struct.unpack(">IIxBxxx", chunks[b"IHDR"])
+    if not 0 < width * height <= _MOST_PIXELS:
+        raise ValueError("impossible size")
     stride = 1 + width * _SAMPLES[colour]
     stream = zlib.decompressobj()
     data = stream.decompress(chunks[b"IDAT"], height * stride + 1)
     lines = np.frombuffer(data, np.uint8).reshape(height, stride)
-    if not (stream.eof and width and height) or max(data[::stride]) > 4:
+    if not stream.eof or max(data[::stride]) > 4:
         raise ValueError("damaged pixel data")
     palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) if colour == _PALETTE else None
     return _Scanlines(lines[:, 0], lines[:, 1:].reshape(height, width, -1), palette)

@@ -34,7 +34,9 @@ def onnx_file(network: Network, side: int) -> bytes:
 
 
 def _node(kind: str, inputs: list[str], output: str, attributes: dict[str, tuple[int, ...]]) -> bytes:
-    settings = [_message((1, name), *[(8, n) for n in values], (20, _INTS_ATTRIBUTE)) for name, values in attributes.items()]
+    settings = [
+        _message((1, name), *[(8, n) for n in values], (20, _INTS_ATTRIBUTE)) for name, values in attributes.items()
+    ]
     return _message(*[(1, name) for name in inputs], (2, output), (4, kind), *[(5, setting) for setting in settings])
 
 

@@ -19,6 +19,13 @@ def entries(class_lists: DataFrame) -> DataFrame:
     return names(class_lists).select("dataset", F.posexplode("classes").alias("class_id", "class_name"))
 
 
+def with_name(rows: DataFrame, class_lists: DataFrame, column: str = "class_name") -> DataFrame:
+    """Name each row's (dataset, class_id), by the id's digits if the list is missing or too short."""
+    listed = entries(class_lists).withColumnRenamed("class_name", column)
+    named = rows.join(listed, ["dataset", "class_id"], "left")
+    return named.withColumn(column, F.coalesce(column, F.col("class_id").cast("string")))
+
+
 def names_by_experiment(experiments: DataFrame, class_lists: DataFrame) -> DataFrame:
     """(experiment_id, classes) for the experiments whose dataset has a class file."""
     return experiments.join(names(class_lists), "dataset").select("experiment_id", "classes")

@@ -59,14 +59,14 @@ def batch_means(rows: DataFrame, group: Sequence[str], picture: str, batch_size:
     )
 
 
-def confusion(rows: DataFrame) -> DataFrame:
+def confusion(outputs: DataFrame) -> DataFrame:
     """The non-empty cells of each run's confusion matrix. The window spans one row of the matrix."""
-    cells = rows.groupBy("run_id", "label", "predicted").agg(F.count("*").alias("n_rows"))
+    cells = judged(outputs).groupBy("run_id", "label", "predicted").agg(F.count("*").alias("n_rows"))
     with_label = F.sum("n_rows").over(Window.partitionBy("run_id", "label"))
     return cells.withColumn("label_share", F.col("n_rows") / with_label)
 
 
-def per_class_report(rows: DataFrame) -> DataFrame:
+def per_class_report(outputs: DataFrame) -> DataFrame:
     """Precision, recall and F1 of every class that has a logit, even if it is never true or predicted."""
     label, predicted, class_id = F.col("label"), F.col("predicted"), F.col("class_id")
     counted = {
@@ -75,7 +75,8 @@ def per_class_report(rows: DataFrame) -> DataFrame:
         "n_correct": label == predicted,
     }
     involved = (
-        rows.select("run_id", "split", label, predicted, F.size("logits").alias("width"))
+        judged(outputs)
+        .select("run_id", "split", label, predicted, F.size("logits").alias("width"))
         .withColumn("class_id", F.explode(F.array_distinct(F.array(label, predicted))))
         .groupBy("run_id", "split", "class_id")
         .agg(F.max("width").alias("width"), *[F.count_if(test).alias(name) for name, test in counted.items()])
@@ -98,12 +99,8 @@ def per_class_report(rows: DataFrame) -> DataFrame:
 
 
 def best_classes(outputs: DataFrame, k: int) -> DataFrame:
-    """Add ``predictions``: the ``k`` classes with the largest logits, named from the column ``classes``."""
+    """One row for each of an output's ``k`` largest logits, with its position (from 1), class_id and prob."""
     logits = F.col("logits")
-    return outputs.withColumn("predictions", P.labelled(P.top_classes(logits, k), P.softmax(logits), F.col("classes")))
-
-
-def by_position(answers: DataFrame, keys: Sequence[str], beside: Sequence[str] = ()) -> DataFrame:
-    """One row per entry of ``predictions``, with its position from 1."""
-    entries = answers.select(*keys, *beside, F.posexplode_outer("predictions").alias("index", "entry"))
-    return entries.select(*keys, (F.col("index") + 1).alias("position"), *beside, "entry.*")
+    best = F.posexplode_outer(P.top_classes(logits, k)).alias("position", "class_id")
+    ranked = outputs.withColumn("probs", P.softmax(logits)).select("*", best)
+    return ranked.withColumns({"position": F.col("position") + 1, "prob": F.get("probs", "class_id")})

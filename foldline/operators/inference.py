@@ -2,29 +2,32 @@
 
 Networks and pictures meet on a key, such as their dataset or model name, and either side of a key may be
 huge. So a key's pictures are cut into *tiles* and its networks into *bundles*, and one task runs one bundle
-over one tile. Nothing is broadcast, and a tile is decoded once for all networks of a bundle.
+over one tile. No network is broadcast, and a tile is decoded once for all networks of a bundle.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from foldline.kernels import predictors
+from foldline.kernels.batches import batched_by_size, bytes_in
 from foldline.kernels.decoding import decode_all
 from foldline.kernels.tensors import Preprocessing, TensorMaker
-from foldline.session import materialize, shuffle_width
+from foldline.operators.lookup import Lookup
+from foldline.session import shuffle_width
 
 TILE_PICTURES = 512
 BUNDLE_NETWORKS = 64
-_BUNDLE_BYTES = 64 << 20
-_RUN_TOGETHER = 128
+# A tile or bundle is also full once it holds this many bytes.
+_FULL_BYTES = 64 << 20
+# Stands in for an unreadable picture, whose logits are then masked.
+_BLANK = np.zeros((1, 1, 3), np.uint8)
 
 
 def predict(
@@ -36,33 +39,36 @@ def predict(
     tile_pictures: int = TILE_PICTURES,
     bundle_networks: int = BUNDLE_NETWORKS,
 ) -> DataFrame:
-    """Run each ``network`` (saved layers, or an ONNX file's bytes) on each ``content`` with the same key.
+    """Run each ``network`` (saved layers, or an ONNX file's bytes) on each picture with the same key.
 
-    The result has the other columns of both sides, ``logits`` (null for an unreadable picture), and
-    ``latency_ms``, the row's share of its task's time.
+    Pictures have ``content`` and ``size_bytes``. Both sides are read twice, first to measure them. The result
+    has their other columns, ``logits`` (null for an unreadable picture) and ``latency_ms``, the row's share of
+    its task's time.
     """
     on = list(on)
-    networks = materialize(networks)
-    room_taken = F.greatest(_network_bytes(networks) / _BUNDLE_BYTES, F.lit(1 / bundle_networks))
-    tiles = pictures.groupBy(*on).agg(F.ceil(F.count("*") / tile_pictures).alias("n_tiles"))
-    bundles = networks.groupBy(*on).agg(F.ceil(F.sum(room_taken)).alias("n_bundles"))
-    grid = materialize(tiles.join(bundles, on))
-    cell = [*on, "tile", "bundle"]
-
-    def placed(side: DataFrame, payload: str, own: str, other: str):
+
+    def parts(side: DataFrame, size: Column, most_rows: int, name: str) -> DataFrame:
+        room_taken = F.greatest(size / _FULL_BYTES, F.lit(1 / most_rows))
+        return side.groupBy(*on).agg(F.ceil(F.sum(room_taken)).alias(name))
+
+    tiles = parts(pictures, F.col("size_bytes"), tile_pictures, "n_tiles")
+    bundles = parts(networks, _network_bytes(networks), bundle_networks, "n_bundles")
+    grid, cell = Lookup(tiles.join(bundles, on), on), [*on, "tile", "bundle"]
+
+    def in_cells(side: DataFrame, payload: str, own: str, other: str) -> GroupedData:
         identity = [name for name in side.columns if name != payload]
-        rows = side.join(grid, on).select(
+        rows = grid.join(side, identity).select(
             *[F.col(name).alias(name) for name in side.columns],
             F.pmod(F.xxhash64(*identity), f"n_{own}s").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
         )
-        # The rows are small but slow to score, so their partitions must not be coalesced by size.
+        # The rows may be small but are slow to score, so their partitions must not be coalesced by size.
         return rows.repartition(shuffle_width(side.sparkSession), *cell).groupBy(*cell)
 
     of_picture, of_network = pictures.drop("content").schema, networks.drop("network", *on).schema
     schema = StructType([*of_picture, *of_network, *StructType.fromDDL("logits array<double>, latency_ms double")])
     score = partial(_score_cell, of_picture.names, of_network.names, preprocessing, tuple(providers))
-    cells = placed(pictures, "content", "tile", "bundle").cogroup(placed(networks, "network", "bundle", "tile"))
+    cells = in_cells(pictures, "content", "tile", "bundle").cogroup(in_cells(networks, "network", "bundle", "tile"))
     return cells.applyInArrow(lambda tile, bundle: score(tile, bundle), schema)
 
 
@@ -83,20 +89,30 @@ def _score_cell(
 ) -> pa.Table:
     started = time.perf_counter()
     loaded = [predictors.load(network, providers) for network in bundle["network"]]
-    logits = [[None] * len(tile) for _ in loaded]
     makers = [TensorMaker(size, preprocessing) for size in {predictor.image_size for predictor in loaded}]
-    decoded = enumerate(decode_all(tile["content"].to_pylist()))
-    for chunk in batched(((row, pixels) for row, pixels in decoded if pixels is not None), _RUN_TOGETHER):
-        tensors = {make.size: np.stack([make(pixels) for _, pixels in chunk]) for make in makers}
-        for predictor, outputs in zip(loaded, logits):
-            for (row, _), output in zip(chunk, predictor.logits(tensors[predictor.image_size])):
-                outputs[row] = output
+    readable, outputs = [], [[] for _ in loaded]
+
+    def inputs() -> Iterator[dict[int, np.ndarray]]:
+        for pixels in decode_all(tile["content"].to_pylist()):
+            readable.append(pixels is not None)
+            yield {make.size: make(_BLANK if pixels is None else pixels) for make in makers}
+
+    for chunk in batched_by_size(inputs(), lambda by_size: bytes_in(by_size.values())):
+        tensors = {size: np.stack([by_size[size] for by_size in chunk]) for size in chunk[0]}
+        for predictor, chunks in zip(loaded, outputs):
+            chunks.append(predictor.logits(tensors[predictor.image_size]))
+    logits = [_as_lists(np.concatenate(chunks), np.array(readable)) for chunks in outputs if chunks]
     network_rows, picture_rows = np.indices((len(bundle), len(tile))).reshape(2, -1)
     latency_ms = (time.perf_counter() - started) * 1000 / max(1, len(picture_rows))
     columns = [
         *tile.select(of_picture).take(picture_rows).columns,
         *bundle.select(of_network).take(network_rows).columns,
-        pa.array([output for outputs in logits for output in outputs], pa.list_(pa.float64())),
+        pa.chunked_array(logits, pa.list_(pa.float64())),
         pa.array(np.full(len(picture_rows), round(latency_ms, 2))),
     ]
-    return pa.table(columns, names=[*of_picture, *of_network, "logits", "latency_ms"])
+    return pa.table(columns, names=[*of_picture, *of_network, "logits", "latency_ms"]).combine_chunks()
+
+
+def _as_lists(matrix: np.ndarray, valid: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~valid))

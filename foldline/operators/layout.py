@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldline.functions.numeric import quotient
-from foldline.functions.text import first_segment, has_picture_ending
+from foldline.functions.text import first_segment, has_picture_ending, parent_folder
 
 
 def _is_picture() -> Column:
@@ -70,8 +70,7 @@ def folds_in_order(files: DataFrame) -> DataFrame:
 
 def directory_profile(files: DataFrame) -> DataFrame:
     """Subfolders and files of every directory. Files are counted per folder first, then credited upwards."""
-    parent = F.regexp_extract("rel_path", "(?s)^(.*)/", 1).alias("parent")
-    leaves = files.groupBy("dataset", parent).count()
+    leaves = files.groupBy("dataset", parent_folder("rel_path").alias("parent")).count()
     segments = F.split("parent", "/")
     prefixes = F.transform(segments, lambda _, depth: F.array_join(F.slice(segments, 1, depth + 1), "/"))
     chains = leaves.withColumn("chain", F.array_distinct(F.array_prepend(prefixes, "")))

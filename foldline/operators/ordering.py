@@ -60,7 +60,10 @@ class Ordered:
     blocked: DataFrame
     group: Sequence[str]
     order: Sequence[Column | str]
-    one_block: bool = False
+    # The rows of the groups that may have more than one block, or None if no group has.
+    divided: DataFrame | None
+    # Whether those groups have so few blocks in all that their summaries can be broadcast.
+    few_blocks: bool = False
 
     @classmethod
     def by(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
@@ -68,27 +71,40 @@ class Ordered:
 
         Range bounds come from a sample; the rows are materialized so that all readers see the same blocks.
         """
-        blocked = materialize(rows.repartitionByRange(*group, *order).withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(blocked, group, order, one_block=blocked.rdd.getNumPartitions() <= 1)
+        ranged = rows.repartitionByRange(*group, *order)
+        blocked = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        n_partitions = blocked.rdd.getNumPartitions()
+        if n_partitions <= 1:
+            return cls(blocked, group, order, divided=None)
+        # Only a group that opens a partition can have begun in an earlier one: two blocks a partition at most.
+        openers = blocked.groupBy(_BLOCK).agg(F.min(F.struct(*group)).alias("opener")).select("opener.*")
+        divided = blocked.join(F.broadcast(materialize(openers)), list(group), "left_semi") if group else blocked
+        blocked, divided = (part.repartitionById(n_partitions, _BLOCK) for part in (blocked, divided))
+        return cls(blocked, group, order, divided, few_blocks=True)
 
     @classmethod
     def in_blocks(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], block: Column
     ) -> "Ordered":
         """Order lazily, given a ``block`` number that never falls along the order."""
-        return cls(rows.withColumn(_BLOCK, block), group, order)
+        # With nulls ruled out up front, the summaries and the rows have the same plan and share its shuffle.
+        for name in group:
+            rows = rows.where(F.col(name).isNotNull())
+        blocked = rows.withColumn(_BLOCK, F.coalesce(block, F.lit(0))).repartition(*group, _BLOCK)
+        return cls(blocked, group, order, divided=blocked)
 
     @classmethod
     def bounded(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
         """Order groups whose size has a fixed bound, such as the bins of a histogram."""
-        return cls(rows, group, order, one_block=True)
+        return cls(rows.withColumn(_BLOCK, F.lit(0)), group, order, divided=None)
 
     @classmethod
     def at_random(cls, rows: DataFrame, group: Sequence[str], key: str, seed: Column | int) -> "Ordered":
         """Shuffle each group. The order depends only on seed, group and the rows' unique ``key``."""
         drawn = rows.withColumn(_DRAW, F.xxhash64(F.lit(seed).cast("bigint"), *group, key))
         block_bits = shuffle_width(rows.sparkSession).bit_length()
-        return cls.in_blocks(drawn, group, [_DRAW, key], F.shiftright(_DRAW, 64 - block_bits))
+        blocked = drawn.withColumn(_BLOCK, F.shiftright(_DRAW, 64 - block_bits))
+        return cls(blocked, group, [_DRAW, key], divided=blocked)
 
     @property
     def rows(self) -> DataFrame:
@@ -96,34 +112,39 @@ class Ordered:
 
     def running(self, **measures: Running) -> "Ordered":
         """Add a column per measure. Later calls may build on the columns of earlier ones."""
-        rows, block = self.blocked, list(self.group)
-        if not self.one_block:
-            block.append(_BLOCK)
-            rows = rows.join(self._from_other_blocks(measures), block)
-        within = Window.partitionBy(*block or [_BLOCK]).orderBy(*self.order)
-        columns = {}
-        for name, measure in measures.items():
-            here = measure.aggregate(measure.value).over(within.rowsBetween(*measure.span.value))
-            if self.one_block:
-                columns[name] = measure.combine(here, F.lit(None))
-            elif measure.span is Span.ALL:
-                columns[name] = F.col(f"_{name}")
-            else:
-                columns[name] = measure.combine(here, F.col(f"_{name}"))
-        return replace(self, blocked=rows.withColumns(columns).drop(*[f"_{name}" for name in measures]))
+        if self.divided is None:
+            return replace(self, blocked=self._measured(self.blocked, measures, None))
+        others = self._from_other_blocks(measures)
+        blocked = self._measured(self.blocked, measures, others)
+        divided = self._measured(self.divided, measures, others) if self.few_blocks else blocked
+        return replace(self, blocked=blocked, divided=divided)
 
     def numbered(self, position: str, size: str | None = None) -> DataFrame:
         """The rows with their position in the group, from 0, and optionally the group's size."""
         sizes = {size: total(span=Span.ALL)} if size else {}
         return self.running(**{position: total(span=Span.BEFORE)}, **sizes).rows
 
+    def _measured(self, rows: DataFrame, measures: dict[str, Running], others: DataFrame | None) -> DataFrame:
+        block = [*self.group, _BLOCK]
+        within, columns = Window.partitionBy(*block).orderBy(*self.order), {}
+        for name, measure in measures.items():
+            here = measure.aggregate(measure.value).over(within.rowsBetween(*measure.span.value))
+            elsewhere = F.lit(None) if others is None else F.col(f"_{name}")
+            if measure.span is Span.ALL:
+                columns[name] = measure.combine(F.coalesce(elsewhere, here), F.lit(None))
+            else:
+                columns[name] = measure.combine(here, elsewhere)
+        joined = rows if others is None else rows.join(others, block, "left")
+        return joined.select(*rows.columns, *[column.alias(name) for name, column in columns.items()])
+
     def _from_other_blocks(self, measures: dict[str, Running]) -> DataFrame:
-        summaries = self.blocked.groupBy(*self.group, _BLOCK).agg(
+        """For each block of a divided group, the aggregates of the blocks before it, or of all."""
+        summaries = self.divided.groupBy(*self.group, _BLOCK).agg(
             *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
         )
-        across = Window.partitionBy(*self.group).orderBy(_BLOCK)
-        carried = []
+        across, carried = Window.partitionBy(*self.group).orderBy(_BLOCK), []
         for name, measure in measures.items():
             span = Span.BEFORE if measure.span is Span.THROUGH else measure.span
             carried.append(measure.aggregate(F.col(name)).over(across.rowsBetween(*span.value)).alias(f"_{name}"))
-        return summaries.select(*self.group, _BLOCK, *carried)
+        others = summaries.select(*self.group, _BLOCK, *carried)
+        return F.broadcast(materialize(others)) if self.few_blocks else others

@@ -1,7 +1,6 @@
 """Decoding, resizing and augmenting a ``content`` column of picture bytes, in Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldline.kernels.augmentation import Augmentation, levels
+from foldline.kernels.batches import batched_by_size, bytes_in
 from foldline.kernels.decoding import decode_all
 from foldline.kernels.tensors import Preprocessing, TensorMaker
 
-# Pixels are far larger than the files they come from, so they go back to Spark a few rows at a time.
-_ROWS_PER_BATCH = 128
 _PIXELS = "height int, width int, pixels binary, channel_sums array<bigint>"
 
 
@@ -34,6 +32,10 @@ def with_content(pictures: DataFrame, corpus: DataFrame) -> DataFrame:
     return pictures.join(corpus.select("file_id", "content"), "file_id", "left")
 
 
+def with_size(pictures: DataFrame) -> DataFrame:
+    return pictures.withColumn("size_bytes", F.length("content").cast("bigint"))
+
+
 def picture_seed(seed: int) -> Column:
     """A random number that belongs to one picture of one dataset."""
     return F.xxhash64(F.lit(seed), "dataset", "rel_path").alias("picture_seed")
@@ -81,7 +83,11 @@ def tensors(files: DataFrame, size: int, preprocessing: Preprocessing = Preproce
 def features(files: DataFrame, size: int) -> DataFrame:
     """Replace ``content`` by a small tensor as an array of doubles around zero, for Spark ML."""
     make_tensor = TensorMaker(size)
-    return _map_pictures(files, lambda pixels, _: [{"features": make_tensor(pixels).ravel() - 0.5}], "features array<double>")
+
+    def describe(pixels: np.ndarray, _: dict) -> Iterable[dict]:
+        yield {"features": make_tensor(pixels).ravel() - 0.5}
+
+    return _map_pictures(files, describe, "features array<double>")
 
 
 def augmented(pictures: DataFrame, size: int, epochs: int, seed: int) -> DataFrame:
@@ -114,7 +120,8 @@ def _map_pictures(files: DataFrame, describe: Callable[[np.ndarray, dict], Itera
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = batch.drop_columns(["content"])
-            for chunk in batched(described(batch["content"].to_pylist(), kept.to_pylist()), _ROWS_PER_BATCH):
+            made = described(batch["content"].to_pylist(), kept.to_pylist())
+            for chunk in batched_by_size(made, lambda indexed: bytes_in(indexed[1].values())):
                 indices, rows = zip(*chunk)
                 new = pa.RecordBatch.from_pylist(rows, arrow_schema)
                 columns = kept.take(list(indices)).columns + new.columns

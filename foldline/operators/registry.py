@@ -22,8 +22,8 @@ from foldline.operators.ordering import Ordered, Span, highest, lowest, total
 
 CHAMPION, CHALLENGER, PREV_CHAMPION = ALIASES = ("champion", "challenger", "prev_champion")
 LATEST = "latest"
-REGISTER, REGISTER_MANUAL, REGISTER_BARE = REGISTRATIONS = ("register", "register_manual", "register_bare")
-PROMOTE = "promote"
+REGISTER, REGISTER_MANUAL, PROMOTE = "register", "register_manual", "promote"
+REGISTRATIONS = (REGISTER, REGISTER_MANUAL, "register_bare")
 DEFAULT_MODEL = "best_model"
 _WHEN = ("occurred_at", "event_id")
 
@@ -31,15 +31,18 @@ _WHEN = ("occurred_at", "event_id")
 def _numbered(events: DataFrame) -> Ordered:
     op = F.col("op")
     return Ordered.by(events.distinct(), ["model_name"], _WHEN).running(
-        version=total(op.isin(*REGISTRATIONS)), n_plain=total(op == REGISTER), n_manual=total(op == REGISTER_MANUAL)
+        turn=total(),
+        version=total(op.isin(*REGISTRATIONS)),
+        n_plain=total(op == REGISTER),
+        n_manual=total(op == REGISTER_MANUAL),
     )
 
 
 def replay(events: DataFrame) -> DataFrame:
     """Every distinct call with its effect.
 
-    ``version`` is the model's newest version after the call. A registration has ``alias_given``; a promotion
-    that took effect has ``new_champion``, and ``old_champion`` if there was one.
+    ``turn`` numbers a model's calls, and ``version`` is its newest version after the call. A registration has
+    ``alias_given``; a promotion that took effect has ``new_champion``, and ``old_champion`` if there was one.
     """
     op, version, n_plain = F.col("op"), F.col("version"), F.col("n_plain")
     promotes = op == PROMOTE
@@ -57,6 +60,7 @@ def replay(events: DataFrame) -> DataFrame:
     alias_given = F.when(version == founder, CHAMPION).when(version == nominee, CHALLENGER)
     return marked.running(last_crowned=highest(F.when(promotes, nominee), Span.BEFORE)).rows.select(
         *events.columns,
+        "turn",
         version,
         F.when(op.isin(*REGISTRATIONS), alias_given).alias("alias_given"),
         F.when(takes_effect, F.coalesce("last_crowned", founder)).alias("old_champion"),
@@ -97,15 +101,21 @@ def promotions(history: DataFrame) -> DataFrame:
 
 def state(history: DataFrame) -> DataFrame:
     """One row per model: its number of versions, and the version that now holds each alias."""
-    moves = _moves()
-    holders = [F.max_by(moves[name][1], F.when(moves[name][0], F.struct(*_WHEN))).alias(name) for name in ALIASES]
+    holders = [
+        F.max_by(version, F.when(moved, F.col("turn"))).alias(name)
+        for name, (moved, version) in _moves().items()
+        if name in ALIASES
+    ]
     return history.groupBy("model_name").agg(F.max("version").alias("n_versions"), *holders)
 
 
 def alias_moves(history: DataFrame, aliases: Sequence[str] = ALIASES) -> DataFrame:
     """One row each time an alias is set to another version, or cleared (null version)."""
-    moves = _moves()
-    made = [F.when(moves[name][0], F.struct(F.lit(name).alias("alias"), moves[name][1].alias("version"))) for name in aliases]
+    made = [
+        F.when(moved, F.struct(F.lit(name).alias("alias"), version.alias("version")))
+        for name, (moved, version) in _moves().items()
+        if name in aliases
+    ]
     return history.select("model_name", *_WHEN, F.inline(F.array_compact(F.array(*made))))
 
 

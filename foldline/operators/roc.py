@@ -1,6 +1,6 @@
-"""ROC curves and the area under them, from rows of (run_id, label, probs).
+"""ROC curves and the area under them, from rows of (run_id, label, logits).
 
-A score is a probability rounded to a 32-bit float. Rows with equal scores are first merged into one *step*
+A score is a softmax probability rounded to a 32-bit float. Rows with equal scores are first merged into one *step*
 of the curve. Steps are then ranked within narrow *bands* of the score, and bands among each other. A band
 can hold only so many distinct floats, so no task grows with the test set, and no pair of rows is ever formed.
 """
@@ -22,7 +22,7 @@ _BINS_PER_LOG_ODDS = 64
 _BELOW_ANY_FLOAT = 1e-46
 
 
-def points(scored: DataFrame) -> DataFrame:
+def points(outputs: DataFrame) -> DataFrame:
     """Every point of every one-vs-rest curve, from the origin (point 0) by descending threshold."""
     point = F.struct(
         "point_no",
@@ -32,12 +32,12 @@ def points(scored: DataFrame) -> DataFrame:
     )
     origin = F.expr("named_struct('point_no', 0L, 'threshold', double(null), 'fpr', 0D, 'tpr', 0D)")
     with_origin = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
-    return _cumulative(_steps(_class_scores(scored))).select(*CURVE, F.inline(with_origin))
+    return _cumulative(_steps(_class_scores(outputs))).select(*CURVE, F.inline(with_origin))
 
 
-def auc_one_vs_rest(scored: DataFrame) -> DataFrame:
+def auc_one_vs_rest(outputs: DataFrame) -> DataFrame:
     """(run_id, class_id, n_pos, n_neg, auc). The AUC is null for a class without positives or negatives."""
-    return _exact_auc(_class_scores(scored))
+    return _exact_auc(_class_scores(outputs))
 
 
 def macro_auc(class_aucs: DataFrame) -> DataFrame:
@@ -47,46 +47,57 @@ def macro_auc(class_aucs: DataFrame) -> DataFrame:
     )
 
 
-def auc_one_vs_one(scored: DataFrame) -> DataFrame:
+def auc_one_vs_one(outputs: DataFrame) -> DataFrame:
     """How well each two classes are told apart, by the scores of either (Hand and Till, 2001).
 
     This is the one-vs-rest ranking with the negatives counted per label, so it needs no pass per pair.
     """
-    widths = scored.groupBy("run_id").agg((F.max("label") + 1).alias("width"))
-    probs = F.concat("probs", F.array_repeat(F.lit(0.0), F.col("width")))
-    padded = scored.join(widths, "run_id").withColumn("probs", F.slice(probs, 1, F.col("width")))
-    per_label = _wins(_steps(_class_scores(padded), ["label"]), ["label"])
     class_id, label = F.col("class_id"), F.col("label")
+    apart = ["label", "own_score_is_zero"]
+    per_label = _wins(_steps(_class_scores(outputs), apart), apart)
     duels = per_label.withColumn("pos", F.sum("pos").over(Window.partitionBy(*CURVE)))
-    duels = duels.where((F.col("pos") > 0) & (label != class_id)).withColumn("auc", _share_of_pairs(F.col("wins")))
-    sides = {"a": class_id < label, "b": class_id > label}
-    return (
-        duels.groupBy("run_id", F.least(class_id, label).alias("class_a"), F.greatest(class_id, label).alias("class_b"))
+
+    def summed(column: str, rows: Column) -> Column:
+        return F.sum(F.when(rows, F.col(column)).otherwise(0))
+
+    by_a, by_b = class_id < label, class_id > label
+    pairs = (
+        duels.where((F.col("pos") > 0) & (label != class_id))
+        .groupBy("run_id", F.least(class_id, label).alias("class_a"), F.greatest(class_id, label).alias("class_b"))
         .agg(
-            *[F.max(F.when(own, F.col("pos"))).alias(f"n_{side}") for side, own in sides.items()],
-            *[F.max(F.when(own, F.col("auc"))).alias(f"auc_{side}") for side, own in sides.items()],
+            F.max(F.when(by_a, F.col("pos"))).alias("n_a"),
+            summed("neg", by_a).alias("n_b"),
+            summed("wins", by_a).alias("wins_a"),
+            summed("wins", by_b).alias("wins_b"),
+            summed("neg", by_b).alias("a_scoring_b"),
+            summed("neg", by_a & F.col("own_score_is_zero")).alias("b_scoring_zero"),
         )
-        .withColumn("auc", (F.col("auc_a") + F.col("auc_b")) / 2)
     )
+    n_a, n_b = F.col("n_a").cast("double"), F.col("n_b")
+    # A row with too few logits scores 0 for the later class: it loses to that class's rows, or ties at 0.
+    by_default = (n_a - F.col("a_scoring_b")) * (n_b - F.col("b_scoring_zero") / 2)
+    auc_a, auc_b = F.col("wins_a") / (n_a * n_b), (F.col("wins_b") + by_default) / (n_a * n_b)
+    aucs = auc_a.alias("auc_a"), auc_b.alias("auc_b"), ((auc_a + auc_b) / 2).alias("auc")
+    return pairs.select("run_id", "class_a", "class_b", "n_a", "n_b", *aucs)
 
 
-def auc_bounds(scored: DataFrame, max_width: float = 0.01) -> DataFrame:
+def auc_bounds(outputs: DataFrame, max_width: float = 0.01) -> DataFrame:
     """One-vs-rest AUC from a histogram, with bounds that enclose the exact value.
 
     Only pairs within one bin are in doubt. A curve with too many of them is ranked exactly instead.
     """
-    bins = _histogram(_class_scores(scored))
+    bins = _histogram(_class_scores(outputs))
     in_doubt = F.when(F.col("mixed"), F.col("pos").cast("double") * F.col("neg") / 2).otherwise(0)
     sums = _outranked(bins, CURVE, "score", extra=[F.sum(in_doubt).alias("doubt")])
     wins, doubt = F.col("wins"), F.col("doubt")
     bounds = [_share_of_pairs(wins - doubt).alias("auc_low"), _share_of_pairs(wins + doubt).alias("auc_high")]
     estimates = materialize(_as_auc(sums, bounds))
     loose = F.coalesce(F.col("auc_high") - F.col("auc_low") >= max_width, F.lit(False))
-    exact = _exact_auc(_scores_of(scored, estimates.where(loose)))
+    exact = _exact_auc(_scores_of(outputs, estimates.where(loose)))
     return estimates.where(~loose).unionByName(exact.withColumns({"auc_low": F.col("auc"), "auc_high": F.col("auc")}))
 
 
-def coarse_points(scored: DataFrame, percent_step: int = 5, tolerance: float = 0.01) -> DataFrame:
+def coarse_points(outputs: DataFrame, percent_step: int = 5, tolerance: float = 0.01) -> DataFrame:
     """Each curve at false-positive rates of 0, ``percent_step``, ... 100 percent, read off a histogram.
 
     A curve is ranked exactly instead if one of these rates falls in a bin that is both higher and wider than
@@ -94,25 +105,36 @@ def coarse_points(scored: DataFrame, percent_step: int = 5, tolerance: float = 0
     """
     if percent_step < 1 or 100 % percent_step:
         raise ValueError(f"The step must divide 100, unlike {percent_step}.")
-    bins = Ordered.bounded(_histogram(_class_scores(scored)), CURVE, [F.desc("score")])
+    bins = Ordered.bounded(_histogram(_class_scores(outputs)), CURVE, [F.desc("score")])
     estimates = materialize(_read_off(_accumulate(bins), percent_step))
     too_large = (F.col("pos") > tolerance * F.col("n_pos")) & (F.col("neg") > tolerance * F.col("n_neg"))
     loose = estimates.where(F.col("mixed") & too_large).select(*CURVE).distinct()
-    exact = _read_off(_cumulative(_steps(_scores_of(scored, loose))), percent_step)
+    exact = _read_off(_cumulative(_steps(_scores_of(outputs, loose))), percent_step)
     crossings = estimates.join(loose, list(CURVE), "left_anti").unionByName(exact, allowMissingColumns=True)
     percents = F.explode(F.sequence("first_percent", "last_percent", F.lit(percent_step)))
     tpr = F.when(F.col("fpr_percent") == 100, 1.0).otherwise((F.col("tp") - F.col("pos")) / F.col("n_pos"))
     return crossings.withColumn("fpr_percent", percents).select(*CURVE, "fpr_percent", tpr.alias("tpr"))
 
 
-def _class_scores(scored: DataFrame) -> DataFrame:
-    per_class = scored.select("run_id", "label", F.posexplode_outer("probs").alias("class_id", "score"))
-    return per_class.withColumn("score", F.col("score").cast("float"))
+def _class_scores(outputs: DataFrame) -> DataFrame:
+    """One row per output and class. The softmax is finished after the split, where it runs as generated code."""
+    top, whole = F.col("top"), F.col("whole")
+
+    def score(logit: Column) -> Column:
+        return (F.exp(logit - top) / whole).cast("float")
+
+    return (
+        outputs.withColumn("top", F.array_max("logits").cast("double"))
+        .withColumn("whole", F.aggregate("logits", F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - top)))
+        .withColumn("own_score_is_zero", score(F.get("logits", "label")) == 0)
+        .select("*", F.posexplode_outer("logits").alias("class_id", "logit"))
+        .select(*CURVE, "label", "own_score_is_zero", score(F.col("logit")).alias("score"))
+    )
 
 
-def _scores_of(scored: DataFrame, curves: DataFrame) -> DataFrame:
+def _scores_of(outputs: DataFrame, curves: DataFrame) -> DataFrame:
     """The scores of some curves. Other runs are dropped before their rows are multiplied by the classes."""
-    of_runs = scored.join(curves.select("run_id"), "run_id", "left_semi")
+    of_runs = outputs.join(curves.select("run_id"), "run_id", "left_semi")
     return _class_scores(of_runs).join(curves.select(*CURVE), list(CURVE), "left_semi")
 
 
@@ -172,7 +194,11 @@ def _accumulate(steps: Ordered) -> DataFrame:
     """Add true and false positives up to each step. Curves without positives or negatives are dropped."""
     pos, neg = F.col("pos"), F.col("neg")
     counted = steps.running(
-        point_no=total(), tp=total(pos), fp=total(neg), n_pos=total(pos, Span.ALL), n_neg=total(neg, Span.ALL)
+        point_no=total(F.col("score").isNotNull()),
+        tp=total(pos),
+        fp=total(neg),
+        n_pos=total(pos, Span.ALL),
+        n_neg=total(neg, Span.ALL),
     )
     return counted.rows.where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
 

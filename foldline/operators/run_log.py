@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from foldline.functions.names import seconds_text
 from foldline.functions.numeric import comparable, is_finite
+from foldline.operators.lookup import Lookup
 
 EPOCH_METRICS = ("train_loss", "train_acc", "val_loss", "val_acc")
 RUN_TAGS = ("architecture", "config", "fold")
@@ -107,20 +108,20 @@ def curves_side_by_side(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     pairs = first.join(second, setting).where(F.col("architecture_a") < F.col("architecture_b"))
     members = pairs.select("run_a", "run_b", F.explode(F.array("run_a", "run_b")).alias("run_id"))
     values = [
-        F.max(F.when(F.col("run_id") == F.col(f"run_{side}"), recency()))["metric_value"].alias(f"value_{side}")
+        F.max(F.when(F.col("run_id") == F.col(f"run_{side}"), F.col("metric_value"))).alias(f"value_{side}")
         for side in "ab"
     ]
-    logged = metrics.where(F.col("metric").isin(*EPOCH_METRICS)).join(members, "run_id")
-    return logged.groupBy("run_a", "run_b", "metric", F.col("step").alias("epoch")).agg(*values)
+    logged = Lookup(members, ["run_id"]).join(step_values(metrics), ["metric", "epoch"])
+    return logged.groupBy("run_a", "run_b", "metric", "epoch").agg(*values)
 
 
 def best_epochs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """For each configuration, the epoch with the lowest validation loss across folds, and the last epoch."""
     configuration = ["experiment_id", "architecture", "config"]
+    of_runs = Lookup(tagged(finished(runs)).select("run_id", *configuration).dropna(), ["run_id"])
     means = (
-        step_values(metrics, ("val_loss",))
+        of_runs.join(step_values(metrics, ("val_loss",)), ["epoch"])
         .where(is_finite(F.col("metric_value")))
-        .join(tagged(finished(runs)).dropna(subset=configuration), "run_id")
         .groupBy(*configuration, "epoch")
         .agg(F.avg("metric_value").alias("val_loss"), F.count("*").alias("n_runs"))
     )

@@ -28,6 +28,9 @@ class SelectionRules:
     loss_weight: float = 0.3
 
 
+DEFAULT_RULES = SelectionRules()
+
+
 def last_results(metrics: DataFrame, rules: SelectionRules) -> DataFrame:
     """Each run's last train_loss, val_loss and val_metric. Works on streams as well."""
     return run_log.last_values(metrics, dict(zip(_RESULTS, ("train_loss", "val_loss", rules.val_metric))))
@@ -69,7 +72,8 @@ def scored(means: DataFrame, rules: SelectionRules, scope: str = "experiment_id"
     loss, metric = (
         min_max_scaled(F.col(name), F.col(f"{name}_range.low"), F.col(f"{name}_range.high")) for name in averages
     )
-    scaled = means.join(ranges, scope).select(*means.columns, (1 - loss).alias("loss_score"), metric.alias("metric_score"))
+    parts = (1 - loss).alias("loss_score"), metric.alias("metric_score")
+    scaled = means.join(ranges, scope).select(*means.columns, *parts)
     return scaled.withColumn("score", _weighted(rules.metric_weight, rules.loss_weight))
 
 

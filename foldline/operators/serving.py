@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from foldline.functions import probabilities as P
 from foldline.kernels.decoding import JPEG_SIGNATURE, PNG_SIGNATURE
 from foldline.operators import inference, registry
-from foldline.operators.pictures import is_readable
+from foldline.operators.pictures import is_readable, with_size
+from foldline.operators.registry import CHALLENGER, CHAMPION
 from foldline.settings import ServingConfig
 
 ACCEPTED_TYPES = ("image/jpeg", "image/png")
@@ -18,12 +19,12 @@ def has_accepted_type() -> Column:
 
 
 def requests(uploads: DataFrame, model_name: str | None = None) -> DataFrame:
-    """Each upload once, addressed to a model.
+    """Each upload once, with its ``size_bytes``, addressed to a model.
 
     One that names no model goes to ``model_name``, or else to the default. With ``model_name``, uploads for
     other models are left out.
     """
-    addressed = uploads.fillna({"model_name": model_name or registry.DEFAULT_MODEL})
+    addressed = with_size(uploads).fillna({"model_name": model_name or registry.DEFAULT_MODEL})
     if model_name is not None:
         addressed = addressed.where(F.col("model_name") == model_name)
     return addressed.dropDuplicates(["upload_id"])
@@ -49,34 +50,29 @@ def type_audit(uploads: DataFrame) -> DataFrame:
     return by_type.agg(F.count("*").alias("n_uploads"), F.sum("size_bytes").alias("total_bytes"))
 
 
-def with_size(uploads: DataFrame) -> DataFrame:
-    return uploads.withColumn("size_bytes", F.length("content").cast("bigint"))
-
-
 def gate(uploads: DataFrame) -> DataFrame:
     """Add the ``reason`` to reject each upload, null if it is a readable picture of an accepted type."""
     accepted = has_accepted_type()
     reason = F.when(~accepted, UNSUPPORTED_TYPE).when(~is_readable(F.when(accepted, F.col("content"))), UNREADABLE)
-    return with_size(uploads).withColumn("reason", reason)
+    return uploads.withColumn("reason", reason)
 
 
 def answer(uploads: DataFrame, deployments: DataFrame, config: ServingConfig) -> DataFrame:
-    """Classify distinct uploads with each deployment of their model.
+    """Classify ``requests`` with each deployment of their model.
 
     A deployment is (model_name, served_alias, version, run_id, classes, network). Every upload gives a row,
     with either ``predictions`` or the ``reason`` why it was rejected.
     """
     described = ["upload_id", "received_at", "model_name", "content_type", "size_bytes"]
-    uploads, accepted = with_size(uploads), has_accepted_type()
-    usable = F.col("network").isNotNull()
+    accepted, usable = has_accepted_type(), F.col("network").isNotNull()
 
-    models = deployments.groupBy("model_name").agg(F.count("version").alias("n_versions"), F.bool_or(usable).alias("usable"))
+    models = deployments.groupBy("model_name").agg(F.max("version").alias("version"), F.bool_or(usable).alias("usable"))
     refusal = (
         F.when(~accepted, UNSUPPORTED_TYPE)
-        .when(F.zeroifnull("n_versions") == 0, "no_version")
+        .when(F.col("version").isNull(), "no_version")
         .when(~F.col("usable"), "no_usable_model")
     )
-    refused = uploads.join(models, "model_name", "left").select(*described, refusal.alias("reason")).dropna(subset="reason")
+    refused = uploads.join(models, "model_name", "left").select(*described, refusal.alias("reason"))
 
     pictures = uploads.where(accepted).select(*described, "content")
     scored = inference.predict(pictures, deployments.where(usable), ["model_name"], config.preprocess, config.providers)
@@ -92,26 +88,26 @@ def answer(uploads: DataFrame, deployments: DataFrame, config: ServingConfig) ->
         F.when(failure.isNull(), predictions).alias("predictions"),
         "latency_ms",
     )
-    return answered.unionByName(refused, allowMissingColumns=True)
+    return answered.unionByName(refused.dropna(subset="reason"), allowMissingColumns=True)
 
 
 def contested_versions(history: DataFrame) -> DataFrame:
     """Champion and challenger, as served versions, of the models in which the two differ."""
-    contested = registry.state(history).where(F.col(registry.CHAMPION) != F.col(registry.CHALLENGER))
-    both = contested.unpivot("model_name", [registry.CHAMPION, registry.CHALLENGER], "served_alias", "version")
+    contested = registry.state(history).where(F.col(CHAMPION) != F.col(CHALLENGER))
+    both = contested.unpivot("model_name", [CHAMPION, CHALLENGER], "served_alias", "version")
     return registry.with_run(both, history)
 
 
 def side_by_side(answers: DataFrame) -> DataFrame:
     """One row per upload that champion and challenger both answered, with each one's version and best class."""
     best = F.col("predictions")[0].withField("version", F.col("version"))
-    sides = [F.max(F.when(F.col("served_alias") == name, best)).alias(name) for name in (registry.CHAMPION, registry.CHALLENGER)]
+    sides = [F.max(F.when(F.col("served_alias") == name, best)).alias(name) for name in (CHAMPION, CHALLENGER)]
     return answers.where(F.col("reason").isNull()).groupBy("model_name", "upload_id").agg(*sides).dropna()
 
 
 def agreement(paired: DataFrame) -> DataFrame:
     """How often, and how confidently, the two versions of each model name the same class."""
-    versions = [F.col(name)["version"].alias(f"{name}_version") for name in (registry.CHAMPION, registry.CHALLENGER)]
+    versions = [F.col(name)["version"].alias(f"{name}_version") for name in (CHAMPION, CHALLENGER)]
     compared = paired.groupBy("model_name", *versions).agg(
         F.count("*").alias("n_uploads"),
         F.count_if(F.col("champion.class_name") == F.col("challenger.class_name")).alias("n_agree"),

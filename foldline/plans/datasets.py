@@ -61,7 +61,7 @@ def build_kfold_dataset(
     val_share = min(test_share, 1 - test_share)
     shares = {"train": max(0.0, 1 - val_share - test_share), "val": val_share, "test": test_share}
     written = _write_dataset(workspace, dataset_name(stem, fraction, shares), placed, ["fold", "split"])
-    workspace.report("classes_too_small_to_fold", sampling.unfolded_classes(candidates, assigned.where("not too_small")))
+    workspace.report("classes_too_small_to_fold", sampling.unfolded_classes(candidates, assigned))
     return written.select("dataset", "subset", "class_name", "slot", "file_id")
 
 
@@ -77,9 +77,10 @@ def _write_dataset(workspace: Workspace, name: str, placed: DataFrame, folders:
     named = spark.range(1, numPartitions=1).select(F.lit(name).alias("dataset"))
     class_list = named.join(class_lists.from_folders(files), "dataset", "left").fillna({"body": ""})
     listed = workspace.additions("dataset_files")
+    arrangement = {"partition_by": [*folders, "class_name"], "wide_rows": True}
     written, *_ = concurrently(
         spark,
-        lambda: workspace.publish(f"datasets/{name}/pictures", in_files, partition_by=[*folders, "class_name"], wide_rows=True),
+        lambda: workspace.publish(f"datasets/{name}/pictures", in_files, **arrangement),
         lambda: write_class_files(class_list, workspace.path("datasets")),
         lambda: workspace.additions("class_lists").upsert(class_list),
         lambda: listed.upsert(files, replacing=listed.read(F.col("dataset") == name)),
@@ -110,12 +111,18 @@ def corpus_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def class_sample(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fraction: float = 0.3, seeds: Sequence[int] = (42, 43)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    fraction: float = 0.3,
+    seeds: Sequence[int] = (SEED, SEED + 1),
 ) -> DataFrame:
     """An exact fraction of every class, drawn once per seed."""
-    drawn = sampling.draw(sampling.candidates(Workspace(spark, data_dir, out_dir).read("corpus_files")), fraction, seeds)
+    candidates = sampling.candidates(Workspace(spark, data_dir, out_dir).read("corpus_files"))
     group = ["seed", "class_name"]
-    return Ordered.by(drawn.select(*group, "file_id"), group, ["file_id"]).numbered("slot").select(*group, "slot", "file_id")
+    drawn = sampling.draw(candidates, fraction, seeds).select(*group, "file_id")
+    return Ordered.by(drawn, group, ["file_id"]).numbered("slot").select(*group, "slot", "file_id")
 
 
 def kfold_assign(
@@ -139,14 +146,16 @@ def class_list_write(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write every dataset's class file afresh from its class folders, so that names follow the labels."""
     workspace = Workspace(spark, data_dir, out_dir)
     lists, root = materialize(class_lists.from_folders(workspace.read("dataset_files"))), workspace.path("datasets")
-    concurrently(spark, lambda: write_class_files(lists, root), lambda: workspace.additions("class_lists").upsert(lists))
+    stored = workspace.additions("class_lists")
+    concurrently(spark, lambda: write_class_files(lists, root), lambda: stored.upsert(lists))
     return read_class_files(lists.select("dataset", "n_classes"), root)
 
 
 def class_id_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classes that a subset's folder order and the class file number differently."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return class_lists.id_mismatches(workspace.read("dataset_files"), workspace.read("class_lists"), ["dataset", "subset"])
+    files, lists = workspace.read("dataset_files"), workspace.read("class_lists")
+    return class_lists.id_mismatches(files, lists, ["dataset", "subset"])
 
 
 def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -201,4 +210,5 @@ def eval_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """The fixed position and batch of every validation and test picture."""
-    return batching.fixed_batches(layout.pictures(Workspace(spark, data_dir, out_dir).read("dataset_files")), batch_size)
+    pictures = layout.pictures(Workspace(spark, data_dir, out_dir).read("dataset_files"))
+    return batching.fixed_batches(pictures, batch_size)

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from foldline.functions.probabilities import SERVING_EPSILON
 from foldline.operators import class_lists, classification, roc, selection
 from foldline.operators.batching import BATCH_SIZE
+from foldline.operators.lookup import Lookup
 from foldline.session import materialize
 from foldline.workspace import Workspace
 
 
-def _judged(workspace: Workspace, split: str | None = None) -> DataFrame:
-    return classification.judged(classification.usable_outputs(workspace.read("eval_logits"), split))
+def _outputs(workspace: Workspace, split: str | None = None) -> DataFrame:
+    return classification.usable_outputs(workspace.read("eval_logits"), split)
 
 
 def softmax_cross_entropy(
@@ -25,7 +26,7 @@ def softmax_cross_entropy(
 
     The serving form adds a trace to the softmax's denominator. Outputs that aren't logits pass through.
     """
-    outputs = classification.usable_outputs(Workspace(spark, data_dir, out_dir).read("eval_logits"))
+    outputs = _outputs(Workspace(spark, data_dir, out_dir))
     judged = classification.judged(outputs, output_is_logits, SERVING_EPSILON if serving_form else 0.0)
     return judged.select("run_id", "split", "file_id", "probs", "predicted", "loss")
 
@@ -34,56 +35,59 @@ def batch_mean_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Loss and accuracy of every run and split, as a mean of batch means and as a plain mean."""
-    return classification.batch_means(_judged(Workspace(spark, data_dir, out_dir)), ["run_id", "split"], "file_id", batch_size)
+    judged = classification.judged(_outputs(Workspace(spark, data_dir, out_dir)))
+    return classification.batch_means(judged, ["run_id", "split"], "file_id", batch_size)
 
 
 def topk_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, k: int = 5) -> DataFrame:
     """The most probable classes of every scored test picture, named from its dataset's class list."""
     workspace = Workspace(spark, data_dir, out_dir)
-    names = class_lists.names_by_experiment(workspace.read("experiments"), workspace.read("class_lists"))
-    of_runs = workspace.read("runs").join(names, "experiment_id").select("run_id", "classes")
-    outputs = classification.finite_outputs(workspace.read("eval_logits"), "test").join(of_runs, "run_id", "left")
-    return classification.by_position(classification.best_classes(outputs, k), ["run_id", "file_id"])
+    datasets = workspace.read("runs").join(workspace.read("experiments"), "experiment_id").select("run_id", "dataset")
+    outputs = classification.finite_outputs(workspace.read("eval_logits"), "test")
+    ranked = classification.best_classes(Lookup(datasets, ["run_id"]).join(outputs, ["file_id"], "left"), k)
+    named = class_lists.with_name(ranked, workspace.read("class_lists"))
+    return named.select("run_id", "file_id", "position", "class_id", "class_name", "prob")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """True against predicted classes of every run on the test set."""
-    return classification.confusion(_judged(Workspace(spark, data_dir, out_dir), "test"))
+    return classification.confusion(_outputs(Workspace(spark, data_dir, out_dir), "test"))
 
 
 def class_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Precision, recall and F1 per run, split and class."""
-    return classification.per_class_report(_judged(Workspace(spark, data_dir, out_dir)))
+    return classification.per_class_report(_outputs(Workspace(spark, data_dir, out_dir)))
 
 
 def roc_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full one-vs-rest ROC curve of every run and class on the test set."""
-    return roc.points(_judged(Workspace(spark, data_dir, out_dir), "test"))
+    return roc.points(_outputs(Workspace(spark, data_dir, out_dir), "test"))
 
 
 def roc_curve_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every ROC curve as 21 points, each within 0.01 of the true curve."""
-    return roc.coarse_points(_judged(Workspace(spark, data_dir, out_dir), "test"))
+    return roc.coarse_points(_outputs(Workspace(spark, data_dir, out_dir), "test"))
 
 
 def auc_ovr(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The exact one-vs-rest AUC of every run and class on the test set."""
-    return roc.auc_one_vs_rest(_judged(Workspace(spark, data_dir, out_dir), "test"))
+    return roc.auc_one_vs_rest(_outputs(Workspace(spark, data_dir, out_dir), "test"))
 
 
 def auc_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_width: float = 0.01) -> DataFrame:
     """One-vs-rest AUC between guaranteed bounds, without ranking the test set."""
-    return roc.auc_bounds(_judged(Workspace(spark, data_dir, out_dir), "test"), max_width)
+    return roc.auc_bounds(_outputs(Workspace(spark, data_dir, out_dir), "test"), max_width)
 
 
 def auc_ovo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One-vs-one AUC, which shows the classes that a model can't tell apart."""
-    return roc.auc_one_vs_one(_judged(Workspace(spark, data_dir, out_dir), "test"))
+    return roc.auc_one_vs_one(_outputs(Workspace(spark, data_dir, out_dir), "test"))
 
 
 def macro_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each run's mean AUC over its classes, and whether that is the best of its experiment."""
     workspace = Workspace(spark, data_dir, out_dir)
-    means = roc.macro_auc(roc.auc_one_vs_rest(_judged(workspace, "test"))).join(workspace.read("runs"), "run_id", "left")
+    class_aucs = roc.auc_one_vs_rest(_outputs(workspace, "test"))
+    means = roc.macro_auc(class_aucs).join(workspace.read("runs"), "run_id", "left")
     contenders = materialize(means.select("run_id", "experiment_id", "classes_scored", "macro_auc"))
     return selection.with_winner_flag(contenders, "is_best", tie_break="run_id")

@@ -29,11 +29,17 @@ def grid_expand(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def grid_pending_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The planned runs that still have to be trained after a stop."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return grid.pending_runs(grid.planned_runs(workspace.read("experiments"), _folds(workspace)), workspace.read("runs"))
+    planned = grid.planned_runs(workspace.read("experiments"), _folds(workspace))
+    return grid.pending_runs(planned, workspace.read("runs"))
 
 
 def path_layout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, data_root: str = "Data", outputs_root: str = "outputs"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    data_root: str = "Data",
+    outputs_root: str = "outputs",
 ) -> DataFrame:
     """Where a folder-based trainer finds the input, and leaves the output, of every planned model and fold."""
     workspace = Workspace(spark, data_dir, out_dir)

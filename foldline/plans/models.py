@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from foldline.operators import classification, inference, layout, models, roc, run_log, selection
 from foldline.operators.batching import BATCH_SIZE
-from foldline.operators.pictures import with_content
-from foldline.operators.selection import SelectionRules
-from foldline.plans.selection import DEFAULT_RULES, run_results
+from foldline.operators.pictures import with_content, with_size
+from foldline.operators.selection import DEFAULT_RULES, SelectionRules
+from foldline.plans.selection import run_results
 from foldline.session import concurrently, materialize
 from foldline.workspace import Workspace
 
@@ -16,11 +16,12 @@ def _outputs(workspace: Workspace, saved_models: DataFrame, split: str) -> DataF
     """The logits of sound models on their dataset's held-out test pictures, or on their own fold's val pictures."""
     on = ["dataset"] if split == "test" else ["dataset", "fold"]
     origins = run_log.tagged(workspace.read("runs")).join(workspace.read("experiments"), "experiment_id")
-    networks = models.sound_networks(saved_models).join(origins.select("run_id", *on), "run_id")
+    networks = materialize(models.sound_networks(saved_models).join(origins.select("run_id", *on), "run_id"))
     wanted = (F.col("split") == split) & (F.col("fold").isNull() == (split == "test"))
-    labelled = materialize(layout.manifest(workspace.read("dataset_files")).where(wanted))
-    pictures = with_content(labelled, workspace.read("corpus_files")).select(*on, "rel_path", "label", "content")
-    return inference.predict(pictures, networks, on)
+    labelled = layout.manifest(workspace.read("dataset_files")).where(wanted)
+    needed = labelled.join(networks.select(*on).distinct(), on, "left_semi")
+    pictures = with_content(needed, workspace.read("corpus_files")).select(*on, "rel_path", "label", "content")
+    return inference.predict(materialize(with_size(pictures)), networks, on)
 
 
 def model_signatures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,7 +42,8 @@ def heldout_scores(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     unsound = saved.where(~models.is_sound()).select("run_id", "image_size")
     scores, _ = concurrently(spark, score, lambda: workspace.report("unsound_models", unsound))
-    workspace.report("unreadable_test_pictures", scores.where(F.col("probs").isNull()).select("dataset", "rel_path").distinct())
+    unreadable = scores.where(F.col("probs").isNull()).select("dataset", "rel_path").distinct()
+    workspace.report("unreadable_test_pictures", unreadable)
     return scores.dropna(subset="probs").drop("dataset")
 
 
@@ -51,7 +53,8 @@ def validation_pass(
     """Validation loss and accuracy of every sound model on its own fold, as means of batch means."""
     workspace = Workspace(spark, data_dir, out_dir)
     outputs = classification.with_known_label(_outputs(workspace, workspace.read("saved_models"), "val"))
-    return classification.batch_means(classification.judged(outputs), ["run_id"], "rel_path", batch_size).select(
+    judged = materialize(classification.judged(outputs).select("run_id", "rel_path", "label", "predicted", "loss"))
+    return classification.batch_means(judged, ["run_id"], "rel_path", batch_size).select(
         "run_id",
         F.col("n_rows").alias("n_pictures"),
         F.col("loss_batch_mean").alias("val_loss"),
@@ -67,7 +70,7 @@ def evaluate_finalists(
     chosen = selection.finalists(materialize(run_results(workspace, rules)), rules)
     finalists = materialize(chosen.select("experiment_id", "architecture", "run_id"))
     outputs = _outputs(workspace, workspace.read("saved_models").join(finalists, "run_id", "left_semi"), "test")
-    scores = materialize(classification.judged(outputs.dropna(subset="logits")).select("run_id", "label", "probs"))
+    scores = materialize(outputs.dropna(subset="logits").select("run_id", "label", "logits"))
     unscored = finalists.join(scores.select("run_id").distinct(), "run_id", "left_anti")
     class_aucs, *_ = concurrently(
         spark,
@@ -76,4 +79,5 @@ def evaluate_finalists(
         lambda: workspace.report("finalists_without_a_usable_model", unscored),
     )
     judged = selection.with_winner_flag(finalists.join(roc.macro_auc(class_aucs), "run_id"), "is_winner")
-    return class_aucs.join(judged, "run_id").select("experiment_id", "run_id", "class_id", "auc", "macro_auc", "is_winner")
+    by_class = class_aucs.join(judged, "run_id")
+    return by_class.select("experiment_id", "run_id", "class_id", "auc", "macro_auc", "is_winner")

@@ -5,7 +5,9 @@ SELECT run_id, metric, step, logged_at, metric_value FROM run_metrics
 QUALIFY row_number() OVER (PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1
 """
 
-TAGGED_RUNS = "(SELECT *, tags['architecture'] AS architecture, tags['config'] AS config, tags['fold'] AS fold FROM runs)"
+TAGGED_RUNS = """(
+    SELECT *, tags['architecture'] AS architecture, tags['config'] AS config, tags['fold'] AS fold FROM runs
+)"""
 
 LAST_VALUES = f"""(
     SELECT run_id, max(metric_value) FILTER (metric = 'train_loss') AS train_loss,

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.operators import artifacts, class_lists, classification, registry, roc, selection
-from foldline.operators.selection import SelectionRules
+from foldline.operators.lookup import Lookup
+from foldline.operators.selection import DEFAULT_RULES, SelectionRules
 from foldline.plans.run_log import experiment_log
 from foldline.session import concurrently, materialize
 from foldline.stores.analyses import Analyses
 from foldline.stores.registry import Registry
 from foldline.workspace import Workspace
 
-DEFAULT_RULES = SelectionRules()
-
 
 def run_results(workspace: Workspace, rules: SelectionRules) -> DataFrame:
     return selection.run_results(workspace.read("runs"), selection.last_results(workspace.read("run_metrics"), rules))
@@ -39,7 +38,7 @@ def config_scores(
 ) -> DataFrame:
     """Every experiment's configurations, scored and ranked."""
     scores = selection.experiment_scores(run_results(Workspace(spark, data_dir, out_dir), rules), rules)
-    return selection.ranked(scores.select("experiment_id", "architecture", "config", "loss_score", "metric_score", "score"))
+    return selection.ranked(scores.drop("folds", "avg_val_loss", "avg_val_metric"))
 
 
 def best_config(
@@ -90,9 +89,10 @@ class _Contest:
         self.experiments, runs, metrics = experiment_log(workspace, experiment)
         self.runs = runs.join(self.experiments, "experiment_id", "left_semi")
         self.results = materialize(selection.run_results(self.runs, selection.last_results(metrics, rules)))
-        self.finalists = materialize(selection.finalists(self.results, rules))
-        outputs = workspace.read("eval_logits").join(self.finalists, "run_id", "left_semi")
-        self.outputs = classification.judged(classification.usable_outputs(outputs, "test"))
+        by_run = Lookup(selection.finalists(self.results, rules), ["run_id"])
+        self.finalists = by_run.table
+        outputs = by_run.join(workspace.read("eval_logits"), ["file_id"], "left_semi")
+        self.outputs = classification.usable_outputs(outputs, "test")
         self.class_aucs = materialize(roc.auc_one_vs_rest(self.outputs))
 
     def contenders(self) -> DataFrame:
@@ -136,14 +136,17 @@ def select_and_register(
     files = workspace.read("run_artifacts", optional=True)
     winners = materialize(artifacts.with_source(selection.winners(contest.contenders()), files))
     unlabelled = winners.where(F.col("decision") != "reuse").join(contest.class_names(), "experiment_id")
-    undecided = contest.experiments.join(winners, "experiment_id", "left_anti").select("experiment_id", "experiment_name")
+    undecided = contest.experiments.join(winners, "experiment_id", "left_anti")
 
     def label_and_register() -> DataFrame:
         workspace.additions("run_artifacts").upsert(artifacts.label_documents(unlabelled))
         return Registry(workspace).register(winners, model_name)
 
     registered, *_ = concurrently(
-        spark, label_and_register, contest.log_analysis, lambda: workspace.report("experiments_without_a_winner", undecided)
+        spark,
+        label_and_register,
+        contest.log_analysis,
+        lambda: workspace.report("experiments_without_a_winner", undecided.select("experiment_id", "experiment_name")),
     )
     return winners.join(registered, ["experiment_id", "run_id"]).select(
         "experiment_id", "architecture", "run_id", "macro_auc", "version", "alias", "decision"

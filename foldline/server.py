@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldline.operators import artifacts, classification, models, registry, serving
+from foldline.operators import artifacts, models, registry, serving
 from foldline.session import materialize
 from foldline.settings import ServingConfig
 from foldline.stores.predictions import UploadOutcomes, as_responses
@@ -39,11 +39,16 @@ class Server:
         self.outcomes = UploadOutcomes.of_serving(workspace)
 
     def answer(self, uploads: DataFrame) -> DataFrame:
+        """Classify uploads without storing anything."""
         return serving.answer(serving.requests(uploads, self.config.model_registry_name), self.deployments, self.config)
 
     def handle(self, uploads: DataFrame) -> None:
         """Store a response or a rejection for each upload that has neither yet."""
-        self.outcomes.record(as_responses(self.answer(self.outcomes.undecided(uploads))))
+        undecided = self.outcomes.undecided(serving.requests(uploads, self.config.model_registry_name))
+        self.outcomes.record(as_responses(serving.answer(undecided, self.deployments, self.config)))
 
     def logged_predictions(self) -> DataFrame:
-        return classification.by_position(self.outcomes.passed.read(), ["upload_id"], ["served_alias", "model_version"])
+        """One row per stored response and predicted class, with its position from 1."""
+        entries = self.outcomes.passed.read().select("*", F.posexplode("predictions").alias("index", "entry"))
+        position = (F.col("index") + 1).alias("position")
+        return entries.select("upload_id", position, "served_alias", "model_version", "entry.*")

@@ -18,4 +18,5 @@ def write_class_files(class_lists: DataFrame, root: str) -> None:
 
 def read_class_files(datasets: DataFrame, root: str) -> DataFrame:
     """Add the ``body`` of each ``dataset``'s class file."""
-    return read_files(_with_path(datasets), root).select(*datasets.columns, F.col("content").cast("string").alias("body"))
+    body = F.col("content").cast("string").alias("body")
+    return read_files(_with_path(datasets), root).select(*datasets.columns, body)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.functions.text import first_segment, has_picture_ending
+from foldline.functions.text import first_segment, has_picture_ending, last_segment, parent_folder
 from foldline.operators.ordering import Ordered
 from foldline.session import materialize, shuffle_width
 from foldline.sources.files import list_files, read_files
@@ -25,7 +25,7 @@ def scan_pictures(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 def new_corpus_files(root: str, known: DataFrame) -> DataFrame:
     """The files below ``root`` that ``known`` lacks, as ``corpus_files`` rows with the next free ids."""
     spark = known.sparkSession
-    place = {"folder": F.regexp_extract("rel_path", "(?s)^(.*)/", 1), "file_name": F.substring_index("rel_path", "/", -1)}
+    place = {"folder": parent_folder("rel_path"), "file_name": last_segment("rel_path")}
     new = list_files(spark, root).withColumns(place).join(known, list(place), "left_anti")
     first_id = known.agg(F.zeroifnull(F.max("file_id")) + 1).first()[0]
     numbered = Ordered.by(new, [], ["rel_path"]).numbered("file_id").withColumn("file_id", F.col("file_id") + first_id)

@@ -133,6 +133,17 @@ class StoredTable:
         Folder(self.spark, f"{self.path}/{name}").mark(marker)
 
 
+def read_stored(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
+    """The current rows of any stored table. One that is upserted needs its ``key``."""
+    commits = _live_commits(spark, path)
+    if not commits:
+        raise FileNotFoundError(f"Nothing has been committed to {path}.")
+    if _CHANGED in commits.values() and not key:
+        raise ValueError(f"{path} holds several versions of its rows, so its key must be given.")
+    schema = spark.read.option("basePath", path).parquet(*commits).drop(_DELETED, "commit").schema
+    return StoredTable(spark, path, schema, key).read()
+
+
 def obsolete_commits(spark: SparkSession, path: str) -> list[str]:
     """A table's folders that were replaced, or left unfinished by a stopped job. No reader looks at them."""
     return sorted(set(Folder(spark, path).glob("commit=*")) - set(_live_commits(spark, path)))

@@ -1,6 +1,9 @@
 """The input tables. Each is Parquet at ``<data_dir>/<name>.parquet``, as one file or a folder of them."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 LAYERS = "array<struct<weights: array<float>, bias: array<float>>>"
 GRID_CONFIG = (
@@ -44,6 +47,10 @@ SCHEMAS = {
 }
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

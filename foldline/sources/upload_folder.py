@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.functions.text import text_map
+from foldline.functions.text import last_segment, text_map
 
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 _TYPE_BY_ENDING = {"jpg": "image/jpeg", "jpeg": "image/jpeg", "png": "image/png"}
@@ -17,7 +17,7 @@ def dropped_uploads(spark: SparkSession, folder: str, files_per_batch: int = 10_
         F.xxhash64("path", "modificationTime").alias("upload_id"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("received_at"),
         F.lit(None).cast("string").alias("model_name"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        last_segment("path").alias("file_name"),
         declared[F.lower(F.substring_index("path", ".", -1))].alias("content_type"),
         "content",
     )

@@ -52,9 +52,8 @@ class UploadOutcomes:
 
     def __init__(self, workspace: Workspace, area: str, passed_name: str, passed_columns: str):
         def table(name: str, columns: str) -> StoredTable:
-            return workspace.table(
-                f"{area}/{name}", f"{_UPLOAD}, {columns}", ["upload_id"], partition_by=["received_on"], sort_by=["upload_id"]
-            )
+            layout = {"partition_by": ["received_on"], "sort_by": ["upload_id"]}
+            return workspace.table(f"{area}/{name}", f"{_UPLOAD}, {columns}", ["upload_id"], **layout)
 
         self.passed, self.rejects = table(passed_name, passed_columns), table("rejects", _REJECT)
 

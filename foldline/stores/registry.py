@@ -32,10 +32,8 @@ class Registry:
         self.promotions = workspace.table("registry_promotions", _PROMOTIONS, ["event_id"])
 
     def events(self) -> DataFrame:
-        """The stored log. Until there is one, the input table stands in; the first change copies it."""
-        if self.log.exists():
-            return self.log.read()
-        return _made_elsewhere(self.workspace.read("registry_events", optional=True))
+        """The stored calls, and those of the input table, which the next change will copy to the log."""
+        return self.log.read().unionByName(self._uncopied())
 
     def refresh(self, events: DataFrame) -> DataFrame:
         """Bring the aliases of the models in ``events``, which hold all their calls, up to date. Returns the replay."""
@@ -77,14 +75,15 @@ class Registry:
 
     def _append(self, calls: DataFrame, order: Sequence[str]) -> None:
         """Commit calls, in this order, after every call that the log holds."""
-        known = self.events()
-        last_id, moment = known.agg(
+        last_id, moment = self.events().agg(
             F.zeroifnull(F.max("event_id")), F.greatest(F.max("occurred_at"), utc_now()).cast("string")
         ).first()
         stamps = {"event_id": last_id + 1 + F.col("position"), "occurred_at": F.lit(moment).cast("timestamp_ntz")}
         stamped = Ordered.by(calls, [], order).numbered("position").withColumns(stamps)
-        unstored = known.limit(0) if self.log.exists() else known.distinct()
-        self.log.append(unstored.unionByName(stamped, allowMissingColumns=True))
+        self.log.append(self._uncopied().distinct().unionByName(stamped, allowMissingColumns=True))
+
+    def _uncopied(self) -> DataFrame:
+        return self.log.unseen(_made_elsewhere(self.workspace.given("registry_events", optional=True)))
 
 
 def _made_elsewhere(events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The stored run log: one record per run, tag, parameter and logged value."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ def of_experiment(experiment_id: int) -> Column:
 class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         def table(name: str, schema: str, key: list[str]) -> StoredTable:
-            return StoredTable(spark, f"{path}/{name}", f"{schema}, shelf bigint", key, ["shelf"], ["experiment_id", "run_id"])
+            layout = {"partition_by": ["shelf"], "sort_by": ["experiment_id", *key]}
+            return StoredTable(spark, f"{path}/{name}", f"{schema}, shelf bigint", key, **layout)
 
         self.spark = spark
         described = f"{_RUN}, run_name string, status string, started_at timestamp_ntz, ended_at timestamp_ntz"
@@ -69,7 +70,6 @@ class RunLog:
     def sizes(self) -> DataFrame:
         """The number of stored records of each kind, per experiment."""
         tables = {"n_runs": self.runs, "n_tags": self.tags, "n_params": self.params, "n_metric_rows": self.metrics}
-        first, *others = [table.read().select("experiment_id", F.lit(kind).alias("kind")) for kind, table in tables.items()]
-        for records in others:
-            first = first.union(records)
-        return first.groupBy("experiment_id").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in tables])
+        kinds = [table.read().select("experiment_id", F.lit(kind).alias("kind")) for kind, table in tables.items()]
+        counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in tables]
+        return reduce(DataFrame.union, kinds).groupBy("experiment_id").agg(*counts)

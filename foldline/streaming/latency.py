@@ -9,6 +9,7 @@ from foldline.workspace import Workspace
 
 _KEY = ["day", *ROUTE]
 _COMMON = "day date, model_name string, served_alias string, batch_id bigint"
+_SUMS = "n_requests bigint, n_timed bigint, sum_ms double, max_ms double"
 
 
 def track_latency(workspace: Workspace, responses: DataFrame, every: str | None = None) -> DataFrame:
@@ -18,10 +19,13 @@ def track_latency(workspace: Workspace, responses: DataFrame, every: str | None
     go to a stored ledger with the batch that first brought them, and each batch is added to the sums once.
     """
     ledger = workspace.table("latency/ledger", f"{_COMMON}, request_id string, latency_ms double", ["request_id"])
-    daily = workspace.table("latency/daily", f"{_COMMON}, n_requests bigint, n_timed bigint, sum_ms double, max_ms double", _KEY)
+    daily = workspace.table("latency/daily", f"{_COMMON}, {_SUMS}", _KEY)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         days, this_batch = ledger.near(batch, "day"), F.col("batch_id") == batch_id
+        stored = daily.read(days)
+        if not stored.where(this_batch).isEmpty():
+            return
         ledger.append_new(batch.withColumn("batch_id", F.lit(batch_id)), days)
         increments = ledger.read(this_batch).groupBy(*_KEY, "batch_id").agg(
             F.count("*").alias("n_requests"),
@@ -29,9 +33,6 @@ def track_latency(workspace: Workspace, responses: DataFrame, every: str | None
             F.sum("latency_ms").alias("sum_ms"),
             F.max("latency_ms").alias("max_ms"),
         )
-        stored = daily.read(days)
-        if not stored.where(this_batch).isEmpty():
-            return
         merged = increments.unionByName(stored).groupBy(*_KEY).agg(
             *[F.max(name).alias(name) for name in ("batch_id", "max_ms")],
             *[F.sum(name).alias(name) for name in ("n_requests", "n_timed", "sum_ms")],

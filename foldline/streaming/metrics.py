@@ -7,7 +7,7 @@ result row and no watermark: late and repeated rows simply lose the comparison.
 from pyspark.sql import DataFrame
 
 from foldline.operators import run_log, selection
-from foldline.operators.selection import SelectionRules
+from foldline.operators.selection import DEFAULT_RULES, SelectionRules
 from foldline.session import materialize
 from foldline.streaming.runner import consume
 from foldline.workspace import Workspace
@@ -25,7 +25,7 @@ def track_last_metrics(workspace: Workspace, metrics: DataFrame, every: str | No
 
 
 def track_leaders(
-    workspace: Workspace, metrics: DataFrame, every: str | None = None, rules: SelectionRules = SelectionRules()
+    workspace: Workspace, metrics: DataFrame, every: str | None = None, rules: SelectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep every experiment's best configurations, rescoring only the experiments that a batch touches."""
     results = workspace.table("leaderboard/results", _RESULTS, ["run_id"])

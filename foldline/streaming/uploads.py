@@ -15,7 +15,7 @@ def gate_uploads(workspace: Workspace, uploads: DataFrame, every: str | None = N
     outcomes = UploadOutcomes.of_gate(workspace)
 
     def route(batch: DataFrame, _: int) -> None:
-        outcomes.record(serving.gate(serving.requests(outcomes.undecided(batch))))
+        outcomes.record(serving.gate(outcomes.undecided(serving.requests(batch))))
 
     consume(workspace, "gate", uploads, route, every)
     return outcomes.rejects.read().select("upload_id", "received_at", "content_type", "size_bytes", "reason")

@@ -1,6 +1,7 @@
 """Spark ML's standard classifiers on small pictures, as a cross-check for the grid."""
 
-from pyspark.ml import PredictionModel
+from functools import partial, reduce
+
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,32 +11,43 @@ from foldline.operators import pictures
 from foldline.operators.ordering import Ordered
 from foldline.session import concurrently, shuffle_width
 
-IMAGE_SIZE = 8
+_IMAGE_SIZE = 8
 _HIDDEN_UNITS = 16
 
 
-def targets(train: DataFrame) -> DataFrame:
-    """(label, target): the labels seen in training, numbered without gaps so that no other can be predicted."""
-    return Ordered.by(train.select("label").distinct(), [], ["label"]).numbered("target")
-
-
-def as_vectors(labelled: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``features``, in partitions that don't depend on how the input was stored."""
-    arranged = labelled.repartition(shuffle_width(labelled.sparkSession), "rel_path").sortWithinPartitions("rel_path")
-    return pictures.features(arranged, IMAGE_SIZE).withColumn("features", array_to_vector(F.col("features")))
-
+class Baselines:
+    """A logistic regression and a perceptron, fitted side by side to (rel_path, label, content) rows."""
 
-def fit_baselines(train: DataFrame, seed: int) -> dict[str, PredictionModel]:
-    """Fit both baselines side by side on ``features`` and ``target``."""
-    train = train.select("features", "target").persist()
-    try:
-        highest_target = train.agg(F.max("target")).first()[0]
-        if highest_target is None:
+    def __init__(self, train: DataFrame, seed: int):
+        # Labels seen in training are numbered without gaps, so that no other label can be predicted.
+        self._targets = Ordered.by(train.select("label").distinct(), [], ["label"]).numbered("target")
+        if not (n_classes := self._targets.count()):
             raise ValueError("There are no pictures to train the baselines on.")
-        layers = [3 * IMAGE_SIZE**2, _HIDDEN_UNITS, max(2, highest_target + 1)]
-        logistic = LogisticRegression(labelCol="target", family="multinomial", regParam=0.1, maxIter=20)
-        mlp = MultilayerPerceptronClassifier(labelCol="target", layers=layers, seed=seed, maxIter=40)
-        fitted = concurrently(train.sparkSession, lambda: logistic.fit(train), lambda: mlp.fit(train))
-        return dict(zip(("logistic", "mlp"), fitted))
-    finally:
-        train.unpersist()
+        layers = [3 * _IMAGE_SIZE**2, _HIDDEN_UNITS, n_classes]
+        estimators = {
+            "logistic": LogisticRegression(labelCol="target", family="multinomial", regParam=0.1, maxIter=20),
+            "mlp": MultilayerPerceptronClassifier(labelCol="target", layers=layers, seed=seed, maxIter=40),
+        }
+        vectors = _as_vectors(train.join(self._targets, "label"), "target").persist()
+        try:
+            fitted = concurrently(train.sparkSession, *[partial(one.fit, vectors) for one in estimators.values()])
+        finally:
+            vectors.unpersist()
+        self.models = dict(zip(estimators, fitted))
+
+    def predict(self, test: DataFrame) -> DataFrame:
+        """(model, rel_path, label, predicted) for each model and picture."""
+        vectors, target = _as_vectors(test, "label"), F.col("prediction").cast("bigint").alias("target")
+        answers = [
+            model.transform(vectors).select(F.lit(name).alias("model"), "rel_path", "label", target)
+            for name, model in self.models.items()
+        ]
+        labels = self._targets.withColumnRenamed("label", "predicted")
+        return reduce(DataFrame.union, answers).join(labels, "target").drop("target")
+
+
+def _as_vectors(rows: DataFrame, label: str) -> DataFrame:
+    """Pictures as ``features``, in partitions that don't depend on how the input was stored."""
+    arranged = rows.select("rel_path", label, "content").repartition(shuffle_width(rows.sparkSession), "rel_path")
+    features = pictures.features(arranged.sortWithinPartitions("rel_path"), _IMAGE_SIZE)
+    return features.withColumn("features", array_to_vector(F.col("features")))

@@ -56,13 +56,16 @@ class Workspace:
             self._out_dir = self._out_dir or scratch_dir(self.spark)
         return f"{self._out_dir}/{name}"
 
+    def given(self, name: str, optional: bool = False) -> DataFrame:
+        """An input table as it lies in ``data_dir``. An ``optional`` one is empty if it is missing."""
+        if optional and not Folder(self.spark, table_path(self.data_dir, name)).exists():
+            return empty_table(self.spark, StructType.fromDDL(SCHEMAS[name]))
+        return read_table(self.spark, self.data_dir, name)
+
     def read(self, name: str, optional: bool = False) -> DataFrame:
-        """An input table together with what jobs have added to it. An ``optional`` one may be missing."""
+        """An input table together with what jobs have added to it."""
         added = self._added(name)
-        if (optional or added is not None) and not Folder(self.spark, table_path(self.data_dir, name)).exists():
-            given = empty_table(self.spark, StructType.fromDDL(SCHEMAS[name]))
-        else:
-            given = read_table(self.spark, self.data_dir, name)
+        given = self.given(name, optional or added is not None)
         if added is None:
             return given
         if name in _HIDDEN_BY:

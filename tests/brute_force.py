@@ -134,7 +134,8 @@ def labels(artifacts: list[dict]) -> dict[str, tuple[str, list[str]]]:
         for source in ("txt", "json"):
             try:
                 text = files[run_id, f"onnx_model/labels.{source}"].decode()
-                names = json.loads(text) if source == "json" else [line.strip() for line in text.split("\n") if line.strip()]
+                lines = [line.strip() for line in text.split("\n") if line.strip()]
+                names = json.loads(text) if source == "json" else lines
                 names = names["classes"] if isinstance(names, dict) else names
             except (KeyError, AttributeError, ValueError):
                 continue

@@ -14,10 +14,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     runs = _runs(chance)
     run_ids = [run[0] for run in runs] + ["unknown"]
     return {
-        "corpus_files": [
-            (n, chance.choice(["", "pie", "pie/old", "Pie"]), f"{n}{chance.choice(['.jpg', '.JPG', ''])}", at(n), content)
-            for n, content in enumerate([b"", b"text", tinted(0, 0)[:-20], *[tinted(n % 3, n) for n in range(27)]])
-        ],
+        "corpus_files": _corpus(chance),
         "dataset_files": _dataset_files(chance),
         "class_lists": list(zip([*DATASETS[:3], "unused"], ["Pie\r\n pie\x0b\r\n\r\npie\nżur", "", "\n", "a\n  "])),
         "experiments": _experiments(chance),
@@ -38,12 +35,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
 
 def registry_events(chance: random.Random, count: int, models: list[str], run_ids: list[str]) -> list[tuple]:
     ops = ["register", "register", "register_manual", "register_bare", "promote", "promote", "promote", "Promote"]
-    options = [None, True, False]
-    return [
-        (n, chance.choice(models), at(chance.randrange(count // 3)), chance.choice(ops), chance.choice([None, *run_ids]))
-        + (chance.choice(options), chance.choice(options))
-        for n in range(count)
-    ]
+    times, options = [at(n) for n in range(count // 3)], [None, True, False]
+    return [(n, *map(chance.choice, (models, times, ops, [None, *run_ids], options, options))) for n in range(count)]
 
 
 def _with_repeats(chance: random.Random, rows: list) -> list:
@@ -52,8 +45,15 @@ def _with_repeats(chance: random.Random, rows: list) -> list:
     return rows
 
 
+def _corpus(chance: random.Random) -> list[tuple]:
+    folders, endings = ["", "pie", "pie/old", "Pie"], [".jpg", ".JPG", ""]
+    contents = [b"", b"text", tinted(0, 0)[:-20], *[tinted(n % 3, n) for n in range(27)]]
+    return [(n, chance.choice(folders), f"{n}{chance.choice(endings)}", at(n), data) for n, data in enumerate(contents)]
+
+
 def _dataset_files(chance: random.Random) -> list[tuple]:
-    folders = ["train", "val", "test", "Test", "fold0/train", "fold0/val", "fold10/val", "fold2/train", "fold/test", "x/val"]
+    folders = ["train", "val", "test", "Test"]
+    folders += ["fold0/train", "fold0/val", "fold10/val", "fold2/train", "fold/test", "x/val"]
     names = ["1.jpg", "2.JPEG", "deep/er/3.png", "4.jpg.tmp", ".jpg", "5.jpg\n", "6\n.jpg"]
     paths = {
         (chance.choice(DATASETS[:3]), "/".join(map(chance.choice, (folders, CLASSES, names)))) for _ in range(500)
@@ -83,7 +83,8 @@ def _runs(chance: random.Random) -> list[tuple]:
     configs = ["hu=8,lr=0.0001", "hu= 16 , lr=1e-05", "lr=auto,hu=x", "default", None]
     runs = []
     for n in range(240):
-        tags = {"architecture": chance.choice(["mlp", "MLP", "", None]), "config": chance.choice(configs), "fold": "fold0"}
+        architecture = chance.choice(["mlp", "MLP", "", None])
+        tags = {"architecture": architecture, "config": chance.choice(configs), "fold": "fold0"}
         name = chance.choice([None, "mlp_hu8_lr0.0001_fold0", "_hu8_lr2.5e-05_fold10", "mlp_hu8_lr1.0_fold2"])
         status = chance.choice(["FINISHED"] * 6 + ["finished", "KILLED"]) if name is None or n % 2 else "FAILED"
         times = at(chance.randrange(3)), chance.choice([None, at(1.005), at(90_000.125), at(1)])
@@ -96,7 +97,7 @@ def _metrics(chance: random.Random, run_ids: list[str]) -> list[tuple]:
     values = [0.25, 0.5, 0.5, 0.625, 0.75] * 6 + [NAN, INF, -INF]
     names = ["train_loss", "val_loss", "val_acc"] * 2 + ["train_acc", "train_time_sec", "Val_Loss", "system/é"]
     return [
-        (run_id, chance.randrange(5), chance.choice(names), chance.randrange(3), at(chance.randrange(2)), chance.choice(values))
+        (run_id, *map(chance.choice, (range(5), names, range(3), [at(0), at(1)], values)))
         for run_id in run_ids
         for _ in range(20)
     ]
@@ -113,30 +114,28 @@ def _logits(chance: random.Random, run_ids: list[str]) -> list[tuple]:
     ]
 
 
-def _models(run_ids: list[str]) -> list[dict]:
+def _models(run_ids: list[str]) -> list[tuple]:
     def layer(n_weights: int, bias: list | None = (0.0, 1.0)) -> dict:
         return {"weights": [0.5] * n_weights, "bias": bias}
 
     stacks = [[layer(6)], [layer(6), layer(4)], [layer(6), layer(5)], [], [None], [layer(0, [])], [layer(6, None)]]
     stacks += [[layer(6, [NAN, 0.0])], [layer(6, [None, 0.0])], [{"weights": None, "bias": [1.0]}]]
     sized = [(1, stack) for stack in stacks] + [(size, [layer(6)]) for size in (-1, 0, 2, 2**31 - 1)]
-    return [{"run_id": run_id, "image_size": size, "layers": stack} for run_id, (size, stack) in zip(run_ids, sized * 10)]
+    return [(run_id, size, None, stack) for run_id, (size, stack) in zip(run_ids, sized * 10)]
 
 
 def _uploads(chance: random.Random) -> list[tuple]:
     types = ["image/png"] * 3 + ["image/jpeg", "IMAGE/PNG", "image/png ", "(none)", None]
     contents = [tinted(0, 1), tinted(1, 2), tinted(2, 3)[:-1], b"", b"\xff\xd8\xff", b"\x89PNG"]
     models = [None, "m", "M", "unknown"]
-    return [(n, at(n * 9000), chance.choice(models), None, chance.choice(types), chance.choice(contents)) for n in range(60)]
+    return [(n, at(n * 9000), chance.choice(models), None, *map(chance.choice, (types, contents))) for n in range(60)]
 
 
 def _responses(chance: random.Random) -> list[tuple]:
     aliases = ["champion", "challenger", "prev_champion", "latest", "other"]
     answers = [None, [], [None], [{"class_id": 0, "class_name": "pie", "prob": NAN}]]
     answers += [[{"class_id": 1, "class_name": None, "prob": prob}] * 2 for prob in (0.5, 0.75)]
-    return [
-        (f"request{n}", at(chance.choice([-1, 0, 1, 2, 3, 5, 9, 86_400, 200_000])), chance.choice(["m", "M", "unknown"]))
-        + (chance.choice(aliases), chance.choice(["0", "1", "2", "3", "02"]), chance.choice(answers))
-        + (chance.choice([None, -1.0, NAN, INF, 0.0, 3.5, 80.0]),)
-        for n in range(600)
-    ]
+    times = [at(seconds) for seconds in (-1, 0, 1, 2, 3, 5, 9, 86_400, 200_000)]
+    models, versions = ["m", "M", "unknown"], ["0", "1", "2", "3", "02"]
+    choices = times, models, aliases, versions, answers, [None, -1.0, NAN, INF, 0.0, 3.5, 80.0]
+    return [(f"request{n}", *map(chance.choice, choices)) for n in range(600)]

@@ -11,10 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from foldline.sources.tables import SCHEMAS
+from foldline.sources.tables import SCHEMAS, arrow_schema
 from tests import brute_force
 
 
@@ -23,8 +21,9 @@ def at(seconds: float) -> datetime:
 
 
 def _arrow(schema: str, rows: list) -> pa.Table:
-    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    fields = arrow_schema(SCHEMAS.get(schema, schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, schema: str, rows: list) -> DataFrame:
@@ -44,6 +43,12 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def two_challenged_models(folder: Path) -> str:
+    """A data folder in which models a and b each have a champion (version 1) and a challenger (version 2)."""
+    events = [(n, "ab"[n % 2], at(n), "register", None, None, None) for n in range(4)]
+    return write_tables(folder, registry_events=events)
+
+
 def load(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist(maps_as_pydicts="strict")
 
@@ -94,7 +99,7 @@ def png(samples: np.ndarray, palette: np.ndarray | None = None, filters: tuple[i
     chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0))]
     chunks += [] if palette is None else [(b"PLTE", palette.astype(np.uint8).tobytes())]
     chunks += [(b"IDAT", packed[:7]), (b"IDAT", packed[7:]), (b"IEND", b"")]
-    framed = [struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in chunks]
+    framed = [len(body).to_bytes(4) + kind + body + zlib.crc32(kind + body).to_bytes(4) for kind, body in chunks]
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
 

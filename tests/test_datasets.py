@@ -4,6 +4,7 @@ import pytest
 
 from foldline.operators import sampling
 from foldline.plans import datasets
+from foldline.sources.stored import read_stored
 from tests import brute_force
 from tests.support import assert_rows, at, frame, load, write_tables
 
@@ -51,18 +52,19 @@ def test_every_file_has_the_same_chance(spark):
 
 def test_folds_are_balanced_and_small_classes_reported(spark, data, tmp_path):
     rows = datasets.kfold_assign(spark, data, tmp_path).collect()
-    expected = {(name, fold): size // 5 + (fold < size % 5) for name, size in SIZES.items() for fold in range(5) if size > 4}
+    expected = {(name, fold): n // 5 + (fold < n % 5) for name, n in SIZES.items() for fold in range(5) if n >= 5}
     assert Counter((row.class_name, row.val_fold) for row in rows) == expected | {("tiny", None): 4}
-    assert_rows(spark.read.parquet(f"{tmp_path}/reports/classes_too_small_to_fold").drop("commit"), [("tiny", 4)])
+    assert_rows(read_stored(spark, f"{tmp_path}/reports/classes_too_small_to_fold"), [("tiny", 4)])
 
 
 def test_split_dataset_has_exact_shares_and_the_pictures_bytes(spark, data, tmp_path, like_a_large_table):
-    rows = datasets.build_split_dataset(spark, data, tmp_path, fraction=0.5, classes=["small", "hot é", "absent"]).collect()
-    sizes = {key: len(ids) for key, ids in members(rows, "class_name", "split").items()}
-    assert sizes == {("hot é", "train"): 74, ("hot é", "val"): 15, ("hot é", "test"): 17, ("small", "train"): 3, ("small", "test"): 2}
+    classes = ["small", "hot é", "absent"]
+    rows = datasets.build_split_dataset(spark, data, tmp_path, fraction=0.5, classes=classes).collect()
+    sizes = {"/".join(key): len(ids) for key, ids in members(rows, "split", "class_name").items()}
+    assert sizes == {"train/hot é": 74, "val/hot é": 15, "test/hot é": 17, "train/small": 3, "test/small": 2}
     folder = tmp_path / "datasets/dishes_50%_tr70_va15_te15"
     assert (folder / "classes.txt").read_text() == "hot é\nsmall\n"
-    written = spark.read.parquet(f"{folder}/pictures").select("file_id", "content")
+    written = read_stored(spark, f"{folder}/pictures").select("file_id", "content")
     assert_rows(written, [(file_id, b"%d" % file_id) for file_id in {row.file_id for row in rows}])
 
 
@@ -73,8 +75,10 @@ def test_kfold_dataset_keeps_the_rules_and_a_rebuild_leaves_nothing_stale(spark,
     rows = datasets.build_kfold_dataset(spark, data, tmp_path).collect()
     subsets = members(rows, "class_name", "subset")
     assert {name for name, _ in subsets} == {"hot é", "middle", "small"}
-    assert [len(subsets["hot é", name]) for name in ("test", "fold0/val", "fold1/val", "fold1/train")] == [15, 19, 18, 73]
-    assert_rows(datasets.fold_layout_check(spark, data, tmp_path), [(rows[0].dataset, 5, 91 + 24 + 5, 0, 0, 0, 0, True)])
+    sizes = [len(subsets["hot é", name]) for name in ("test", "fold0/val", "fold1/val", "fold1/train")]
+    assert sizes == [15, 19, 18, 73]
+    checked = datasets.fold_layout_check(spark, data, tmp_path)
+    assert_rows(checked, [(rows[0].dataset, 5, 91 + 24 + 5, 0, 0, 0, 0, True)])
     assert datasets.dataset_manifest(spark, data, tmp_path).count() == len(rows)
 
 
@@ -104,8 +108,8 @@ def test_each_epoch_visits_every_picture_once_in_another_order(spark, small_data
     for row in brute_force.manifest(load(small_data, "dataset_files"), []):
         if row["split"] == "train":
             subsets[row["dataset"], "/".join(filter(None, (row["fold"], "train")))].append(row["rel_path"])
-    orders = defaultdict(list)
-    for dataset, subset, epoch, batch_no, n_pictures, paths in sorted(datasets.epoch_batches(spark, small_data).collect()):
+    batches, orders = datasets.epoch_batches(spark, small_data).collect(), defaultdict(list)
+    for dataset, subset, epoch, batch_no, n_pictures, paths in sorted(batches):
         assert len(orders[dataset, subset, epoch]) == 32 * batch_no and n_pictures == len(paths) <= 32
         orders[dataset, subset, epoch] += paths
     assert len(orders) == 10 * len(subsets)

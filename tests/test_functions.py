@@ -30,7 +30,7 @@ def test_rate_text_is_the_shortest_spelling(spark):
     ],
 )
 def test_settings_are_parsed_from_a_config(value, config, expected):
-    assert tuple(value(F.struct(names.hidden_units_of(F.lit(config)), names.learning_rate_of(F.lit(config))))) == expected
+    assert (value(names.hidden_units_of(F.lit(config))), value(names.learning_rate_of(F.lit(config)))) == expected
 
 
 def test_shares_have_no_floating_point_error(value):

@@ -95,7 +95,8 @@ def test_convolutional_heads_fit_the_picture_size():
 def test_augmentations_are_uniform_and_repeatable():
     drawn = [Augmentation.drawn(seed, epoch) for seed in range(-700, 700) for epoch in range(5)]
     assert drawn[0] == Augmentation.drawn(-700, 0)
-    for counts, choices in ((Counter(a.change for a in drawn), len(CHANGES)), (Counter(a.strength for a in drawn), N_STRENGTHS)):
+    changes, strengths, _ = map(Counter, zip(*drawn))
+    for counts, choices in ((changes, len(CHANGES)), (strengths, N_STRENGTHS)):
         assert len(counts) == choices and all(0.8 < count * choices / len(drawn) < 1.2 for count in counts.values())
 
 

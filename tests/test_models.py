@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldline.operators import inference, models
+from foldline.operators.pictures import with_size
 from foldline.plans import models as plans
 from foldline.plans import registry, selection_sql
+from foldline.sources.stored import read_stored
 from foldline.sources.tables import read_table
 from foldline.workspace import Workspace
 from tests import brute_force
@@ -23,10 +25,11 @@ def outputs(data_dir: str, split: str) -> dict[str, list[tuple]]:
     for model in filter(brute_force.is_sound, load(data_dir, "saved_models")):
         run = runs[model["run_id"]]
         prefix = "test/" if split == "test" else f"{(run['tags'] or {}).get('fold')}/val/"
+        dataset = datasets.get(run["experiment_id"])
         scored[model["run_id"]] = [
             (row["rel_path"], row["label"], brute_force.softmax(brute_force.logits(model, row["content"])))
             for row in pictures
-            if row["dataset"] == datasets.get(run["experiment_id"]) and row["rel_path"].startswith(prefix) and row["content"]
+            if row["dataset"] == dataset and row["rel_path"].startswith(prefix) and row["content"]
         ]
     return {run_id: rows for run_id, rows in scored.items() if rows}
 
@@ -35,7 +38,7 @@ def test_heldout_scores(spark, small_data, tmp_path):
     expected = [(run_id, *row) for run_id, rows in outputs(small_data, "test").items() for row in rows]
     assert_rows(plans.heldout_scores(spark, small_data, tmp_path), expected)
     unsound = [(model["run_id"],) for model in load(small_data, "saved_models") if not brute_force.is_sound(model)]
-    assert_rows(spark.read.parquet(f"{tmp_path}/reports/unsound_models").select("run_id"), unsound)
+    assert_rows(read_stored(spark, f"{tmp_path}/reports/unsound_models").select("run_id"), unsound)
 
 
 def test_validation_pass(spark, small_data):
@@ -54,7 +57,7 @@ def test_evaluate_finalists(spark, small_data):
     for experiment_id, architecture, _, run_id, *_ in run_sql(small_data, selection_sql.FINALIST_RUNS)[1]:
         if rows := scored.get(run_id):
             aucs = [
-                brute_force.auc(*([p[n] for _, label, p in rows if (label == n) == positive] for positive in (True, False)))
+                brute_force.auc(*([p[n] for _, label, p in rows if (label == n) == own] for own in (True, False)))
                 for n in range(len(rows[0][2]))
             ]
             judged.append((experiment_id, -mean(auc for auc in aucs if auc is not None), architecture, run_id, aucs))
@@ -70,25 +73,27 @@ def test_evaluate_finalists(spark, small_data):
 
 @pytest.fixture
 def pictures(spark):
-    return frame(spark, "key int, n int, content binary", [(1, n, tinted(n % 3, n)) for n in range(9)])
+    return with_size(frame(spark, "key int, n int, content binary", [(1, n, tinted(n % 3, n)) for n in range(9)]))
+
+
+def logits_of(pictures, networks, **sizes):
+    return inference.predict(pictures, networks.withColumn("key", F.lit(1)), ["key"], **sizes).drop("latency_ms")
 
 
 def test_tiles_and_bundles_cover_every_pair_once(spark, small_data, pictures):
-    networks = models.sound_networks(read_table(spark, small_data, "saved_models")).withColumn("key", F.lit(1))
-    whole = inference.predict(pictures, networks, ["key"]).drop("latency_ms").collect()
+    networks = models.sound_networks(read_table(spark, small_data, "saved_models"))
+    whole = logits_of(pictures, networks).collect()
     assert len(whole) == 9 * networks.count()
-    assert_rows(inference.predict(pictures, networks, ["key"], tile_pictures=1, bundle_networks=2).drop("latency_ms"), whole)
+    assert_rows(logits_of(pictures, networks, tile_pictures=1, bundle_networks=2), whole)
 
 
 def test_exports_give_the_logits_of_their_saved_models(spark, small_data, tmp_path, pictures):
     exported = registry.model_export(spark, small_data, tmp_path)
     assert {row.loads for row in exported.collect()} == {True}
     workspace = Workspace(spark, small_data, tmp_path)
-    files = workspace.read("run_artifacts").join(exported, ["run_id", "rel_path"]).selectExpr("run_id", "content as network")
+    files = workspace.read("run_artifacts").join(exported, ["run_id", "rel_path"])
     saved = models.sound_networks(workspace.read("saved_models")).join(exported, "run_id", "left_semi")
-    from_files, from_weights = (
-        inference.predict(pictures, networks.withColumn("key", F.lit(1)), ["key"]).drop("latency_ms") for networks in (files, saved)
-    )
-    assert_rows(from_files, from_weights, tolerance=1e-4)
-    decisions = registry.model_source(spark, small_data, tmp_path).join(exported, "run_id").select("decision").distinct()
-    assert_rows(decisions, [("reuse",)])
+    from_files = logits_of(pictures, files.selectExpr("run_id", "content as network"))
+    assert_rows(from_files, logits_of(pictures, saved), tolerance=1e-4)
+    sources = registry.model_source(spark, small_data, tmp_path).join(exported, "run_id")
+    assert_rows(sources.select("decision").distinct(), [("reuse",)])

@@ -19,7 +19,7 @@ def test_running_aggregates_equal_a_loop(spark, skewed, request, many_blocks):
         request.getfixturevalue("like_a_large_table")
     value = F.col("value")
     ordered = Ordered.by(frame(spark, "name string, n int, value int", skewed), ["name"], [F.desc("n")])
-    assert ordered.one_block != many_blocks
+    assert (ordered.divided is not None) == many_blocks
     result = ordered.running(so_far=total(value), top=highest(value, Span.BEFORE), least=lowest(value, Span.ALL))
     expected = []
     for name, n, own in skewed:

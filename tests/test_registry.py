@@ -5,9 +5,10 @@ import pytest
 
 from foldline.operators import registry
 from foldline.plans import registry as plans
+from foldline.sources.stored import read_stored
 from tests import brute_force
 from tests.odd_tables import registry_events
-from tests.support import assert_rows, at, frame, load, write_tables
+from tests.support import assert_rows, at, frame, load, two_challenged_models, write_tables
 
 
 def replayed_in_a_loop(events) -> list[tuple]:
@@ -16,7 +17,8 @@ def replayed_in_a_loop(events) -> list[tuple]:
 
 
 def test_every_short_history_equals_a_loop(spark):
-    calls = [(op, None, None) for op in registry.REGISTRATIONS] + list(product(["promote"], [True, False], [True, False]))
+    calls = [(op, None, None) for op in registry.REGISTRATIONS]
+    calls += product(["promote"], [True, False], [True, False])
     rows = [
         (5 * model + turn, str(model), at(turn), op, None, *options)
         for model, history in enumerate(product(calls, repeat=5))
@@ -39,32 +41,29 @@ def test_asking_for_a_model_without_versions_fails(spark, tmp_path):
             plans.resolve_alias(spark, data, model_name=name)
 
 
-@pytest.fixture
-def two_challenged_models(spark, tmp_path):
-    return write_tables(tmp_path, registry_events=[(n, "ab"[n % 2], at(n), "register", None, None, None) for n in range(4)])
-
-
-def test_promotion_takes_names_and_options(spark, two_challenged_models):
-    after = plans.promote_challengers(spark, two_challenged_models, model_names=["b"], keep_prev=False, clear_challenger=False)
+def test_promotion_takes_names_and_options(spark, tmp_path):
+    data = two_challenged_models(tmp_path)
+    after = plans.promote_challengers(spark, data, model_names=["b"], keep_prev=False, clear_challenger=False)
     assert_rows(after, [("a", False, 1, None, 2), ("b", True, 2, None, 2)])
 
 
-def test_a_stopped_promotion_is_completed_but_not_repeated(spark, two_challenged_models, tmp_path, stopped_at):
-    out = tmp_path / "out"
+def test_a_stopped_promotion_is_completed_but_not_repeated(spark, tmp_path, stopped_at):
+    data, out = two_challenged_models(tmp_path), tmp_path / "out"
     with stopped_at("registry_aliases", nth=2):
-        plans.promote_challengers(spark, two_challenged_models, out)
-    assert_rows(plans.promote_challengers(spark, two_challenged_models, out), [(name, False, 2, 1, None) for name in "ab"])
-    recorded = spark.read.parquet(f"{out}/registry_promotions").select("model_name", "old_champion", "new_champion")
+        plans.promote_challengers(spark, data, out)
+    assert_rows(plans.promote_challengers(spark, data, out), [(name, False, 2, 1, None) for name in "ab"])
+    recorded = read_stored(spark, f"{out}/registry_promotions").select("model_name", "old_champion", "new_champion")
     assert_rows(recorded, [("a", 1, 2), ("b", 1, 2)])
 
 
 def test_label_files_fall_back_when_broken(spark, tmp_path):
     # The broken documents are made up for the test.
+    broken = [b'["a"] b', b"['a']", b"[NaN]", b'["\xe9"]', b'["a"', None]
     cases = [
         (b'{"classes": ["a", "a", " \\u00e9"]}', b"x", "json", ["a", "a", " é"]),
         (b'[700, 1.5, null, true, {"k": ["\xc3\xa9"]}]', None, "json", ["700", "1.5", "null", "true", '{"k":["é"]}']),
         (b"[]", b"x", "json", []),
-        *[(bad, b" x \r\n\n y", "txt", ["x", "y"]) for bad in (b'["a"] b', b"['a']", b"[NaN]", b'["\xe9"]', b'["a"', None)],
+        *[(bad, b" x \r\n\n y", "txt", ["x", "y"]) for bad in broken],
         (b'{"classes": "all"}', b"", "txt", []),
         (b'["\\ud800"]', b"\xff", "none", []),
     ]
@@ -78,11 +77,12 @@ def test_label_files_fall_back_when_broken(spark, tmp_path):
 
 
 def test_written_labels_read_back_and_are_replaced(spark, tmp_path):
+    runs = [("r", 1, "FINISHED"), ("s", 1, "FAILED"), ("t", 2, "FINISHED"), ("u", 1, "FINISHED")]
     tables = {
         "experiments": [(1, "e", "d", at(0), None), (2, "f", "empty", at(0), None)],
         "runs": [
             (run_id, experiment_id, None, status, at(0), None, {"architecture": "mlp"}, None)
-            for run_id, experiment_id, status in [("r", 1, "FINISHED"), ("s", 1, "FAILED"), ("t", 2, "FINISHED"), ("u", 1, "FINISHED")]
+            for run_id, experiment_id, status in runs
         ],
         "run_artifacts": [("u", "onnx_model/MLmodel", 1, None)],
     }

@@ -13,19 +13,19 @@ def scores() -> dict[str, list[tuple]]:
     for run_id, scale, decimals in [("spread", 2, 9), ("tied", 1, 0), ("constant", 0, 9), ("crowded", 1e-4, 12)]:
         labels = chance.integers(0, 3, 500).tolist()
         logits = (scale * (chance.normal(size=(500, 4)) + np.eye(4)[labels])).round(decimals)
-        runs[run_id] = [(label, brute_force.softmax(row)) for label, row in zip(labels, logits)]
+        runs[run_id] = [(label, row, brute_force.softmax(row)) for label, row in zip(labels, logits.tolist())]
     return runs
 
 
 @pytest.fixture
 def scored(spark, scores):
-    rows = [(run_id, *row) for run_id, outputs in scores.items() for row in outputs]
-    return frame(spark, "run_id string, label int, probs array<double>", rows)
+    rows = [(run_id, *row[:2]) for run_id, outputs in scores.items() for row in outputs]
+    return frame(spark, "run_id string, label int, logits array<double>", rows)
 
 
 def sides(rows: list[tuple], class_id: int, rival: int | None = None) -> tuple[list[float], list[float]]:
-    positives = [probs[class_id] for label, probs in rows if label == class_id]
-    return positives, [probs[class_id] for label, probs in rows if label != class_id and rival in (None, label)]
+    positives = [probs[class_id] for label, _, probs in rows if label == class_id]
+    return positives, [probs[class_id] for label, _, probs in rows if label != class_id and rival in (None, label)]
 
 
 def test_auc_equals_counting_pairs(scored, scores):

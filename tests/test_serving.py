@@ -5,9 +5,10 @@ import pytest
 
 from foldline.plans import serving
 from foldline.settings import ServingConfig
+from foldline.sources.stored import read_stored
 from tests import brute_force
 from tests.odd_tables import NAN
-from tests.support import assert_rows, at, load, write_tables
+from tests.support import assert_rows, at, load, two_challenged_models, write_tables
 
 
 class Expected:
@@ -52,7 +53,7 @@ def test_uploads_are_answered_or_rejected_exactly_once(spark, medium_data, expec
             rows.append((upload["upload_id"], position, alias, str(version), *entry))
     assert_rows(serving.score_uploads(spark, medium_data, tmp_path), rows)
     unanswered = {row["upload_id"] for row in load(medium_data, "uploads")} - {row[0] for row in rows}
-    rejects = spark.read.parquet(f"{tmp_path}/serving/rejects").where("commit = 2")
+    rejects = read_stored(spark, f"{tmp_path}/serving/rejects")
     assert_rows(rejects.select("upload_id"), [(upload_id,) for upload_id in unanswered])
 
 
@@ -62,7 +63,8 @@ def test_onnx_files_agree_with_the_saved_weights(spark, medium_data, expected):
     assert len(rows) > len(uploads) / 2
     assert all(row.run_id == expected.served(uploads[row.upload_id]["model_name"])[2] for row in rows)
     comparable = [row for row in rows if row.run_id in expected.models]
-    assert_rows(comparable, [(*row[:2], *expected.ranking(row.run_id, uploads[row.upload_id])[0]) for row in comparable], 1e-5)
+    from_weights = [(*row[:2], *expected.ranking(row.run_id, uploads[row.upload_id])[0]) for row in comparable]
+    assert_rows(comparable, from_weights, tolerance=1e-5)
 
 
 def test_shadow_compare(spark, medium_data, expected):
@@ -74,7 +76,8 @@ def test_shadow_compare(spark, medium_data, expected):
         if len(runs) == 2 and uploads and set(runs) <= set(expected.models):
             first, second = ([expected.ranking(run_id, upload)[0] for upload in uploads] for run_id in runs)
             agreeing = sum(one[1] == other[1] for one, other in zip(first, second))
-            rows.append((name, *versions, len(uploads), agreeing, *[mean(best[2] for best in side) for side in (first, second)]))
+            confidences = [mean(best[2] for best in side) for side in (first, second)]
+            rows.append((name, *versions, len(uploads), agreeing, *confidences))
     assert rows
     assert_rows(serving.shadow_compare(spark, medium_data), rows)
 
@@ -86,13 +89,15 @@ def test_serving_metadata(spark, medium_data, expected):
         alias, version, run_id = expected.served(name)
         path = f"{run_id}/onnx_model/model.onnx"
         if version:
-            rows.append((name, str(version), alias, run_id, path if path in paths else None, expected.names(run_id), 64, 5, True, "rgb"))
+            files = path if path in paths else None, expected.names(run_id)
+            rows.append((name, str(version), alias, run_id, *files, 64, 5, True, "rgb"))
     assert_rows(serving.serving_metadata(spark, medium_data), rows)
 
 
 def test_the_environment_overrides_the_configuration(spark, tmp_path, monkeypatch):
-    data = write_tables(tmp_path, registry_events=[(n, "ab"[n % 2], at(n), "register", None, None, None) for n in range(4)])
-    for name, value in {"MODEL_REGISTRY_NAME": "b", "PREFERRED_ALIAS": "canary", "FALLBACK_ALIAS": "challenger"}.items():
+    data = two_challenged_models(tmp_path)
+    overrides = {"MODEL_REGISTRY_NAME": "b", "PREFERRED_ALIAS": "canary", "FALLBACK_ALIAS": "challenger"}
+    for name, value in overrides.items():
         monkeypatch.setenv(name, value)
     served = serving.serving_metadata(spark, data, config=ServingConfig(model_registry_name="a"))
     assert_rows(served.select("model_name", "version", "alias", "image_size"), [("b", "2", "challenger", 224)])

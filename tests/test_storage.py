@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foldline import session
 from foldline.plans import datasets, run_log, serving
 from foldline.sources.files import list_files, read_lines, write_files
-from foldline.sources.stored import StoredTable, obsolete_commits
+from foldline.sources.stored import StoredTable, obsolete_commits, read_stored
 from foldline.stores.run_log import of_experiment
 from foldline.workspace import Workspace
 from tests.odd_tables import INF, NAN, odd_tables
@@ -101,15 +101,16 @@ def test_metric_import_sets_malformed_lines_aside(spark, tmp_path):
     }
     summary = run_log.import_metric_files(spark, lay_out(tmp_path / "log", files), tmp_path / "out")
     assert_rows(summary, [(7, "r", "_system/é", 3, 2, 2, 1, NAN)])
-    assert spark.read.parquet(f"{tmp_path}/out/reports/malformed_metric_lines").count() == 5
-    newest = spark.read.parquet(f"{tmp_path}/out/imported_metrics").where(F.col("metric_value") == INF).first()
+    assert read_stored(spark, f"{tmp_path}/out/reports/malformed_metric_lines").count() == 5
+    newest = read_stored(spark, f"{tmp_path}/out/imported_metrics").where(F.col("metric_value") == INF).first()
     assert newest.logged_at.isoformat() == "1970-01-01T00:00:03.001000"
 
 
 def test_run_log_loads_survive_stops_and_replays(spark, tmp_path, stopped_at):
     def increment(name: str, status: str, ended_at, tags: dict, values: list[float]) -> str:
-        runs = [("r", 1, "name", status, at(0), ended_at, tags, None), ("other", 2, None, "FAILED", at(0), None, None, None)]
-        return write_tables(tmp_path / name, runs=runs, run_metrics=[("r", 1, "m", 0, at(1), value) for value in values])
+        runs = [("r", 1, "name", status, at(0), ended_at, tags), ("other", 2, None, "FAILED", at(0))]
+        metrics = [("r", 1, "m", 0, at(1), value) for value in values]
+        return write_tables(tmp_path / name, runs=runs, run_metrics=metrics)
 
     out = tmp_path / "out"
     early = increment("early", "RUNNING", None, {"a": "1"}, [NAN, NAN])
@@ -127,7 +128,8 @@ def test_prediction_merges_do_not_depend_on_the_increments(spark, tmp_path):
     responses = odd_tables()["prediction_log"]
     at_once = serving.merge_predictions(spark, write_tables(tmp_path / "all", prediction_log=responses))
     for number, part in enumerate([responses[300:], responses[:400], responses[300:]]):
-        merged = serving.merge_predictions(spark, write_tables(tmp_path / str(number), prediction_log=part), tmp_path / "out")
+        delivery = write_tables(tmp_path / str(number), prediction_log=part)
+        merged = serving.merge_predictions(spark, delivery, tmp_path / "out")
     assert_rows(merged, at_once)
     assert merged.count() == len({row[0] for row in responses})
 

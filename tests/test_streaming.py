@@ -1,5 +1,7 @@
 """Each stream is stopped in the middle of a batch and restarted, and must end with the batch result."""
 
+from collections import defaultdict
+
 import pytest
 
 from foldline.plans import registry_sql, run_log_sql, selection_sql, serving, serving_sql, streams
@@ -51,9 +53,9 @@ def test_the_gate_routes_every_upload_once(spark, in_three_deliveries, odd_data,
     rejects = in_three_deliveries(streams.stream_gate, odd_data, "uploads", {"table": "accepted"})
     uploads = {row["upload_id"]: row for row in load(odd_data, "uploads")}
     valid = {row["upload_id"] for row in brute_force.valid_uploads(uploads.values())}
-    reasons = {True: "unreadable", False: "unsupported_type"}
+    reasons = defaultdict(lambda: "unsupported_type", {"image/png": "unreadable", "image/jpeg": "unreadable"})
     expected = [
-        (n, row["received_at"], row["content_type"], len(row["content"]), reasons[row["content_type"] in ("image/png", "image/jpeg")])
+        (n, row["received_at"], row["content_type"], len(row["content"]), reasons[row["content_type"]])
         for n, row in uploads.items()
         if n not in valid
     ]
@@ -70,7 +72,8 @@ def test_streamed_answers_equal_the_batch_ones(spark, in_three_deliveries, small
 def test_a_leader_that_starts_to_overfit_is_deleted(spark, tmp_path):
     runs = [(name, 1, None, "FINISHED", None, None, {"architecture": name, "config": "c"}, None) for name in "ab"]
     data, inbox = write_tables(tmp_path, runs=runs), tmp_path / "inbox"
-    first = [(name, 1, metric, 0, None, value) for name, value in [("a", 0.5), ("b", 0.75)] for metric in ("train_loss", "val_loss", "val_acc")]
+    metrics = ("train_loss", "val_loss", "val_acc")
+    first = [(name, 1, metric, 0, None, value) for name, value in [("a", 0.5), ("b", 0.75)] for metric in metrics]
     for number, (rows, leaders) in enumerate([(first, 2), ([("a", 1, "val_loss", 1, None, 9.0)], 0)]):
         write_rows(inbox / f"{number}.parquet", "run_metrics", rows)
         assert streams.stream_leaderboard(spark, data, tmp_path / "out", inbox=str(inbox)).count() == leaders
