@@ -14,7 +14,7 @@ _SUMMATION_NOISE = 1e-14
 
 def is_finite(value: Column) -> Column:
     """False for null, NaN and infinity."""
-    return value.isNotNull() & (F.abs(value) <= sys.float_info.max)
+    return F.coalesce(F.abs(value) <= sys.float_info.max, F.lit(False))
 
 
 def finite(value: Column) -> Column:

@@ -27,6 +27,7 @@ def _shifted_exponentials(logits: Column) -> Column:
 
 def all_finite(values: Column) -> Column:
     """Whether an array exists, has elements, and holds no null, NaN or infinity."""
+    # Searching an array for a value that it lacks gives null exactly if it holds a null.
     without_nulls = F.array_contains(values, F.lit(float("nan")).cast("float")).isNotNull()
     return is_finite(F.array_max(values)) & is_finite(F.array_min(values)) & without_nulls
 

@@ -8,7 +8,7 @@ import numpy as np
 
 from foldline.kernels.networks import Network
 
-OPSET = 13
+_OPSET = 13
 _IR_VERSION = 7
 _FLOAT_TENSOR, _INTS_ATTRIBUTE = 1, 7
 
@@ -30,7 +30,7 @@ def onnx_file(network: Network, side: int) -> bytes:
         graph.append((1, _node(kind, [source, *names], target, attributes)))
         source = target
     graph += [(11, _batched("images", (3, side, side))), (12, _batched("logits", network.layers[-1][1].shape))]
-    return _message((1, _IR_VERSION), (7, _message(*graph)), (8, _message((2, OPSET))))
+    return _message((1, _IR_VERSION), (7, _message(*graph)), (8, _message((2, _OPSET))))
 
 
 def _node(kind: str, inputs: list[str], output: str, attributes: dict[str, tuple[int, ...]]) -> bytes:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldline.functions.text import stripped_lines, utf8_text
-from foldline.kernels.onnx_export import OPSET, onnx_file
+from foldline.kernels.onnx_export import onnx_file
 from foldline.kernels.predictors import onnx_fault, saved_network
 
 EXPORT_FOLDER = "onnx_model"
@@ -95,15 +95,27 @@ def _names_in_json(text: str | None) -> list[str] | None:
         return None
 
 
-def exports(networks: DataFrame) -> DataFrame:
-    """The artifacts that export each sound (run_id, network): its ONNX file, and the marker that describes it."""
+def loose_files(sources: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """The runs ``with_source`` that are to be logged again, with their file's bytes as ``network``."""
+    files = artifacts.select("run_id", F.col("rel_path").alias("source_path"), F.col("content").alias("network"))
+    return sources.where(F.col("decision") == "relog").join(files.dropna(), ["run_id", "source_path"])
+
+
+def as_onnx(networks: DataFrame) -> DataFrame:
+    """Turn each sound ``network`` from saved layers into the bytes of an ONNX file."""
 
     @F.arrow_udf("binary")
     def converted(saved: pa.Array) -> pa.Array:
         return pa.array([onnx_file(saved_network(one), one["image_size"].as_py()) for one in saved], pa.binary())
 
-    marker = F.format_string("run_id: %s\nmodel_file: model.onnx\nopset: %d\n", "run_id", F.lit(OPSET))
-    return as_artifact(networks, MODEL_FILE, converted("network")).union(as_artifact(networks, EXPORT_MARKER, marker))
+    return networks.withColumn("network", converted("network"))
+
+
+def exports(onnx_networks: DataFrame) -> DataFrame:
+    """The artifacts of each run's export: the model file, and the marker that describes it."""
+    marker = F.format_string("run_id: %s\nmodel_file: model.onnx\n", "run_id")
+    files = as_artifact(onnx_networks, MODEL_FILE, F.col("network"))
+    return files.union(as_artifact(onnx_networks, EXPORT_MARKER, marker))
 
 
 def exported_networks(runs: DataFrame, artifacts: DataFrame) -> DataFrame:

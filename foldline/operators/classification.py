@@ -9,11 +9,16 @@ from foldline.functions import probabilities as P
 from foldline.operators.batching import batch_number
 from foldline.operators.ordering import Ordered
 
+_OUTPUT = ["file_id", "run_id", "split"]
+
+
+def _of_split(eval_logits: DataFrame, split: str | None) -> DataFrame:
+    return eval_logits if split is None else eval_logits.where(F.col("split") == split)
+
 
 def finite_outputs(eval_logits: DataFrame, split: str | None = None) -> DataFrame:
     """The recorded outputs, each once, without those that hold a null or non-finite logit."""
-    chosen = eval_logits if split is None else eval_logits.where(F.col("split") == split)
-    return chosen.dropDuplicates(["file_id", "run_id", "split"]).where(P.all_finite(F.col("logits")))
+    return _of_split(eval_logits, split).dropDuplicates(_OUTPUT).where(P.all_finite(F.col("logits")))
 
 
 def with_known_label(outputs: DataFrame) -> DataFrame:
@@ -26,17 +31,24 @@ def usable_outputs(eval_logits: DataFrame, split: str | None = None) -> DataFram
 
 
 def judged(outputs: DataFrame, output_is_logits: bool = True, epsilon: float = 0.0) -> DataFrame:
-    """Add ``probs``, ``predicted`` and ``loss``. Those that a query doesn't use are never computed."""
+    """Add ``probs``, ``predicted``, ``loss`` and ``n_classes``. Those that a query doesn't use are never computed."""
     logits = F.col("logits")
     return outputs.withColumns(
         {
             "probs": P.probabilities(logits, output_is_logits, epsilon),
             "predicted": P.argmax(logits),
+            "n_classes": F.size(logits),
             "loss": P.cross_entropy(logits, F.col("label"), output_is_logits),
         }
     )
 
 
+def verdicts(eval_logits: DataFrame, columns: Sequence[str], split: str | None = None) -> DataFrame:
+    """The usable outputs' labels and some ``judged`` columns. Repeats are dropped without shuffling logits."""
+    usable = with_known_label(_of_split(eval_logits, split)).where(P.all_finite(F.col("logits")))
+    return judged(usable).select(*_OUTPUT, "label", *columns).distinct()
+
+
 def batch_means(rows: DataFrame, group: Sequence[str], picture: str, batch_size: int) -> DataFrame:
     """Loss and accuracy of ``judged`` rows as means of batch means, and as plain means.
 
@@ -59,14 +71,14 @@ def batch_means(rows: DataFrame, group: Sequence[str], picture: str, batch_size:
     )
 
 
-def confusion(outputs: DataFrame) -> DataFrame:
+def confusion(rows: DataFrame) -> DataFrame:
     """The non-empty cells of each run's confusion matrix. The window spans one row of the matrix."""
-    cells = judged(outputs).groupBy("run_id", "label", "predicted").agg(F.count("*").alias("n_rows"))
+    cells = rows.groupBy("run_id", "label", "predicted").agg(F.count("*").alias("n_rows"))
     with_label = F.sum("n_rows").over(Window.partitionBy("run_id", "label"))
     return cells.withColumn("label_share", F.col("n_rows") / with_label)
 
 
-def per_class_report(outputs: DataFrame) -> DataFrame:
+def per_class_report(rows: DataFrame) -> DataFrame:
     """Precision, recall and F1 of every class that has a logit, even if it is never true or predicted."""
     label, predicted, class_id = F.col("label"), F.col("predicted"), F.col("class_id")
     counted = {
@@ -75,11 +87,9 @@ def per_class_report(outputs: DataFrame) -> DataFrame:
         "n_correct": label == predicted,
     }
     involved = (
-        judged(outputs)
-        .select("run_id", "split", label, predicted, F.size("logits").alias("width"))
-        .withColumn("class_id", F.explode(F.array_distinct(F.array(label, predicted))))
+        rows.withColumn("class_id", F.explode(F.array_distinct(F.array(label, predicted))))
         .groupBy("run_id", "split", "class_id")
-        .agg(F.max("width").alias("width"), *[F.count_if(test).alias(name) for name, test in counted.items()])
+        .agg(F.max("n_classes").alias("width"), *[F.count_if(test).alias(name) for name, test in counted.items()])
     )
     by_class = involved.groupBy("run_id", "split").agg(
         F.max("width").alias("width"),

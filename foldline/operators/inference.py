@@ -20,7 +20,7 @@ from foldline.kernels.batches import batched_by_size, bytes_in
 from foldline.kernels.decoding import decode_all
 from foldline.kernels.tensors import Preprocessing, TensorMaker
 from foldline.operators.lookup import Lookup
-from foldline.session import shuffle_width
+from foldline.session import width_for
 
 TILE_PICTURES = 512
 BUNDLE_NETWORKS = 64
@@ -49,21 +49,23 @@ def predict(
 
     def parts(side: DataFrame, size: Column, most_rows: int, name: str) -> DataFrame:
         room_taken = F.greatest(size / _FULL_BYTES, F.lit(1 / most_rows))
-        return side.groupBy(*on).agg(F.ceil(F.sum(room_taken)).alias(name))
+        return side.groupBy(*on).agg(F.sum(room_taken).alias(name))
 
-    tiles = parts(pictures, F.col("size_bytes"), tile_pictures, "n_tiles")
-    bundles = parts(networks, _network_bytes(networks), bundle_networks, "n_bundles")
+    tiles = parts(pictures, F.col("size_bytes"), tile_pictures, "tiles")
+    bundles = parts(networks, _network_bytes(networks), bundle_networks, "bundles")
     grid, cell = Lookup(tiles.join(bundles, on), on), [*on, "tile", "bundle"]
+    tile_visits = grid.table.agg(F.sum(F.col("tiles") * F.ceil("bundles"))).first()[0]
+    width = width_for(pictures.sparkSession, tile_visits or 0)
 
     def in_cells(side: DataFrame, payload: str, own: str, other: str) -> GroupedData:
         identity = [name for name in side.columns if name != payload]
         rows = grid.join(side, identity).select(
             *[F.col(name).alias(name) for name in side.columns],
-            F.pmod(F.xxhash64(*identity), f"n_{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
+            F.pmod(F.xxhash64(*identity), F.ceil(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.ceil(f"{other}s") - 1)).alias(other),
         )
         # The rows may be small but are slow to score, so their partitions must not be coalesced by size.
-        return rows.repartition(shuffle_width(side.sparkSession), *cell).groupBy(*cell)
+        return rows.repartition(width, *cell).groupBy(*cell)
 
     of_picture, of_network = pictures.drop("content").schema, networks.drop("network", *on).schema
     schema = StructType([*of_picture, *of_network, *StructType.fromDDL("logits array<double>, latency_ms double")])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldline.session import materialize, shuffle_width
@@ -29,9 +29,9 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.on, how)
         # Fewer than `width` keys can hold more than an even share of the rows each; only those are salted.
         width = shuffle_width(rows.sparkSession)
-        commonest = rows.groupBy(*self.on).count().orderBy(F.desc("count")).limit(width)
-        n_salts = F.ceil(_SALTS_PER_PARTITION * width * F.col("count") / F.max("count").over(Window.partitionBy()))
-        hot = F.broadcast(materialize(commonest.select(*self.on, n_salts.alias("_salts"))))
+        commonest = materialize(rows.groupBy(*self.on).count().orderBy(F.desc("count")).limit(width))
+        n_salts = F.ceil(_SALTS_PER_PARTITION * width * F.col("count") / commonest.agg(F.max("count")).scalar())
+        hot = F.broadcast(commonest.select(*self.on, n_salts.alias("_salts")))
         salts = F.coalesce("_salts", F.lit(1))
         salted = rows.join(hot, self.on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         copies = self.table.join(hot, self.on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

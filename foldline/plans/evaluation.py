@@ -35,7 +35,7 @@ def batch_mean_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Loss and accuracy of every run and split, as a mean of batch means and as a plain mean."""
-    judged = classification.judged(_outputs(Workspace(spark, data_dir, out_dir)))
+    judged = classification.verdicts(Workspace(spark, data_dir, out_dir).read("eval_logits"), ["predicted", "loss"])
     return classification.batch_means(judged, ["run_id", "split"], "file_id", batch_size)
 
 
@@ -51,12 +51,14 @@ def topk_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """True against predicted classes of every run on the test set."""
-    return classification.confusion(_outputs(Workspace(spark, data_dir, out_dir), "test"))
+    outputs = Workspace(spark, data_dir, out_dir).read("eval_logits")
+    return classification.confusion(classification.verdicts(outputs, ["predicted"], "test"))
 
 
 def class_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Precision, recall and F1 per run, split and class."""
-    return classification.per_class_report(_outputs(Workspace(spark, data_dir, out_dir)))
+    outputs = Workspace(spark, data_dir, out_dir).read("eval_logits")
+    return classification.per_class_report(classification.verdicts(outputs, ["predicted", "n_classes"]))
 
 
 def roc_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ def _outputs(workspace: Workspace, saved_models: DataFrame, split: str) -> DataF
     """The logits of sound models on their dataset's held-out test pictures, or on their own fold's val pictures."""
     on = ["dataset"] if split == "test" else ["dataset", "fold"]
     origins = run_log.tagged(workspace.read("runs")).join(workspace.read("experiments"), "experiment_id")
-    networks = materialize(models.sound_networks(saved_models).join(origins.select("run_id", *on), "run_id"))
+    networks = models.sound_networks(saved_models.join(origins.select("run_id", *on), "run_id"))
     wanted = (F.col("split") == split) & (F.col("fold").isNull() == (split == "test"))
     labelled = layout.manifest(workspace.read("dataset_files")).where(wanted)
     needed = labelled.join(networks.select(*on).distinct(), on, "left_semi")

@@ -95,13 +95,16 @@ def _label_documents(workspace: Workspace, runs: DataFrame) -> DataFrame:
 
 
 def model_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every sound saved model that has no ONNX file, with its class names, and check that all exports load."""
+    """Give every run that lacks one a serving model: its loose ONNX file, or else its saved weights, exported."""
     workspace = Workspace(spark, data_dir, out_dir)
-    sources = artifacts.with_source(workspace.read("runs"), workspace.read("run_artifacts", optional=True))
-    wanted = sources.where(F.col("decision") == "export").select("run_id", "experiment_id")
-    networks = materialize(models.sound_networks(workspace.read("saved_models")).join(wanted, "run_id"))
+    existing = workspace.read("run_artifacts", optional=True)
+    sources = materialize(artifacts.with_source(workspace.read("runs").select("run_id", "experiment_id"), existing))
+    loose = artifacts.loose_files(sources, existing)
+    unexported = sources.where(F.col("decision") == "export")
+    networks = models.sound_networks(workspace.read("saved_models").join(unexported, "run_id"))
+    ready = artifacts.as_onnx(networks).unionByName(loose)
     stored = workspace.additions("run_artifacts", wide_rows=True)
-    stored.upsert(artifacts.exports(networks).union(_label_documents(workspace, networks)))
+    stored.upsert(artifacts.exports(ready).union(_label_documents(workspace, ready)))
     files = stored.read(F.col("rel_path") == artifacts.MODEL_FILE)
     return artifacts.exported_networks(files, files).select(
         "run_id",

@@ -26,7 +26,7 @@ def deploy(workspace: Workspace, versions: DataFrame, config: ServingConfig) ->
         workspace.report("unusable_model_files", checked.dropna(subset="fault").select("run_id", "fault"))
         networks = checked.where(F.col("fault").isNull()).drop("fault")
     else:
-        networks = models.sound_networks(workspace.read("saved_models").join(versions, "run_id", "left_semi"))
+        networks = models.with_network(workspace.read("saved_models").join(versions, "run_id", "left_semi"))
     return materialize(artifacts.with_labels(versions, files).join(networks, "run_id", "left"))
 
 

@@ -1,6 +1,7 @@
 """The Spark session, and the cluster resources that jobs take from it."""
 
 import atexit
+import math
 import shutil
 import tempfile
 from collections.abc import Callable, Mapping
@@ -71,6 +72,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
 
 
+def width_for(spark: SparkSession, tasks: float) -> int:
+    """Partitions for about so many tasks' worth of work: one for every core, and at most ``shuffle_width``."""
+    return min(max(math.ceil(tasks), parallelism(spark)), shuffle_width(spark))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is left unshuffled."""
     cores = parallelism(scan.sparkSession)

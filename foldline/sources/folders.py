@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._make_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(str(path))
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldline.session import shuffle_width
 from foldline.sources.folders import Folder
 
 # A commit holds the whole table, further rows, or new versions of keyed rows.
@@ -32,8 +31,8 @@ _WIDE_ROW_OPTIONS = {
 class StoredTable:
     """A table under ``path``.
 
-    ``partition_by`` columns become folders. With ``sort_by``, each write is range-partitioned and sorted, which
-    splits a large partition over many tasks and lets scans skip row groups; without, rows stay where they are.
+    ``partition_by`` columns become folders. With ``sort_by``, each write is rebalanced into files of even size
+    and sorted, so that scans can skip row groups; without, rows are written where the caller has put them.
     """
 
     spark: SparkSession
@@ -122,9 +121,7 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, marker: str) -> None:
         if self.sort_by:
-            order = [*self.partition_by, *self.sort_by]
-            width = [shuffle_width(self.spark)] if self.partition_by else []
-            rows = rows.repartitionByRange(*width, *order).sortWithinPartitions(*order)
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
         taken = [int(path.rsplit("=", 1)[1]) for path in Folder(self.spark, self.path).glob("commit=*")]
         name = f"commit={max(taken, default=0) + 1:010d}"
         writer = rows.write.partitionBy(*self.partition_by).options(**(_WIDE_ROW_OPTIONS if self.wide_rows else {}))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from foldline.operators import pictures
 from foldline.operators.ordering import Ordered
-from foldline.session import concurrently, shuffle_width
+from foldline.session import concurrently, width_for
 
 _IMAGE_SIZE = 8
 _HIDDEN_UNITS = 16
+_PICTURES_PER_TASK = 50_000
 
 
 class Baselines:
@@ -20,15 +21,17 @@ class Baselines:
 
     def __init__(self, train: DataFrame, seed: int):
         # Labels seen in training are numbered without gaps, so that no other label can be predicted.
-        self._targets = Ordered.by(train.select("label").distinct(), [], ["label"]).numbered("target")
-        if not (n_classes := self._targets.count()):
+        self._targets = Ordered.by(train.groupBy("label").count(), [], ["label"]).numbered("target")
+        n_classes, n_pictures = self._targets.agg(F.count("*"), F.sum("count")).first()
+        if not n_classes:
             raise ValueError("There are no pictures to train the baselines on.")
         layers = [3 * _IMAGE_SIZE**2, _HIDDEN_UNITS, n_classes]
         estimators = {
             "logistic": LogisticRegression(labelCol="target", family="multinomial", regParam=0.1, maxIter=20),
             "mlp": MultilayerPerceptronClassifier(labelCol="target", layers=layers, seed=seed, maxIter=40),
         }
-        vectors = _as_vectors(train.join(self._targets, "label"), "target").persist()
+        self._width = width_for(train.sparkSession, n_pictures / _PICTURES_PER_TASK)
+        vectors = self._as_vectors(train.join(self._targets, "label"), "target").persist()
         try:
             fitted = concurrently(train.sparkSession, *[partial(one.fit, vectors) for one in estimators.values()])
         finally:
@@ -37,17 +40,16 @@ class Baselines:
 
     def predict(self, test: DataFrame) -> DataFrame:
         """(model, rel_path, label, predicted) for each model and picture."""
-        vectors, target = _as_vectors(test, "label"), F.col("prediction").cast("bigint").alias("target")
+        vectors, target = self._as_vectors(test, "label"), F.col("prediction").cast("bigint").alias("target")
         answers = [
             model.transform(vectors).select(F.lit(name).alias("model"), "rel_path", "label", target)
             for name, model in self.models.items()
         ]
-        labels = self._targets.withColumnRenamed("label", "predicted")
+        labels = self._targets.select("target", F.col("label").alias("predicted"))
         return reduce(DataFrame.union, answers).join(labels, "target").drop("target")
 
-
-def _as_vectors(rows: DataFrame, label: str) -> DataFrame:
-    """Pictures as ``features``, in partitions that don't depend on how the input was stored."""
-    arranged = rows.select("rel_path", label, "content").repartition(shuffle_width(rows.sparkSession), "rel_path")
-    features = pictures.features(arranged.sortWithinPartitions("rel_path"), _IMAGE_SIZE)
-    return features.withColumn("features", array_to_vector(F.col("features")))
+    def _as_vectors(self, rows: DataFrame, label: str) -> DataFrame:
+        """Pictures as ``features``, in partitions that don't depend on how the input was stored."""
+        arranged = rows.select("rel_path", label, "content").repartition(self._width, "rel_path")
+        features = pictures.features(arranged.sortWithinPartitions("rel_path"), _IMAGE_SIZE)
+        return features.withColumn("features", array_to_vector(F.col("features")))

@@ -20,7 +20,7 @@ def conclude(experiment: Experiment, trained: DataFrame, model_name: str, rules:
     workspace, runs = experiment.workspace, as_runs(trained)
     results = materialize(selection.run_results(runs, selection.last_results(as_metrics(trained), rules)))
     chosen = selection.finalists(results, rules).select("experiment_id", "architecture", "run_id")
-    finalists = materialize(models.sound_networks(workspace.additions("saved_models").read()).join(chosen, "run_id"))
+    finalists = models.sound_networks(workspace.additions("saved_models").read().join(chosen, "run_id"))
 
     test = experiment.data.test_pictures().withColumn("experiment_id", F.lit(experiment.id).cast("bigint"))
     outputs = materialize(inference.predict(test, finalists, ["experiment_id"]))
@@ -42,7 +42,7 @@ def _release(experiment: Experiment, winner: DataFrame, model_name: str) -> Data
     workspace = experiment.workspace
     winner = materialize(winner.join(experiment.row, "experiment_id"))
     files = workspace.additions("run_artifacts", wide_rows=True)
-    files.upsert(artifacts.exports(winner).union(artifacts.label_documents(winner)))
+    files.upsert(artifacts.exports(artifacts.as_onnx(winner)).union(artifacts.label_documents(winner)))
     registered, _ = concurrently(
         workspace.spark,
         lambda: Registry(workspace).register(winner, model_name),

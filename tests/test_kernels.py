@@ -60,10 +60,11 @@ def random_network(chance, name: str, side: int) -> tuple[np.ndarray, list]:
     return np.concatenate(layers), shapes
 
 
+@pytest.mark.parametrize("side", [47, 48])
 @pytest.mark.parametrize("name", ARCHITECTURES)
-def test_gradients_match_finite_differences(chance, name):
-    weights, shapes = random_network(chance, name, side=47)
-    tensors, labels = chance.normal(size=(5, 3, 47, 47)), np.array([0, 1, 2, 1, 0])
+def test_gradients_match_finite_differences(chance, name, side):
+    weights, shapes = random_network(chance, name, side)
+    tensors, labels = chance.normal(size=(5, 3, side, side)), np.array([0, 1, 2, 1, 0])
     network, gradient = Network.over(weights, shapes), Network.over(np.ones_like(weights), shapes)
     network.backpropagate(tensors, labels, gradient)
     for layer, slopes in zip(network.layers, gradient.layers):

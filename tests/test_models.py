@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldline.kernels.networks import Network
+from foldline.kernels.onnx_export import onnx_file
 from foldline.operators import inference, models
 from foldline.operators.pictures import with_size
 from foldline.plans import models as plans
@@ -14,7 +16,7 @@ from foldline.sources.stored import read_stored
 from foldline.sources.tables import read_table
 from foldline.workspace import Workspace
 from tests import brute_force
-from tests.support import assert_rows, frame, load, run_sql, tinted
+from tests.support import assert_rows, frame, load, run_sql, tinted, write_tables
 
 
 def outputs(data_dir: str, split: str) -> dict[str, list[tuple]]:
@@ -97,3 +99,10 @@ def test_exports_give_the_logits_of_their_saved_models(spark, small_data, tmp_pa
     assert_rows(from_files, logits_of(pictures, saved), tolerance=1e-4)
     sources = registry.model_source(spark, small_data, tmp_path).join(exported, "run_id")
     assert_rows(sources.select("decision").distinct(), [("reuse",)])
+
+
+def test_a_loose_onnx_file_is_logged_again(spark, tmp_path):
+    loose = onnx_file(Network([(np.ones((2, 3)), np.zeros(2))]), side=1)
+    files = [("r", "b.onnx", 1, b"not chosen"), ("r", "a.onnx", 1, loose), ("lost", "a.onnx", 1, None)]
+    data = write_tables(tmp_path, runs=[("r", 1), ("lost", 1)], run_artifacts=files)
+    assert_rows(registry.model_export(spark, data), [("r", "onnx_model/model.onnx", len(loose), True)])
