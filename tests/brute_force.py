@@ -74,10 +74,11 @@ def softmax(logits, epsilon: float = 0.0) -> list[float]:
 def is_sound(model: dict) -> bool:
     inputs = 3 * model["image_size"] ** 2
     for layer in model["layers"]:
-        if len(layer["weights"]) != inputs * len(layer["bias"]):
+        weights, bias = ((layer or {}).get(name) or [None] for name in ("weights", "bias"))
+        if len(weights) != inputs * len(bias) or not np.isfinite(np.array(weights + bias, float)).all():
             return False
-        inputs = len(layer["bias"])
-    return True
+        inputs = len(bias)
+    return model["image_size"] > 0 and len(model["layers"]) > 0
 
 
 def logits(model: dict, content: bytes) -> list[float]:

@@ -6,6 +6,7 @@ import pytest
 
 from foldline.session import build_session
 from foldline.sources.folders import Folder
+from tests.support import LIKE_A_LARGE_TABLE
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +28,10 @@ def medium_data() -> str:
 
 @pytest.fixture
 def like_a_large_table(spark):
-    """Plan small tables as large ones would be: many partitions, none merged, nothing broadcast."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in LIKE_A_LARGE_TABLE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LIKE_A_LARGE_TABLE:
         spark.conf.unset(name)
 
 

@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame
 from foldline.sources.tables import SCHEMAS, arrow_schema
 from tests import brute_force
 
+# Makes Spark plan small tables as it would large ones: many partitions, none merged, nothing broadcast.
+LIKE_A_LARGE_TABLE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(seconds: float) -> datetime:
     return datetime(2024, 3, 30) + timedelta(seconds=seconds)

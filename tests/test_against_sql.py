@@ -2,43 +2,52 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from foldline import plans
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import LIKE_A_LARGE_TABLE, assert_matches_sql, write_tables
 
 
-def _twins():
+def _twins() -> dict[str, tuple]:
+    twins = {}
     for module in pkgutil.iter_modules(plans.__path__, "foldline.plans."):
         if module.name.endswith("_sql"):
             queries = importlib.import_module(module.name.removesuffix("_sql"))
             for name, sql in vars(importlib.import_module(module.name)).items():
                 if name.isupper() and callable(plan := getattr(queries, name.lower(), None)):
-                    yield pytest.param(plan, sql, id=name.lower())
+                    twins[name.lower()] = plan, sql
+    return twins
 
 
-pytestmark = pytest.mark.parametrize(("plan", "sql"), list(_twins()))
+TWINS = _twins()
 
 
 @pytest.fixture(scope="module")
-def odd_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-def test_sample_tables(spark, small_data, plan, sql):
-    assert_matches_sql(plan(spark, small_data), small_data, sql)
-
-
-def test_odd_tables_in_many_partitions(spark, odd_data, like_a_large_table, plan, sql):
-    assert_matches_sql(plan(spark, odd_data), odd_data, sql)
-
-
-def test_empty_tables(spark, empty_data, plan, sql):
-    assert_matches_sql(plan(spark, empty_data), empty_data, sql)
+def comparisons(request, spark, small_data, tmp_path_factory):
+    """The selected comparisons, running side by side, since each is too small to keep the cores busy."""
+    in_many_partitions = spark.newSession()
+    for setting, value in LIKE_A_LARGE_TABLE.items():
+        in_many_partitions.conf.set(setting, value)
+    inputs = {
+        "sample": (spark, small_data),
+        "odd": (in_many_partitions, write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
+
+    def compare(name: str, tables: str) -> None:
+        (plan, sql), (session, data_dir) = TWINS[name], inputs[tables]
+        assert_matches_sql(plan(session, data_dir), data_dir, sql)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", TWINS)
+def test_plan_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
