@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldline.functions.numeric import quotient
 from foldline.functions.text import first_segment, has_picture_ending, parent_folder
+from foldline.operators.lookup import Lookup
 
 
 def _is_picture() -> Column:
@@ -48,7 +49,7 @@ def class_labels(placed: DataFrame, scope: Sequence[str] = ("dataset",)) -> Data
 def manifest(files: DataFrame) -> DataFrame:
     """One row per picture. A class has the same label in every fold and split of its dataset."""
     placed = pictures(files)
-    labelled = placed.join(class_labels(placed), ["dataset", "class_name"])
+    labelled = Lookup(class_labels(placed), ["dataset", "class_name"]).join(placed, ["rel_path"])
     return labelled.select("dataset", "rel_path", "fold", "split", "class_name", "label", "file_id")
 
 

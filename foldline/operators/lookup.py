@@ -35,4 +35,6 @@ class Lookup:
         salts = F.coalesce("_salts", F.lit(1))
         salted = rows.join(hot, self.on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         copies = self.table.join(hot, self.on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.drop("_salts").join(copies.drop("_salts"), [*self.on, "_salt"], how).drop("_salt")
+        # The hint keeps Spark's own estimate, which knows less than the measurement, from choosing a broadcast.
+        shuffled = copies.drop("_salts").hint("merge")
+        return salted.drop("_salts").join(shuffled, [*self.on, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldline.functions.numeric import quotient
+from foldline.operators.lookup import Lookup
 from foldline.operators.ordering import Ordered, Span, total
 from foldline.session import materialize
 
@@ -128,14 +129,14 @@ def _class_scores(outputs: DataFrame) -> DataFrame:
         .withColumn("whole", F.aggregate("logits", F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - top)))
         .withColumn("own_score_is_zero", score(F.get("logits", "label")) == 0)
         .select("*", F.posexplode_outer("logits").alias("class_id", "logit"))
-        .select(*CURVE, "label", "own_score_is_zero", score(F.col("logit")).alias("score"))
+        .withColumn("score", score(F.col("logit")))
     )
 
 
 def _scores_of(outputs: DataFrame, curves: DataFrame) -> DataFrame:
     """The scores of some curves. Other runs are dropped before their rows are multiplied by the classes."""
-    of_runs = outputs.join(curves.select("run_id"), "run_id", "left_semi")
-    return _class_scores(of_runs).join(curves.select(*CURVE), list(CURVE), "left_semi")
+    by_run = Lookup(curves.groupBy("run_id").agg(F.collect_set("class_id").alias("wanted")), ["run_id"])
+    return _class_scores(by_run.join(outputs, outputs.columns)).where(F.array_contains("wanted", F.col("class_id")))
 
 
 def _counts() -> list[Column]:
@@ -163,7 +164,11 @@ def _band() -> Column:
 def _outranked(
     steps: DataFrame, within: Sequence[str], by: str, apart: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Sum up ``steps``, adding to ``wins`` each negative's positives that are higher in ``by``, ties half."""
+    """Sum up ``steps``, with ``wins``: the (positive, negative) pairs in which the positive is higher in ``by``.
+
+    Pairs that are equal in ``by`` count half, unless the steps bring the wins of a finer ranking. Negatives that
+    differ in the ``apart`` columns are summed separately.
+    """
     descending = Window.partitionBy(*within).orderBy(F.desc(by))
     at_least = F.sum("pos").over(descending.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     tied = F.sum("pos").over(descending.rangeBetween(Window.currentRow, Window.currentRow)) if apart else F.col("pos")
@@ -194,6 +199,7 @@ def _accumulate(steps: Ordered) -> DataFrame:
     """Add true and false positives up to each step. Curves without positives or negatives are dropped."""
     pos, neg = F.col("pos"), F.col("neg")
     counted = steps.running(
+        # Counting scores, not rows, keeps that column in the bands' summaries, which can then reuse the shuffle.
         point_no=total(F.col("score").isNotNull()),
         tp=total(pos),
         fp=total(neg),

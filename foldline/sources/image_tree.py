@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.functions.text import first_segment, has_picture_ending, last_segment, parent_folder
+from foldline.operators.lookup import Lookup
 from foldline.operators.ordering import Ordered
 from foldline.session import materialize, shuffle_width
 from foldline.sources.files import list_files, read_files
@@ -18,8 +19,8 @@ def scan_pictures(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     is_picture = rel_path.contains("/") & has_picture_ending(rel_path) & (F.col("size_bytes") > 0)
     pictures = materialize(list_files(spark, root).where(is_picture).withColumn("class_name", first_segment(rel_path)))
     classes = Ordered.by(pictures.select("class_name").distinct(), [], ["class_name"]).numbered("label")
-    classes = classes.select(F.col("label").cast("int"), "class_name")
-    return pictures.join(classes, "class_name").select("rel_path", "class_name", "label", "size_bytes"), classes
+    labels = Lookup(classes.select(F.col("label").cast("int"), "class_name"), ["class_name"])
+    return labels.join(pictures, ["rel_path"]).select("rel_path", "class_name", "label", "size_bytes"), labels.table
 
 
 def new_corpus_files(root: str, known: DataFrame) -> DataFrame:
