@@ -11,7 +11,7 @@ from foldline.operators import batching, class_lists, layout, sampling
 from foldline.operators.batching import BATCH_SIZE
 from foldline.operators.ordering import Ordered
 from foldline.operators.sampling import SEED, SPLIT_SHARES
-from foldline.session import concurrently, materialize, shuffle_width
+from foldline.session import concurrently, materialize, shuffle_width, spread
 from foldline.sources.class_files import read_class_files, write_class_files
 from foldline.sources.image_tree import new_corpus_files, scan_pictures
 from foldline.workspace import Workspace
@@ -202,8 +202,8 @@ def epoch_batches(
     seed: int = SEED,
 ) -> DataFrame:
     """The batches of every training set, in another order for each epoch."""
-    pictures = layout.pictures(Workspace(spark, data_dir, out_dir).read("dataset_files"))
-    return batching.shuffled_batches(pictures, epochs, batch_size, seed)
+    files = spread(Workspace(spark, data_dir, out_dir).read("dataset_files"), "rel_path")
+    return batching.shuffled_batches(layout.pictures(files), epochs, batch_size, seed)
 
 
 def eval_batches(

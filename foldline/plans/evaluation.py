@@ -6,12 +6,16 @@ from foldline.functions.probabilities import SERVING_EPSILON
 from foldline.operators import class_lists, classification, roc, selection
 from foldline.operators.batching import BATCH_SIZE
 from foldline.operators.lookup import Lookup
-from foldline.session import materialize
+from foldline.session import materialize, spread
 from foldline.workspace import Workspace
 
 
+def _logits(workspace: Workspace) -> DataFrame:
+    return spread(workspace.read("eval_logits"), "file_id")
+
+
 def _outputs(workspace: Workspace, split: str | None = None) -> DataFrame:
-    return classification.usable_outputs(workspace.read("eval_logits"), split)
+    return classification.usable_outputs(_logits(workspace), split)
 
 
 def softmax_cross_entropy(
@@ -35,7 +39,7 @@ def batch_mean_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Loss and accuracy of every run and split, as a mean of batch means and as a plain mean."""
-    judged = classification.verdicts(Workspace(spark, data_dir, out_dir).read("eval_logits"), ["predicted", "loss"])
+    judged = classification.verdicts(_logits(Workspace(spark, data_dir, out_dir)), ["predicted", "loss"])
     return classification.batch_means(judged, ["run_id", "split"], "file_id", batch_size)
 
 
@@ -43,7 +47,7 @@ def topk_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """The most probable classes of every scored test picture, named from its dataset's class list."""
     workspace = Workspace(spark, data_dir, out_dir)
     datasets = workspace.read("runs").join(workspace.read("experiments"), "experiment_id").select("run_id", "dataset")
-    outputs = classification.finite_outputs(workspace.read("eval_logits"), "test")
+    outputs = classification.finite_outputs(_logits(workspace), "test")
     ranked = classification.best_classes(Lookup(datasets, ["run_id"]).join(outputs, ["file_id"], "left"), k)
     named = class_lists.with_name(ranked, workspace.read("class_lists"))
     return named.select("run_id", "file_id", "position", "class_id", "class_name", "prob")
@@ -51,13 +55,13 @@ def topk_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """True against predicted classes of every run on the test set."""
-    outputs = Workspace(spark, data_dir, out_dir).read("eval_logits")
+    outputs = _logits(Workspace(spark, data_dir, out_dir))
     return classification.confusion(classification.verdicts(outputs, ["predicted"], "test"))
 
 
 def class_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Precision, recall and F1 per run, split and class."""
-    outputs = Workspace(spark, data_dir, out_dir).read("eval_logits")
+    outputs = _logits(Workspace(spark, data_dir, out_dir))
     return classification.per_class_report(classification.verdicts(outputs, ["predicted", "n_classes"]))
 
 

@@ -1,5 +1,7 @@
 import math
+import sys
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -40,6 +42,21 @@ def test_cut_or_damaged_files_are_unreadable(chance):
     assert all(pixels is None for pixels in decode_all(broken))
 
 
+def test_other_encodings_are_handed_to_pillow(chance, monkeypatch):
+    photo, thumbnail = chance.integers(0, 256, (2, 4, 4, 3), np.uint8)
+
+    # Pillow is optional, so a stand-in and its two "files" are made up for the test.
+    def open_picture(file):
+        if file.read() != b"whole":
+            raise OSError("cut")
+        return SimpleNamespace(convert={"RGB": photo}.get)
+
+    stand_in = SimpleNamespace(open=open_picture, DecompressionBombError=MemoryError)
+    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=stand_in))
+    first, second, third = decode_all([b"whole", png(thumbnail), b"cut"])
+    assert np.array_equal(first, photo) and np.array_equal(second, thumbnail) and third is None
+
+
 @pytest.mark.parametrize(("shape", "size"), [((1, 1), 4), ((9, 14), 64), ((70, 33), 6), ((8, 8), 8)])
 def test_resizing_is_bilinear(chance, shape, size):
     pixels = chance.integers(0, 256, (*shape, 3))
