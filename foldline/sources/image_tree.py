@@ -8,6 +8,7 @@ from foldline.operators.lookup import Lookup
 from foldline.operators.ordering import Ordered
 from foldline.session import materialize, shuffle_width
 from foldline.sources.files import list_files, read_files
+from foldline.sources.tables import FIRST_OWN_ID
 
 
 def scan_pictures(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -28,6 +29,6 @@ def new_corpus_files(root: str, known: DataFrame) -> DataFrame:
     spark = known.sparkSession
     place = {"folder": parent_folder("rel_path"), "file_name": last_segment("rel_path")}
     new = list_files(spark, root).withColumns(place).join(known, list(place), "left_anti")
-    first_id = known.agg(F.zeroifnull(F.max("file_id")) + 1).first()[0]
+    first_id = known.agg(F.max("file_id") + 1).first()[0] or FIRST_OWN_ID
     numbered = Ordered.by(new, [], ["rel_path"]).numbered("file_id").withColumn("file_id", F.col("file_id") + first_id)
     return read_files(numbered.repartition(shuffle_width(spark), "file_id"), root).select(*known.columns)

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# File and event ids that jobs hand out start here, clear of those that the input tables may still receive.
+FIRST_OWN_ID = 10**18
+
 LAYERS = "array<struct<weights: array<float>, bias: array<float>>>"
 GRID_CONFIG = (
     "struct<batch_size: int, num_epochs: int, image_size: int, learning_rates: array<double>, "

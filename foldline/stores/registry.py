@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foldline.operators import registry
 from foldline.operators.ordering import Ordered
 from foldline.session import concurrently, materialize
+from foldline.sources.tables import FIRST_OWN_ID
 from foldline.workspace import Workspace, utc_now
 
 _ALIASES = "model_name string, n_versions bigint, champion bigint, challenger bigint, prev_champion bigint"
@@ -46,6 +47,12 @@ class Registry:
         self.log.append_new(_made_elsewhere(arrived), self.log.near(arrived, "model_name"))
         self.refresh(self.log.matching(arrived, "model_name"))
 
+    def catch_up(self) -> None:
+        """Take in the calls of the input table, if there is one."""
+        given = self.workspace.given("registry_events", optional=True)
+        if not given.isEmpty():
+            self.absorb(given)
+
     def register(self, picks: DataFrame, model_name: str, op: str = registry.REGISTER) -> DataFrame:
         """Register (experiment_id, created_at, run_id) rows, oldest experiment first, each run only once.
 
@@ -78,7 +85,8 @@ class Registry:
         last_id, moment = self.events().agg(
             F.zeroifnull(F.max("event_id")), F.greatest(F.max("occurred_at"), utc_now()).cast("string")
         ).first()
-        stamps = {"event_id": last_id + 1 + F.col("position"), "occurred_at": F.lit(moment).cast("timestamp_ntz")}
+        first_id = max(last_id + 1, FIRST_OWN_ID)
+        stamps = {"event_id": first_id + F.col("position"), "occurred_at": F.lit(moment).cast("timestamp_ntz")}
         stamped = Ordered.by(calls, [], order).numbered("position").withColumns(stamps)
         self.log.append(self._uncopied().distinct().unionByName(stamped, allowMissingColumns=True))
 

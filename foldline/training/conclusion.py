@@ -43,9 +43,11 @@ def _release(experiment: Experiment, winner: DataFrame, model_name: str) -> Data
     winner = materialize(winner.join(experiment.row, "experiment_id"))
     files = workspace.additions("run_artifacts", wide_rows=True)
     files.upsert(artifacts.exports(artifacts.as_onnx(winner)).union(artifacts.label_documents(winner)))
-    registered, _ = concurrently(
+    undecided = experiment.row.join(winner, "experiment_id", "left_anti").select("experiment_id", "experiment_name")
+    registered, *_ = concurrently(
         workspace.spark,
         lambda: Registry(workspace).register(winner, model_name),
         lambda: OutputAreas(workspace).reset(experiment.row, experiment_outputs(experiment.row, winner, files.read())),
+        lambda: workspace.report("experiments_without_a_winner", undecided),
     )
     return registered

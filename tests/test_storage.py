@@ -7,6 +7,7 @@ from foldline import session
 from foldline.plans import datasets, run_log, serving
 from foldline.sources.files import list_files, read_lines, write_files
 from foldline.sources.stored import StoredTable, obsolete_commits, read_stored
+from foldline.sources.tables import FIRST_OWN_ID
 from foldline.stores.run_log import of_experiment
 from foldline.workspace import Workspace
 from tests.odd_tables import INF, NAN, odd_tables
@@ -89,7 +90,8 @@ def test_corpus_import_adds_only_new_files(spark, tmp_path):
     datasets.import_corpus(spark, root, out)
     datasets.import_corpus(spark, lay_out(tmp_path / "tree", {"pie/a/1.jpg": b"1"}), out)
     corpus = Workspace(spark, root, out).read("corpus_files").drop("modified_at")
-    assert_rows(corpus, [(1, "pie", "2.jpg", b"22"), (2, "", "top", b""), (3, "pie/a", "1.jpg", b"1")])
+    in_order = [("pie", "2.jpg", b"22"), ("", "top", b""), ("pie/a", "1.jpg", b"1")]
+    assert_rows(corpus, [(file_id, *file) for file_id, file in enumerate(in_order, start=FIRST_OWN_ID)])
 
 
 def test_metric_import_sets_malformed_lines_aside(spark, tmp_path):

@@ -19,8 +19,8 @@ def odd_data(spark, tmp_path_factory):
 
 @pytest.fixture
 def in_three_deliveries(spark, tmp_path, stopped_at):
-    def run(plan, data_dir: str, table: str, stop: dict):
-        rows, inbox = load(data_dir, table), tmp_path / "inbox"
+    def run(plan, data_dir: str, table: str, stop: dict, arriving: list | None = None):
+        rows, inbox = arriving or load(data_dir, table), tmp_path / "inbox"
 
         def deliver(number: int):
             write_rows(inbox / f"{number}.parquet", table, rows[number::3])
@@ -37,18 +37,25 @@ def in_three_deliveries(spark, tmp_path, stopped_at):
 @pytest.mark.parametrize(
     ("plan", "table", "stop", "sql"),
     [
-        (streams.stream_registry, "registry_events", {"table": "registry_aliases"}, registry_sql.REGISTRY_STATE),
         (streams.stream_last_metrics, "run_metrics", {"table": "last_metrics"}, run_log_sql.LAST_METRICS),
         (streams.stream_leaderboard, "run_metrics", {"table": "leaders"}, selection_sql.BEST_CONFIG),
         (streams.stream_latency, "prediction_log", {"table": "daily"}, serving_sql.DAILY_LATENCY),
         (streams.stream_latency, "prediction_log", {"table": "daily", "committed": True}, serving_sql.DAILY_LATENCY),
     ],
-    ids=["registry", "last_metrics", "leaderboard", "latency", "latency_replayed"],
+    ids=["last_metrics", "leaderboard", "latency", "latency_replayed"],
 )
 def test_tables_equal_the_batch_result(in_three_deliveries, odd_data, plan, table, stop, sql):
     assert_matches_sql(in_three_deliveries(plan, odd_data, table, stop), odd_data, sql)
 
 
+def test_streamed_calls_extend_the_input_table(in_three_deliveries, odd_data, tmp_path):
+    events = load(odd_data, "registry_events")
+    earlier = write_tables(tmp_path / "earlier", registry_events=events[:40])
+    stop = {"table": "registry_aliases", "nth": 2}
+    aliases = in_three_deliveries(streams.stream_registry, earlier, "registry_events", stop, arriving=events[40:])
+    assert_matches_sql(aliases, odd_data, registry_sql.REGISTRY_STATE)
+
+
 def test_the_gate_routes_every_upload_once(spark, in_three_deliveries, odd_data, tmp_path):
     rejects = in_three_deliveries(streams.stream_gate, odd_data, "uploads", {"table": "accepted"})
     uploads = {row["upload_id"]: row for row in load(odd_data, "uploads")}
