@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldline.functions.numeric import quotient
 from foldline.llm.corpus import unused_name, whole_text
 from foldline.llm.packing_plan import Pattern, plan_packing
 from foldline.llm.tokens import Encoder
@@ -41,15 +42,17 @@ def token_pieces(docs: DataFrame, encoder: Encoder, window: int = WINDOW) -> Dat
 def pack_pieces(pieces: DataFrame, window: int = WINDOW, seed: int = 0) -> DataFrame:
     """Every row of ``pieces`` with its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Pieces of equal ``length`` take their places in the order of a seeded hash of all their columns, so the result
+    Pieces of equal ``length`` take their places in the order of a seeded hash of their columns, so the result
     doesn't depend on partitioning, and repeated rows each get a place. An empty table gives no rows. Columns pass
     through unless they bear one of the two names. A length that is null or outside 1 to ``window`` is a ValueError.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     # Parquet rather than a checkpoint, so that counting reads two narrow columns and not the ids.
     path = f"{scratch_dir(spark)}/pieces"
-    whole = F.struct("*")
-    staged = pieces.select(F.col("length").cast("long"), F.xxhash64(whole).alias("key"), whole.alias("piece"))
+    plain = pieces.toDF(*[f"column{number}" for number in range(len(pieces.columns))])
+    length = plain[pieces.columns.index("length")].cast("long").alias("length")
+    key = F.xxhash64(*[name for name, kind in plain.dtypes if "map<" not in kind]).alias("key")
+    staged = plain.select(length, key, F.struct("*").alias("piece"))
     staged.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     stored = spark.read.schema(staged.schema).parquet(path)
 
@@ -59,9 +62,9 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, seed: int = 0) -> DataF
     placed = ranked.join(F.broadcast(slots), "length").where(nth.between(0, F.col("pieces") - 1))
     return placed.select(
         "piece.*",
-        (F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence"))).alias("sequence_id"),
-        (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
-    )
+        F.col("first_sequence") + quotient(nth, F.col("per_sequence")),
+        F.col("first_offset") + nth % F.col("per_sequence") * F.col("length"),
+    ).toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:

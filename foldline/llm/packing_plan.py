@@ -22,20 +22,27 @@ class Pattern(NamedTuple):
 
 
 def plan_packing(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that use exactly ``histogram[n]`` pieces of each length ``n``; the last index is the window."""
-    window, left = len(histogram) - 1, histogram.copy()
+    """Patterns that use exactly ``histogram[n]`` pieces of each length ``n``; the last index is the window.
+
+    Repeats are rounded to the nearest or down, whichever leaves the residual that takes fewer sequences in all.
+    """
     # Full windows need no partner, and their number would drown out the rest in the solver's tolerance.
-    left[[0, window]] = 0
-    combinations = filling_combinations(window, left > 0)
-    repeats = solve_repeats(combinations, left)
-    left[window] = histogram[window]
-    patterns = []
-    for at in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats >= 0.5)]:
-        lengths, times = np.unique(combinations[at][combinations[at] > 0], return_counts=True)
-        if sequences := min(int(repeats[at] + 0.5), int((left[lengths] // times).min())):
+    partial = np.concatenate([[0], histogram[1:-1], [0]])
+    combinations = filling_combinations(len(histogram) - 1, partial > 0)
+    repeats = solve_repeats(combinations, partial)
+    order = np.argsort(-repeats, kind="stable")
+    plans = [list(_rounded_plan(combinations[order], whole(repeats[order]), histogram)) for whole in (np.rint, np.floor)]
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _rounded_plan(combinations: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Iterator[Pattern]:
+    left = histogram.copy()
+    for combination, wanted in zip(combinations[repeats > 0], repeats[repeats > 0]):
+        lengths, times = np.unique(combination[combination > 0], return_counts=True)
+        if sequences := min(int(wanted), int((left[lengths] // times).min())):
             left[lengths] -= sequences * times
-            patterns.append(Pattern(tuple(zip(lengths.tolist(), times.tolist())), sequences))
-    return patterns + list(_pack_greedily(left))
+            yield Pattern(tuple(zip(lengths.tolist(), times.tolist())), sequences)
+    yield from _pack_greedily(left)
 
 
 def filling_combinations(window: int, present: np.ndarray) -> np.ndarray:

@@ -45,7 +45,7 @@ _STAND_INS = str.maketrans(
     "oieastbgasi",
 )
 _SIGNS = "@$!"
-_DECORATION = re.compile(r"^!+|!+$|[@$!]{3,}")
+_DECORATION = re.compile(r"^!+|!+$|([@$!])\1{2,}")
 
 _STEM_LENGTHS = range(5, 9)
 # Words added to every text's length, so that one slip doesn't condemn a very short text.
@@ -81,7 +81,7 @@ def folded_words(text: str) -> list[str]:
 
 def _unmasked(word: str) -> str:
     word = _DECORATION.sub(" ", word).strip()
-    return word.translate(_STAND_INS) if any(map(str.isalpha, word)) else word
+    return word if word.strip(_SIGNS).isdigit() else word.translate(_STAND_INS)
 
 
 @dataclass(frozen=True)
