@@ -1,7 +1,7 @@
 """Picture bytes to RGB pixels.
 
-Plain 8-bit PNG needs only zlib and numpy. Every other encoding, JPEG included, is handed to Pillow where
-the executors have it, and counts as unreadable where they don't.
+Pillow does the decoding. Where the executors lack it, plain 8-bit PNG is decoded with zlib and numpy, and any other
+complete picture raises ``MissingDecoder``: a good file is never passed off as unreadable, whatever its size.
 """
 
 import io
@@ -9,11 +9,12 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
 
-from foldline.kernels.batches import batched_by_size, bytes_in
+from foldline.kernels.batches import BATCH_BYTES, batched_by_size, bytes_in
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 JPEG_SIGNATURE = b"\xff\xd8\xff"
@@ -23,8 +24,12 @@ _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE = 3
 # Pictures are unfiltered together, padded to a multiple of this side.
 _FRAME = 16
-# A few kilobytes can claim to hold billions of pixels; no upload may exhaust an executor that way.
-_MOST_PIXELS = 200_000_000
+# The most that deflate can pack into a byte. A header that claims more pixels than that is damaged.
+_BEST_COMPRESSION = 1032
+
+
+class MissingDecoder(RuntimeError):
+    """A file is a complete picture in an encoding that takes Pillow."""
 
 
 class _Scanlines(NamedTuple):
@@ -38,33 +43,50 @@ def decode_all(contents: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
 
     Grey is copied to all channels, palettes are looked up and alpha is dropped without blending.
     """
-    opened = (_open(content or b"") for content in contents)
+    pillow = _pillow()
+    opened = (_open(content or b"", pillow) for content in contents)
     for chunk in batched_by_size(opened, lambda item: bytes_in(item if isinstance(item, _Scanlines) else [item])):
         yield from _finish(chunk)
 
 
-def _open(content: bytes) -> _Scanlines | np.ndarray | None:
-    depth, interlace = content[24:25], content[28:29]
-    if not (content.startswith(PNG_SIGNATURE) and depth == b"\x08" and interlace == b"\x00"):
-        return _open_with_pillow(content)
+def _open(content: bytes, pillow: ModuleType | None) -> _Scanlines | np.ndarray | None:
     try:
-        return _scanlines(content)
-    except (KeyError, ValueError, OverflowError, struct.error, zlib.error):
+        # Pillow overlooks some cuts and checksums, so a PNG's frame is checked here in any case.
+        chunks = _png_chunks(content) if content.startswith(PNG_SIGNATURE) else None
+        if pillow:
+            return np.asarray(pillow.open(io.BytesIO(content)).convert("RGB"))
+        depth, interlace = content[24:25], content[28:29]
+        if chunks and depth == b"\x08" and interlace == b"\x00":
+            return _plain_png(chunks)
+    except (KeyError, ValueError, OSError, SyntaxError, EOFError, struct.error, zlib.error):
         return None
+    if encoding := "PNG" if chunks else _complete_encoding(content):
+        raise MissingDecoder(f"Install Pillow on the executors: this {encoding} file can't be decoded without it.")
+    return None
 
 
-def _open_with_pillow(content: bytes) -> np.ndarray | None:
+def _pillow() -> ModuleType | None:
     try:
         from PIL import Image
     except ImportError:
         return None
-    try:
-        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
-    except (OSError, ValueError, SyntaxError, Image.DecompressionBombError):
-        return None
+    Image.MAX_IMAGE_PIXELS = None
+    return Image
+
 
+def _complete_encoding(content: bytes) -> str | None:
+    """The encoding, other than PNG, as which a file both starts and ends."""
+    _, _, jpeg_scan = content.partition(b"\xff\xda")
+    is_complete = {
+        "JPEG": content.startswith(JPEG_SIGNATURE) and jpeg_scan.rstrip(b"\0").endswith(b"\xff\xd9"),
+        "GIF": content.startswith((b"GIF87a", b"GIF89a")) and content.endswith(b"\0;"),
+        "WebP": content[8:12] == b"WEBP" and int.from_bytes(content[4:8], "little") == len(content) - 8,
+        "BMP": content.startswith(b"BM") and int.from_bytes(content[2:6], "little") == len(content),
+    }
+    return next((encoding for encoding, complete in is_complete.items() if complete), None)
 
-def _scanlines(content: bytes) -> _Scanlines:
+
+def _png_chunks(content: bytes) -> dict[bytes, bytearray]:
     chunks, offset = defaultdict(bytearray), len(PNG_SIGNATURE)
     while b"IEND" not in chunks:
         length, kind = struct.unpack_from(">I4s", content, offset)
@@ -73,17 +95,35 @@ def _scanlines(content: bytes) -> _Scanlines:
             raise ValueError("damaged chunk")
         chunks[kind] += content[offset + 8 : end]
         offset = end + 4
+    return chunks
+
+
+def _plain_png(chunks: dict[bytes, bytearray]) -> _Scanlines | np.ndarray | None:
+    """A small picture's filtered rows, to be finished with others. A large one is finished here, strip by strip."""
     width, height, colour = struct.unpack(">IIxBxxx", chunks[b"IHDR"])
-    if not 0 < width * height <= _MOST_PIXELS:
+    depth, packed, stream = _SAMPLES[colour], chunks[b"IDAT"], zlib.decompressobj()
+    stride = 1 + width * depth
+    if not (width and 0 < height * stride <= _BEST_COMPRESSION * len(packed)):
         raise ValueError("impossible size")
-    stride = 1 + width * _SAMPLES[colour]
-    stream = zlib.decompressobj()
-    data = stream.decompress(chunks[b"IDAT"], height * stride + 1)
-    lines = np.frombuffer(data, np.uint8).reshape(height, stride)
-    if not stream.eof or max(data[::stride]) > 4:
-        raise ValueError("damaged pixel data")
     palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) if colour == _PALETTE else None
-    return _Scanlines(lines[:, 0], lines[:, 1:].reshape(height, width, -1), palette)
+
+    def read(top: int, rows: int, above: bytes = b"") -> _Scanlines:
+        is_last = top + rows == height
+        data = stream.decompress(stream.unconsumed_tail if top else packed, rows * stride + is_last)
+        if len(data) != rows * stride or stream.eof != is_last or max(data[::stride]) > 4:
+            raise ValueError("damaged pixel data")
+        lines = np.frombuffer(above + data, np.uint8).reshape(-1, stride)
+        return _Scanlines(lines[:, 0], lines[:, 1:].reshape(-1, width, depth), palette)
+
+    strip_rows = max(BATCH_BYTES // stride, 1)
+    if height <= strip_rows:
+        return read(0, height)
+    samples = np.zeros((height + 1, width, depth), np.uint8)
+    for top in range(0, height, strip_rows):
+        strip = read(top, min(strip_rows, height - top), above=b"\0" + samples[top].tobytes())
+        plain = _unfilter([strip], *strip.samples.shape)[0] if strip.filters.any() else strip.samples
+        samples[top : top + len(plain)] = plain
+    return _to_rgb(samples[1:], palette)
 
 
 def _finish(opened: list) -> list[np.ndarray | None]:
@@ -127,4 +167,5 @@ def _unfilter(pictures: list[_Scanlines], height: int, width: int, depth: int) -
 def _to_rgb(samples: np.ndarray, palette: np.ndarray | None) -> np.ndarray | None:
     if palette is not None:
         return palette[samples[:, :, 0]] if samples.max() < len(palette) else None
-    return samples[:, :, :3] if samples.shape[2] >= 3 else samples[:, :, :1].repeat(3, axis=2)
+    height, width, depth = samples.shape
+    return np.broadcast_to(samples[:, :, : 3 if depth >= 3 else 1], (height, width, 3))

@@ -34,12 +34,20 @@ class TensorMaker:
             raise ValueError(f"The picture size must be positive, not {size}.")
         self.size = size
         self.preprocessing = preprocessing
-        self._weights_by_length = {}
+        self._axes = {}
 
     def __call__(self, pixels: np.ndarray) -> np.ndarray:
-        height, width, _ = pixels.shape
-        planes = np.ascontiguousarray(pixels.transpose(2, 0, 1), np.float64)
-        tensor = self._weights(height) @ (planes @ self._weights(width).T)
+        return self.from_gathered(self.gather(pixels), *pixels.shape[:2])
+
+    def gather(self, pixels: np.ndarray) -> np.ndarray:
+        """The rows and columns that the tensor depends on: at most ``2 * size`` of each, however large the picture."""
+        (rows, _), (columns, _) = map(self._axis, pixels.shape[:2])
+        return pixels if (len(rows), len(columns)) == pixels.shape[:2] else pixels[rows[:, None], columns]
+
+    def from_gathered(self, gathered: np.ndarray, height: int, width: int) -> np.ndarray:
+        (rows, down), (columns, across) = self._axis(height), self._axis(width)
+        planes = np.ascontiguousarray(gathered.reshape(len(rows), len(columns), 3).transpose(2, 0, 1), np.float64)
+        tensor = down @ (planes @ across.T)
         # Two weights can add up to a hair over one.
         np.minimum(tensor, 255.0, out=tensor)
         if self.preprocessing.scale_to_unit:
@@ -49,9 +57,10 @@ class TensorMaker:
             tensor /= np.reshape(self.preprocessing.std, (3, 1, 1))
         return tensor
 
-    def _weights(self, length: int) -> np.ndarray:
-        """The ``[size, length]`` matrix that interpolates one axis."""
-        if length not in self._weights_by_length:
+    def _axis(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions that are read along one axis, and the ``[size, positions]`` matrix that interpolates them."""
+        if length not in self._axes:
             centres = np.clip((np.arange(self.size) + 0.5) * length / self.size - 0.5, 0, length - 1)
-            self._weights_by_length[length] = np.maximum(0, 1 - abs(centres[:, None] - np.arange(length)))
-        return self._weights_by_length[length]
+            read = np.union1d(np.floor(centres), np.ceil(centres)).astype(np.int64)
+            self._axes[length] = read, np.maximum(0, 1 - abs(centres[:, None] - read))
+        return self._axes[length]

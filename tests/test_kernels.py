@@ -1,19 +1,29 @@
 import math
 import sys
+import tracemalloc
+import zlib
 from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from foldline.kernels import decoding
 from foldline.kernels.augmentation import CHANGES, N_STRENGTHS, Augmentation
-from foldline.kernels.decoding import decode_all
+from foldline.kernels.decoding import MissingDecoder, decode_all
 from foldline.kernels.networks import ARCHITECTURES, Network, log_softmax
-from foldline.kernels.onnx_export import onnx_file
 from foldline.kernels.predictors import onnx_fault, onnx_predictor
 from foldline.kernels.tensors import Preprocessing, TensorMaker
+from foldline.operators.artifacts import MODEL_FILE
 from tests import brute_force
-from tests.support import png
+from tests.support import load, png, png_file
+
+# One grey pixel: a quantisation table, the frame, two Huffman tables of one code each, and the scan.
+JPEG = bytes.fromhex(
+    f"ffd8 ffdb004300{'01' * 64} ffc0000b080001000101011100 ffc400140001{'00' * 16} ffc400141001{'00' * 16}"
+    "ffda0008010100003f00 3f ffd9"
+)
+PNG_16_BITS = png_file(1, 1, 0, zlib.compress(b"\0\x80\0"), bits=16)
 
 
 @pytest.fixture
@@ -42,19 +52,46 @@ def test_cut_or_damaged_files_are_unreadable(chance):
     assert all(pixels is None for pixels in decode_all(broken))
 
 
-def test_other_encodings_are_handed_to_pillow(chance, monkeypatch):
+def test_pillow_decodes_whatever_it_can_at_any_size(chance, monkeypatch):
     photo, thumbnail = chance.integers(0, 256, (2, 4, 4, 3), np.uint8)
 
-    # Pillow is optional, so a stand-in and its two "files" are made up for the test.
+    # A stand-in for Pillow, made up for the test, that finds one photo in every file but a cut one.
     def open_picture(file):
-        if file.read() != b"whole":
+        if file.read() == JPEG[:-2]:
             raise OSError("cut")
         return SimpleNamespace(convert={"RGB": photo}.get)
 
-    stand_in = SimpleNamespace(open=open_picture, DecompressionBombError=MemoryError)
+    stand_in = SimpleNamespace(open=open_picture, MAX_IMAGE_PIXELS=1)
     monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=stand_in))
-    first, second, third = decode_all([b"whole", png(thumbnail), b"cut"])
-    assert np.array_equal(first, photo) and np.array_equal(second, thumbnail) and third is None
+    *whole, cut_jpeg, cut_png = decode_all([JPEG, PNG_16_BITS, png(thumbnail), JPEG[:-2], png(thumbnail)[:-1]])
+    assert all(np.array_equal(pixels, photo) for pixels in whole) and cut_jpeg is cut_png is None
+    assert stand_in.MAX_IMAGE_PIXELS is None
+
+
+@pytest.mark.parametrize("content", [JPEG, PNG_16_BITS], ids=["jpeg", "png"])
+def test_without_pillow_a_complete_picture_is_an_error_and_a_cut_one_unreadable(monkeypatch, content):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    with pytest.raises(MissingDecoder, match="Install Pillow"):
+        list(decode_all([content]))
+    assert all(pixels is None for pixels in decode_all(content[:length] for length in range(len(content))))
+
+
+@pytest.mark.parametrize("strip_bytes", [1, 100])
+def test_strips_join_up_under_every_filter(chance, monkeypatch, strip_bytes):
+    monkeypatch.setattr(decoding, "BATCH_BYTES", strip_bytes)
+    for samples in (chance.integers(0, 256, (23, 7, 4)), np.zeros((23, 7, 4), int)):
+        assert np.array_equal(next(decode_all([png(samples)])), samples[:, :, :3])
+
+
+def test_a_very_large_picture_is_resized_in_little_more_than_its_own_size(monkeypatch):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    side, packer = 15_000, zlib.compressobj(1)
+    rows = [packer.compress(b"\0" + bytes([255 * (y >= side // 2)]) * side) for y in range(side)]
+    tracemalloc.start()
+    tensor = TensorMaker(2)(next(decode_all([png_file(side, side, 0, b"".join(rows) + packer.flush())])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert tensor.tolist() == [[[0, 0], [1, 1]]] * 3 and peak < 1.25 * side**2
 
 
 @pytest.mark.parametrize(("shape", "size"), [((1, 1), 4), ((9, 14), 64), ((70, 33), 6), ((8, 8), 8)])
@@ -94,13 +131,15 @@ def test_gradients_match_finite_differences(chance, name, side):
             assert (losses[0] - losses[1]) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4, abs=1e-15)
 
 
-@pytest.mark.parametrize("name", ARCHITECTURES)
-def test_onnx_runtime_agrees_with_the_exported_network(chance, name):
-    network, tensors = Network.over(*random_network(chance, name, side=64)), chance.random((3, 3, 64, 64))
-    exported = onnx_file(network, 64)
+def test_onnx_runtime_agrees_with_the_saved_weights(chance, small_data):
+    files = {row["run_id"]: row["content"] for row in load(small_data, "run_artifacts") if row["rel_path"] == MODEL_FILE}
+    saved = [model for model in load(small_data, "saved_models") if brute_force.is_sound(model)]
+    model = next(model for model in saved if not onnx_fault(files.get(model["run_id"]) or b""))
+    exported, picture = files[model["run_id"]], png(chance.integers(0, 256, (5, 5, 3)))
     side, logits = onnx_predictor(exported)
-    assert side == 64 and np.allclose(logits(tensors), network.logits(tensors), rtol=1e-4, atol=1e-5)
-    assert onnx_fault(exported) is None and onnx_fault(exported[:-9]) and onnx_fault(b"")
+    found = logits(np.reshape(brute_force.tensor(picture, side), (1, 3, side, side)))
+    assert side == model["image_size"] and np.allclose(found, brute_force.logits(model, picture), rtol=1e-4, atol=1e-5)
+    assert onnx_fault(exported[:-9]) and onnx_fault(b"")
 
 
 def test_convolutional_heads_fit_the_picture_size():
