@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldline.functions.text import stripped_lines, utf8_text
-from foldline.kernels.onnx_export import onnx_file
-from foldline.kernels.predictors import onnx_fault, saved_network
+from foldline.kernels.predictors import onnx_fault
 
 EXPORT_FOLDER = "onnx_model"
 EXPORT_MARKER = f"{EXPORT_FOLDER}/MLmodel"
@@ -19,7 +18,10 @@ LABELS_TEXT = f"{EXPORT_FOLDER}/labels.txt"
 
 def as_artifact(rows: DataFrame, rel_path: str, content: Column) -> DataFrame:
     """``run_artifacts`` rows that give each run one file."""
-    files = rows.select("run_id", F.lit(rel_path).alias("rel_path"), content.cast("binary").alias("content"))
+    return _sized(rows.select("run_id", F.lit(rel_path).alias("rel_path"), content.cast("binary").alias("content")))
+
+
+def _sized(files: DataFrame) -> DataFrame:
     return files.select("run_id", "rel_path", F.length("content").cast("bigint").alias("size_bytes"), "content")
 
 
@@ -95,27 +97,23 @@ def _names_in_json(text: str | None) -> list[str] | None:
         return None
 
 
-def loose_files(sources: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """The runs ``with_source`` that are to be logged again, with their file's bytes as ``network``."""
-    files = artifacts.select("run_id", F.col("rel_path").alias("source_path"), F.col("content").alias("network"))
-    return sources.where(F.col("decision") == "relog").join(files.dropna(), ["run_id", "source_path"])
-
+def loose_files(sources: DataFrame, artifacts: DataFrame, loose_models: DataFrame) -> DataFrame:
+    """The runs ``with_source`` that are to be logged again, with their file's bytes as ``network``.
 
-def as_onnx(networks: DataFrame) -> DataFrame:
-    """Turn each sound ``network`` from saved layers into the bytes of an ONNX file."""
-
-    @F.arrow_udf("binary")
-    def converted(saved: pa.Array) -> pa.Array:
-        return pa.array([onnx_file(saved_network(one), one["image_size"].as_py()) for one in saved], pa.binary())
-
-    return networks.withColumn("network", converted("network"))
+    The bytes are those in ``loose_models``, or else in ``artifacts``. A run whose bytes are lost is left out.
+    """
+    chosen = sources.where(F.col("decision") == "relog")
+    for name, files in (("kept", loose_models), ("logged", artifacts.where(F.col("rel_path").endswith(".onnx")))):
+        contents = files.select("run_id", F.col("rel_path").alias("source_path"), F.col("content").alias(name))
+        chosen = chosen.join(contents.dropna(), ["run_id", "source_path"], "left")
+    return chosen.select(*sources.columns, F.coalesce("kept", "logged").alias("network")).dropna(subset="network")
 
 
 def exports(onnx_networks: DataFrame) -> DataFrame:
     """The artifacts of each run's export: the model file, and the marker that describes it."""
-    marker = F.format_string("run_id: %s\nmodel_file: model.onnx\n", "run_id")
-    files = as_artifact(onnx_networks, MODEL_FILE, F.col("network"))
-    return files.union(as_artifact(onnx_networks, EXPORT_MARKER, marker))
+    marker = F.format_string("run_id: %s\nmodel_file: model.onnx\n", "run_id").cast("binary")
+    by_path = F.create_map(F.lit(MODEL_FILE), F.col("network"), F.lit(EXPORT_MARKER), marker)
+    return _sized(onnx_networks.select("run_id", F.explode(by_path).alias("rel_path", "content")))
 
 
 def exported_networks(runs: DataFrame, artifacts: DataFrame) -> DataFrame:

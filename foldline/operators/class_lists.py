@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldline.functions.text import stripped_lines
 from foldline.operators import layout
+from foldline.operators.lookup import Lookup
 
 
 def names(class_lists: DataFrame) -> DataFrame:
@@ -19,10 +20,12 @@ def entries(class_lists: DataFrame) -> DataFrame:
     return names(class_lists).select("dataset", F.posexplode("classes").alias("class_id", "class_name"))
 
 
-def with_name(rows: DataFrame, class_lists: DataFrame, column: str = "class_name") -> DataFrame:
+def with_name(
+    rows: DataFrame, class_lists: DataFrame, spread_by: Sequence[str], column: str = "class_name"
+) -> DataFrame:
     """Name each row's (dataset, class_id), by the id's digits if the list is missing or too short."""
-    listed = entries(class_lists).withColumnRenamed("class_name", column)
-    named = rows.join(listed, ["dataset", "class_id"], "left")
+    listed = Lookup(entries(class_lists).withColumnRenamed("class_name", column), ["dataset", "class_id"])
+    named = listed.join(rows, spread_by, "left")
     return named.withColumn(column, F.coalesce(column, F.col("class_id").cast("string")))
 
 

@@ -33,7 +33,10 @@ class Lookup:
         n_salts = F.ceil(_SALTS_PER_PARTITION * width * F.col("count") / commonest.agg(F.max("count")).scalar())
         hot = F.broadcast(commonest.select(*self.on, n_salts.alias("_salts")))
         salts = F.coalesce("_salts", F.lit(1))
-        salted = rows.join(hot, self.on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+        # A null key meets no row of the table, so it may have any salt.
+        has_null = F.array_contains(F.array(*[F.isnull(name) for name in self.on]), True)
+        salt = F.when(has_null, F.xxhash64(*spread_by)).otherwise(F.pmod(F.xxhash64(*spread_by), salts))
+        salted = rows.join(hot, self.on, "left").withColumn("_salt", salt)
         copies = self.table.join(hot, self.on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         # The hint keeps Spark's own estimate, which knows less than the measurement, from choosing a broadcast.
         shuffled = copies.drop("_salts").hint("merge")

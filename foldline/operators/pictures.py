@@ -1,6 +1,6 @@
 """Decoding, resizing and augmenting a ``content`` column of picture bytes, in Arrow batches."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,38 @@ def is_readable(content: Column | str) -> Column:
     return decodes(content)
 
 
-def with_content(pictures: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add each picture's bytes from the corpus, null where they are unknown."""
-    return pictures.join(corpus.select("file_id", "content"), "file_id", "left")
+def brightness(content: Column | str) -> Column:
+    """The mean of all RGB values, rounded down; null if the picture is unreadable."""
+
+    @F.arrow_udf("int")
+    def measured(contents: pa.Array) -> pa.Array:
+        found = decode_all(contents.to_pylist())
+        return pa.array([None if pixels is None else int(pixels.sum()) // pixels.size for pixels in found], pa.int32())
+
+    return measured(content).alias("brightness")
+
+
+def source_pixels(content: Column | str, size: int) -> Column:
+    """A picture's height and width and the few ``pixels`` that resizing to ``size`` reads; null if unreadable."""
+    make_tensor, fields = TensorMaker(size), pa.struct({"height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
+
+    @F.arrow_udf("height int, width int, pixels binary")
+    def gathered(contents: pa.Array) -> pa.Array:
+        found = (
+            None if pixels is None else (*pixels.shape[:2], make_tensor.gather(pixels).tobytes())
+            for pixels in decode_all(contents.to_pylist())
+        )
+        return pa.array(list(found), fields)
+
+    return gathered(content)
+
+
+def with_content(pictures: DataFrame, corpus: DataFrame, columns: Sequence[str] = ("content",)) -> DataFrame:
+    """Add each picture's bytes, or other ``columns``, from the corpus; null where the file is unknown."""
+    # Pictures without a file id are shuffled by their path instead of all to one partition.
+    place = F.coalesce("file_id", F.xxhash64("dataset", "rel_path"))
+    files = corpus.select(F.col("file_id").alias("_place"), *columns)
+    return pictures.join(files, (place == F.col("_place")) & F.col("file_id").isNotNull(), "left").drop("_place")
 
 
 def with_size(pictures: DataFrame) -> DataFrame:

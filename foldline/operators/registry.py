@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldline.functions.numeric import finite
+from foldline.functions.numeric import comparable, finite
 from foldline.operators import artifacts, run_log
 from foldline.operators.ordering import Ordered, Span, highest, lowest, total
 
@@ -99,14 +99,55 @@ def promotions(history: DataFrame) -> DataFrame:
     return calls.select("event_id", "model_name", promoted, "old_champion", "new_champion")
 
 
-def state(history: DataFrame) -> DataFrame:
-    """One row per model: its number of versions, and the version that now holds each alias."""
+def state(history: DataFrame, *further: Column) -> DataFrame:
+    """One row per model: its number of versions, the version that now holds each alias, and ``further`` aggregates."""
     holders = [
         F.max_by(version, F.when(moved, F.col("turn"))).alias(name)
         for name, (moved, version) in _moves().items()
         if name in ALIASES
     ]
-    return history.groupBy("model_name").agg(F.max("version").alias("n_versions"), *holders)
+    return history.groupBy("model_name").agg(F.max("version").alias("n_versions"), *holders, *further)
+
+
+def call_order() -> Column:
+    return F.struct(*_WHEN)
+
+
+def dated_state(history: DataFrame) -> DataFrame:
+    """``state`` with the ``call_order`` of each model's ``last_call``."""
+    return state(history, F.max(call_order()).alias("last_call"))
+
+
+def state_after(earlier: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``dated_state`` of the models in ``events``. Those in ``earlier`` go on from there, the rest from nothing.
+
+    Three made-up calls stand in for a model's past. They leave its champion as version 1 and its challenger as
+    version 2, or both as 2 if they are the same; the real numbers are put back afterwards.
+    """
+    champion, challenger, bare = F.col(CHAMPION), F.col(CHALLENGER), REGISTRATIONS[-1]
+    ops = F.array(
+        F.when(champion.isNotNull() & ~champion.eqNullSafe(challenger), REGISTER).otherwise(bare),
+        F.when(challenger.isNotNull(), REGISTER_MANUAL).otherwise(bare),
+        F.when(champion == challenger, PROMOTE).otherwise("none"),
+    )
+    past = earlier.select("model_name", F.posexplode(ops).alias("event_id", "op"))
+    calls = events.unionByName(past.withColumn("clear_challenger", F.lit(False)), allowMissingColumns=True)
+    was = F.col("was")
+
+    def renumbered(name: str) -> Column:
+        version = F.col(name)
+        as_before = F.when(was.isNull(), version).when(version == 1, was[CHAMPION]).when(version == 2, was[CHALLENGER])
+        return as_before.otherwise(version - 2 + was.n_versions)
+
+    before = earlier.select("model_name", F.struct("n_versions", *ALIASES).alias("was"))
+    return dated_state(replay(calls)).join(before, "model_name", "left").select(
+        "model_name",
+        (F.col("n_versions") + F.zeroifnull(was.n_versions - 2)).alias("n_versions"),
+        renumbered(CHAMPION).alias(CHAMPION),
+        renumbered(CHALLENGER).alias(CHALLENGER),
+        F.coalesce(renumbered(PREV_CHAMPION), was[PREV_CHAMPION]).alias(PREV_CHAMPION),
+        "last_call",
+    )
 
 
 def alias_moves(history: DataFrame, aliases: Sequence[str] = ALIASES) -> DataFrame:
@@ -151,6 +192,32 @@ def served_versions(history: DataFrame, preferred: str, fallback: str) -> DataFr
     return with_run(chosen.select("model_name", "served.*"), history)
 
 
+def contenders(history: DataFrame) -> DataFrame:
+    """(model_name, alias, version, run_id) of champion and challenger, for the models that have a challenger."""
+    challenged = state(history).dropna(subset=CHALLENGER)
+    return with_run(challenged.unpivot("model_name", [CHAMPION, CHALLENGER], "alias", "version"), history)
+
+
+def gate_decisions(scored: DataFrame) -> DataFrame:
+    """From ``contenders`` with their ``macro_auc``, a row per model with both sides and the ``decision``.
+
+    A challenger is ``promoted`` if it is better or unopposed, the champion is ``kept`` otherwise, ties included,
+    and a model is ``unscored`` if one of its contenders has no AUC.
+    """
+    sides = [
+        F.max(F.when(F.col("alias") == alias, F.col(column))).alias(f"{alias}{ending}")
+        for column, ending in (("version", ""), ("macro_auc", "_auc"))
+        for alias in (CHAMPION, CHALLENGER)
+    ]
+    unopposed = F.col(CHAMPION).isNull()
+    decision = (
+        F.when(F.col("challenger_auc").isNull() | (~unopposed & F.col("champion_auc").isNull()), "unscored")
+        .when(unopposed | (comparable("challenger_auc") > comparable("champion_auc")), "promoted")
+        .otherwise("kept")
+    )
+    return scored.groupBy("model_name").agg(*sides).withColumn("decision", decision)
+
+
 class NoVersions(LookupError):
     """A model was asked for that has never been registered."""
 

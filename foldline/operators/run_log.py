@@ -31,6 +31,11 @@ def named_experiments(experiments: DataFrame, name: str | None) -> DataFrame:
     return named
 
 
+def experiment_ids(named: DataFrame) -> list[int]:
+    """The ids of the experiments of one name: one, unless several were launched on a dataset in the same second."""
+    return sorted(row.experiment_id for row in named.select("experiment_id").collect())
+
+
 def tagged(runs: DataFrame) -> DataFrame:
     """Add the architecture, config and fold tags as columns."""
     return runs.withColumns({tag: F.col("tags")[tag] for tag in RUN_TAGS})

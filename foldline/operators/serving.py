@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from foldline.functions import probabilities as P
 from foldline.kernels.decoding import JPEG_SIGNATURE, PNG_SIGNATURE
 from foldline.operators import inference, registry
+from foldline.operators.lookup import Lookup
 from foldline.operators.pictures import is_readable, with_size
 from foldline.operators.registry import CHALLENGER, CHAMPION
+from foldline.session import materialize
 from foldline.settings import ServingConfig
 
 ACCEPTED_TYPES = ("image/jpeg", "image/png")
@@ -65,6 +67,7 @@ def answer(uploads: DataFrame, deployments: DataFrame, config: ServingConfig) ->
     """
     described = ["upload_id", "received_at", "model_name", "content_type", "size_bytes"]
     accepted, usable = has_accepted_type(), F.col("network").isNotNull()
+    uploads = materialize(uploads.select(*described, F.when(accepted, F.col("content")).alias("content")))
 
     models = deployments.groupBy("model_name").agg(F.max("version").alias("version"), F.bool_or(usable).alias("usable"))
     refusal = (
@@ -72,9 +75,10 @@ def answer(uploads: DataFrame, deployments: DataFrame, config: ServingConfig) ->
         .when(F.col("version").isNull(), "no_version")
         .when(~F.col("usable"), "no_usable_model")
     )
-    refused = uploads.join(models, "model_name", "left").select(*described, refusal.alias("reason"))
+    routed = Lookup(models, ["model_name"]).join(uploads.drop("content"), ["upload_id"], "left")
+    refused = routed.select(*described, refusal.alias("reason"))
 
-    pictures = uploads.where(accepted).select(*described, "content")
+    pictures = uploads.where(accepted)
     scored = inference.predict(pictures, deployments.where(usable), ["model_name"], config.preprocess, config.providers)
     logits, probs = F.col("logits"), F.col("probs")
     failure = F.when(logits.isNull(), UNREADABLE).when(~P.all_finite(logits), "non_finite_output")

@@ -56,24 +56,27 @@ def build_kfold_dataset(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     candidates = sampling.candidates(workspace.read("corpus_files"), classes)
-    assigned = sampling.assign_folds(sampling.draw(candidates, fraction, [seed]), n_folds, test_share)
+    assigned = materialize(sampling.assign_folds(sampling.draw(candidates, fraction, [seed]), n_folds, test_share))
     placed = sampling.expand_folds(assigned, n_folds).withColumn("subset", F.concat_ws("/", "fold", "split"))
     val_share = min(test_share, 1 - test_share)
     shares = {"train": max(0.0, 1 - val_share - test_share), "val": val_share, "test": test_share}
-    written = _write_dataset(workspace, dataset_name(stem, fraction, shares), placed, ["fold", "split"])
-    workspace.report("classes_too_small_to_fold", sampling.unfolded_classes(candidates, assigned))
+    written, _ = concurrently(
+        spark,
+        lambda: _write_dataset(workspace, dataset_name(stem, fraction, shares), placed, ["fold", "split"]),
+        lambda: workspace.report("classes_too_small_to_fold", sampling.unfolded_classes(candidates, assigned)),
+    )
     return written.select("dataset", "subset", "class_name", "slot", "file_id")
 
 
 def _write_dataset(workspace: Workspace, name: str, placed: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Write the pictures and the class file, and list the dataset in ``dataset_files`` and ``class_lists``."""
     spark, group = workspace.spark, ["subset", "class_name"]
-    slotted = Ordered.by(placed.select(*group, *folders, "file_id"), group, ["file_id"]).numbered("slot")
-    corpus = workspace.read("corpus_files").select("file_id", "file_name", "content")
-    copies = slotted.withColumn("dataset", F.lit(name)).join(corpus, "file_id")
+    chosen = placed.select(F.lit(name).alias("dataset"), *group, *folders, "file_id", "file_name")
+    slotted = Ordered.by(chosen, group, ["file_id"])
+    copies = slotted.numbered("slot").join(workspace.read("corpus_files").select("file_id", "content"), "file_id")
     # Bytes join the rows only now that they are chosen. Slots cut a large class into files of even size.
     in_files = copies.repartition(shuffle_width(spark), *group, quotient(F.col("slot"), _PICTURES_PER_FILE))
-    files = materialize(copies.select("dataset", F.concat_ws("/", *group, "file_name").alias("rel_path"), "file_id"))
+    files = slotted.rows.select("dataset", F.concat_ws("/", *group, "file_name").alias("rel_path"), "file_id")
     named = spark.range(1, numPartitions=1).select(F.lit(name).alias("dataset"))
     class_list = named.join(class_lists.from_folders(files), "dataset", "left").fillna({"body": ""})
     listed = workspace.additions("dataset_files")

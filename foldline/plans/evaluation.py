@@ -49,7 +49,7 @@ def topk_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     datasets = workspace.read("runs").join(workspace.read("experiments"), "experiment_id").select("run_id", "dataset")
     outputs = classification.finite_outputs(_logits(workspace), "test")
     ranked = classification.best_classes(Lookup(datasets, ["run_id"]).join(outputs, ["file_id"], "left"), k)
-    named = class_lists.with_name(ranked, workspace.read("class_lists"))
+    named = class_lists.with_name(ranked, workspace.read("class_lists"), ["run_id", "file_id"])
     return named.select("run_id", "file_id", "position", "class_id", "class_name", "prob")
 
 

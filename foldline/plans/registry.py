@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.operators import artifacts, class_lists, models, registry, run_log
+from foldline.operators import artifacts, class_lists, classification, registry, roc, run_log
+from foldline.operators.lookup import Lookup
 from foldline.operators.registry import CHALLENGER, CHAMPION, PREV_CHAMPION
 from foldline.session import materialize
 from foldline.stores.registry import Registry, history
@@ -25,7 +26,7 @@ def registry_state(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     workspace = Workspace(spark, data_dir, out_dir)
     store = Registry(workspace)
     store.refresh(workspace.read("registry_events"))
-    return store.aliases.read()
+    return store.state()
 
 
 def promotion_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,12 +66,37 @@ def promote_challengers(
     clear_challenger: bool = True,
 ) -> DataFrame:
     """Make the challengers of the named models, or of all, champion, and return the alias table."""
-    store = Registry(Workspace(spark, data_dir, out_dir))
-    promoted = store.promote(model_names, keep_prev, clear_challenger).withColumn("promoted", F.lit(True))
-    after = store.aliases.read().join(promoted, "model_name", "left").fillna({"promoted": False})
+    workspace = Workspace(spark, data_dir, out_dir)
+    store, before = Registry(workspace), registry.state(_history_of(workspace, model_names))
+    challenged = materialize(before.dropna(subset=CHALLENGER).select("model_name", F.lit(True).alias("promoted")))
+    store.promote(challenged, keep_prev, clear_challenger)
+    after = store.state().join(challenged, "model_name", "left").fillna({"promoted": False})
     return after.select("model_name", "promoted", CHAMPION, PREV_CHAMPION, CHALLENGER)
 
 
+def promotion_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_names: Sequence[str] | None = None
+) -> DataFrame:
+    """Promote only the challengers whose macro AUC on the test set beats their champion's, and keep the decisions."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    store, contenders = Registry(workspace), materialize(registry.contenders(_history_of(workspace, model_names)))
+    runs = Lookup(contenders.select("run_id").distinct(), ["run_id"])
+    outputs = classification.usable_outputs(runs.join(workspace.read("eval_logits"), ["file_id"], "left_semi"), "test")
+    scored = contenders.join(roc.macro_auc(roc.auc_one_vs_rest(outputs)), "run_id", "left")
+    decisions = materialize(registry.gate_decisions(scored))
+    # The decisions are stored first. A promoted model has no challenger left, so a rerun can't promote it again.
+    contest = ["model_name", CHAMPION, CHALLENGER]
+    workspace.table("promotion_decisions", decisions.schema.toNullable(), contest).upsert(decisions)
+    store.promote(decisions.where(F.col("decision") == "promoted"))
+    after = store.state().select("model_name", *[F.col(name).alias(f"new_{name}") for name in registry.ALIASES])
+    return decisions.join(after, "model_name")
+
+
+def _history_of(workspace: Workspace, model_names: Sequence[str] | None) -> DataFrame:
+    events = workspace.read("registry_events")
+    return registry.replay(events if model_names is None else events.where(F.col("model_name").isin(list(model_names))))
+
+
 def model_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every version's run, experiment, dataset and last validation accuracy."""
     workspace = Workspace(spark, data_dir, out_dir)
@@ -95,16 +121,13 @@ def _label_documents(workspace: Workspace, runs: DataFrame) -> DataFrame:
 
 
 def model_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give every run that lacks one a serving model: its loose ONNX file, or else its saved weights, exported."""
+    """Log the loose ONNX file of every run without a serving model as that model, with its class names."""
     workspace = Workspace(spark, data_dir, out_dir)
     existing = workspace.read("run_artifacts", optional=True)
-    sources = materialize(artifacts.with_source(workspace.read("runs").select("run_id", "experiment_id"), existing))
-    loose = artifacts.loose_files(sources, existing)
-    unexported = sources.where(F.col("decision") == "export")
-    networks = models.sound_networks(workspace.read("saved_models").join(unexported, "run_id"))
-    ready = artifacts.as_onnx(networks).unionByName(loose)
+    sources = artifacts.with_source(workspace.read("runs").select("run_id", "experiment_id"), existing)
+    loose = materialize(artifacts.loose_files(sources, existing, workspace.read("loose_models", optional=True)))
     stored = workspace.additions("run_artifacts", wide_rows=True)
-    stored.upsert(artifacts.exports(ready).union(_label_documents(workspace, ready)))
+    stored.upsert(artifacts.exports(loose).union(_label_documents(workspace, loose)))
     files = stored.read(F.col("rel_path") == artifacts.MODEL_FILE)
     return artifacts.exported_networks(files, files).select(
         "run_id",

@@ -1,5 +1,6 @@
 """The registry queries in DuckDB's SQL. Calls are replayed one after the other here."""
 
+from foldline.plans.evaluation_sql import MACRO_AUC
 from foldline.plans.run_log_sql import LAST_VALUES, TAGGED_RUNS
 
 REPLAY = """(
@@ -73,6 +74,23 @@ SELECT model_name, was.challenger IS NOT NULL AS promoted, coalesce(was.challeng
 FROM ({REGISTRY_STATE}) was
 """
 
+PROMOTION_GATE = f"""
+WITH scored AS MATERIALIZED (
+    SELECT model_name, version, macro_auc FROM ({REGISTRY_VERSIONS}) JOIN ({MACRO_AUC}) USING (run_id)
+)
+SELECT was.model_name, champion, challenger, holder.macro_auc AS champion_auc, rival.macro_auc AS challenger_auc,
+       CASE WHEN challenger_auc IS NULL OR champion IS NOT NULL AND champion_auc IS NULL THEN 'unscored'
+            WHEN champion IS NULL OR round(challenger_auc, 9) > round(champion_auc, 9) THEN 'promoted'
+            ELSE 'kept' END AS decision,
+       if(decision = 'promoted', challenger, champion) AS new_champion,
+       if(decision = 'promoted', NULL, challenger) AS new_challenger,
+       if(decision = 'promoted' AND champion IS NOT NULL, champion, prev_champion) AS new_prev_champion
+FROM ({REGISTRY_STATE}) was
+LEFT JOIN scored holder ON holder.model_name = was.model_name AND holder.version = champion
+LEFT JOIN scored rival ON rival.model_name = was.model_name AND rival.version = challenger
+WHERE challenger IS NOT NULL
+"""
+
 MODEL_LINEAGE = f"""
 SELECT model_name, version, run_id, architecture, tagged.config, experiment_name, dataset,
        if(isfinite(val_acc), val_acc, NULL) AS val_acc,

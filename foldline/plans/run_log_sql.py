@@ -69,3 +69,24 @@ SELECT run_id, experiment_id, micros / 1e6 AS wall_sec,
 FROM (SELECT *, if(ended_at >= started_at, epoch_us(ended_at) - epoch_us(started_at), NULL) AS micros FROM runs)
 LEFT JOIN {LAST_VALUES} USING (run_id)
 """
+
+RUN_PROGRESS = """
+WITH firsts AS (
+    SELECT run_id, step, metric, min(logged_at) AS logged_at, bool_or(NOT isfinite(metric_value)) AS broken
+    FROM run_metrics WHERE metric IN ('train_loss', 'train_acc', 'val_loss', 'val_acc') GROUP BY ALL
+), steps AS (
+    SELECT run_id, step, if(count(*) = 4, max(logged_at), NULL) AS ended_at,
+           bool_or(broken AND metric LIKE '%loss') AS diverged
+    FROM firsts GROUP BY run_id, step
+), totals AS (
+    SELECT run_id, count(ended_at) AS done, max(ended_at) AS last_epoch_at, min(step) FILTER (diverged) AS diverged_step
+    FROM steps GROUP BY run_id
+)
+SELECT run_id, experiment_id, status, coalesce(done, 0) AS epochs_done, last_epoch_at,
+       if(regexp_full_match(params['epochs'], '[0-9]{1,9}'), try_cast(params['epochs'] AS INT), NULL) AS epochs_planned,
+       diverged_step,
+       if(status = 'RUNNING' AND done > 0 AND epochs_planned IS NOT NULL,
+          greatest(epoch_us(last_epoch_at) - epoch_us(started_at), 0) / 1e6 * greatest(epochs_planned - done, 0) / done,
+          NULL) AS remaining_sec
+FROM runs LEFT JOIN totals USING (run_id) WHERE tags['architecture'] IS NOT NULL
+"""

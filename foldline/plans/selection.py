@@ -130,16 +130,22 @@ def select_and_register(
     model_name: str = registry.DEFAULT_MODEL,
     rules: SelectionRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Register each experiment's finalist with the highest macro AUC, once, with its class names beside it."""
+    """Register each experiment's finalist with the highest macro AUC, once, with its class names beside it.
+
+    A winner that has only a loose ONNX file first gets that logged as its serving model.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
     contest = _Contest(workspace, experiment, rules)
-    files = workspace.read("run_artifacts", optional=True)
+    # What the runs themselves logged decides, so a rerun decides alike although files have been added since.
+    files = workspace.given("run_artifacts", optional=True)
     winners = materialize(artifacts.with_source(selection.winners(contest.contenders()), files))
     unlabelled = winners.where(F.col("decision") != "reuse").join(contest.class_names(), "experiment_id")
     undecided = contest.experiments.join(winners, "experiment_id", "left_anti")
 
     def label_and_register() -> DataFrame:
-        workspace.additions("run_artifacts").upsert(artifacts.label_documents(unlabelled))
+        loose = artifacts.loose_files(winners, files, workspace.given("loose_models", optional=True))
+        added = artifacts.exports(loose).union(artifacts.label_documents(unlabelled))
+        workspace.additions("run_artifacts", wide_rows=True).upsert(added)
         return Registry(workspace).register(winners, model_name)
 
     registered, *_ = concurrently(

@@ -5,7 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.operators import artifacts, monitoring, serving
+from foldline.operators import artifacts, drift, layout, monitoring, serving
+from foldline.operators.lookup import Lookup
+from foldline.operators.pictures import brightness
 from foldline.server import DEFAULT_CONFIG, Server, deploy, served_versions
 from foldline.session import materialize
 from foldline.settings import ServingConfig
@@ -75,7 +77,7 @@ def merge_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge one delivery of responses into the stored prediction table, which keeps one record per request."""
     workspace = Workspace(spark, data_dir, out_dir)
     predictions = PredictionTable(workspace)
-    predictions.merge(workspace.read("prediction_log"))
+    predictions.merge(workspace.given("prediction_log"))
     return predictions.summaries()
 
 
@@ -93,3 +95,24 @@ def stale_serving_audit(spark: SparkSession, data_dir: str, out_dir: str | None
     """Answers from versions that had lost their alias, as when a server isn't restarted after a promotion."""
     workspace = Workspace(spark, data_dir, out_dir)
     return monitoring.stale_answers(workspace.read("prediction_log"), history(workspace))
+
+
+def upload_drift_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, config: ServingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The brightness of each day's uploads against that of the train pictures behind the served version."""
+    workspace, config = Workspace(spark, data_dir, out_dir), config.with_overrides()
+    origins = workspace.read("runs").join(workspace.read("experiments"), "experiment_id").select("run_id", "dataset")
+    served = materialize(served_versions(workspace, config).join(origins, "run_id").select("model_name", "dataset"))
+
+    train = layout.pictures(workspace.read("dataset_files")).where(F.col("split") == "train")
+    needed = Lookup(served.select("dataset").distinct(), ["dataset"]).join(train, ["rel_path"])
+    files = materialize(needed.select("dataset", "file_id").dropna().distinct())
+    used = workspace.read("corpus_files").join(files, "file_id", "left_semi").select("file_id", brightness("content"))
+    baselines = drift.histograms(files.join(used, "file_id"), ["dataset"], "baseline")
+
+    accepted = serving.requests(workspace.read("uploads").where(serving.has_accepted_type()), config.model_registry_name)
+    uploads = accepted.select("model_name", F.col("received_at").cast("date").alias("day"), brightness("content"))
+    days = drift.histograms(uploads, ["model_name", "day"], "seen")
+    compared = days.join(served.join(baselines, "dataset", "left"), "model_name", "left")
+    return compared.select("model_name", "day", "dataset", *drift.comparison(F.col("seen"), F.col("baseline")))

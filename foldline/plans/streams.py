@@ -5,11 +5,13 @@ Each works off what has arrived and returns its table; given ``every="30 seconds
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldline.operators.run_log import experiment_ids, named_experiments
 from foldline.server import DEFAULT_CONFIG
 from foldline.settings import ServingConfig
 from foldline.sources.upload_folder import dropped_uploads
 from foldline.streaming.latency import track_latency
 from foldline.streaming.metrics import track_last_metrics, track_leaders
+from foldline.streaming.progress import track_progress
 from foldline.streaming.registry import track_aliases
 from foldline.streaming.runner import arriving
 from foldline.streaming.uploads import gate_uploads, serve_uploads
@@ -64,3 +66,19 @@ def stream_latency(
 ) -> DataFrame:
     """Keep daily request counts and latencies current as responses arrive."""
     return track_latency(Workspace(spark, data_dir, out_dir), arriving(spark, inbox, "prediction_log"), every)
+
+
+def stream_progress(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    experiment: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Watch training runs. Without an ``inbox`` it follows the log that training jobs write to ``out_dir``."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    ids = None if experiment is None else experiment_ids(named_experiments(workspace.read("experiments"), experiment))
+    metrics = workspace.run_log().arriving_metrics(ids) if inbox is None else arriving(spark, inbox, "run_metrics")
+    return track_progress(workspace, metrics, every, ids)

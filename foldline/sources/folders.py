@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +15,27 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._make_path(self._path, name))
+
+    def write(self, name: str, text: str) -> None:
+        stream = self._files.create(self._make_path(self._path, name), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        try:
+            stream = self._files.open(self._make_path(self._path, name))
+            try:
+                return stream.readAllBytes().decode()
+            finally:
+                stream.close()
+        except Py4JJavaError as error:
+            raise OSError(f"{self._path}/{name} can't be read.") from error
+
     def uri(self) -> str:
         """The absolute, percent-encoded address, by which any executor finds the folder."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()

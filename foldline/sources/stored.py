@@ -1,12 +1,19 @@
 """Parquet outputs that a job can be stopped in the middle of writing.
 
 Every write goes to a new folder ``commit=<n>`` and counts only once its marker file exists, so readers see
-all of a write or none of it. What earlier jobs wrote is never overwritten or deleted: folders that no longer
-count are listed by ``obsolete_commits`` for the storage's retention rules. A table has one writer at a time.
+all of a write or none of it. Each commit names the commits that make up the table with it, and a hint points to
+the newest, so no reader lists the table's history. Whenever several commits of one level have piled up, they are
+merged into one of the next level. After n writes the table thus lies in about log n folders, and a row has been
+rewritten about log n times.
+
+The data that earlier jobs wrote is never overwritten or deleted: folders that no longer count are listed by
+``obsolete_commits`` for the storage's retention rules. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +21,10 @@ from pyspark.sql.types import StructType
 
 from foldline.sources.folders import Folder
 
-# A commit holds the whole table, further rows, or new versions of keyed rows.
-_WHOLE, _ADDED, _CHANGED = "_COMMIT_WHOLE", "_COMMIT_ADDED", "_COMMIT_CHANGED"
+_MARKER, _LIVE, _HINT = "_COMMITTED", "_LIVE", "_NEWEST"
 _DELETED = "_deleted"
 _MOST_LISTED_VALUES = 1000
-_MOST_MERGED_COMMITS = 32
+_MERGED_AT_ONCE = 8
 # Rows that carry weights or tensors: check page sizes often, keep row groups small, skip dictionaries.
 _WIDE_ROW_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
@@ -27,6 +33,14 @@ _WIDE_ROW_OPTIONS = {
 }
 
 
+class _Commit(NamedTuple):
+    name: str
+    # Whether it holds new versions of keyed rows, and not only further rows.
+    changes: bool
+    # How many merges its rows have been through.
+    level: int
+
+
 @dataclass
 class StoredTable:
     """A table under ``path``.
@@ -56,22 +70,19 @@ class StoredTable:
         commits = _live_commits(self.spark, self.path)
         if not commits:
             return empty_table(self.spark, self.schema)
-        on_disk = StructType(list(self.schema)).add(_DELETED, "boolean").add("commit", "long")
-        rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*commits).where(F.lit(where))
-        if _CHANGED in commits.values():
-            newest = F.max_by(F.struct(*self.schema.names, _DELETED), "commit").alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select("newest.*").where(F.col(_DELETED).isNull())
-        return rows.select(*self.schema.names)
+        return self._scan(commits, where).where(F.col(_DELETED).isNull()).select(*self.schema.names)
 
-    def near(self, rows: DataFrame, column: str) -> Column | bool:
-        """A ``where`` that skips stored files with none of the values that ``rows`` have in ``column``.
+    def near(self, rows: DataFrame, *columns: str) -> Column | bool:
+        """A ``where`` that skips stored files with none of the values that ``rows`` have in the ``columns``."""
+        return among(rows, *columns) if self.exists() else True
 
-        Beyond a thousand values it skips nothing, so it is a hint for the scan and never stands in for a join.
-        """
+    def within(self, rows: DataFrame, column: str) -> Column | bool:
+        """A ``where`` that skips stored files outside the range of values that ``rows`` have in ``column``."""
         if not self.exists():
             return True
-        values = [row[0] for row in rows.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
-        return F.col(column).isin(values) if len(values) <= _MOST_LISTED_VALUES else True
+        ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        low, high = (F.lit(end).cast(self.schema[column].dataType) for end in ends)
+        return F.col(column).between(low, high) | F.col(column).isNull()
 
     def matching(self, rows: DataFrame, column: str) -> DataFrame:
         """The stored rows that share their value of ``column`` with one of ``rows``."""
@@ -83,10 +94,10 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._conformed(rows), _WHOLE)
+        self._commit(self._conformed(rows), beside=[])
 
     def append(self, rows: DataFrame) -> None:
-        self._commit(self._conformed(rows), _ADDED)
+        self._extend(self._conformed(rows), changes=False)
 
     def append_new(self, rows: DataFrame, where: Column | bool = True) -> None:
         """Add one row for each key that isn't stored yet, which makes a repeated load harmless."""
@@ -101,9 +112,7 @@ class StoredTable:
         if replacing is not None:
             gone = self._conformed(replacing).join(changes, list(self.key), "left_anti")
             changes = changes.unionByName(gone.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
-        self._commit(changes, _CHANGED)
-        if len(_live_commits(self.spark, self.path)) > _MOST_MERGED_COMMITS:
-            self.compact()
+        self._extend(changes, changes=True)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reading it no longer merges many."""
@@ -111,7 +120,7 @@ class StoredTable:
 
     def discard_own_obsolete_commits(self) -> None:
         """Free the folders that this very object has written and since replaced."""
-        live = {path.rsplit("/", 1)[1] for path in _live_commits(self.spark, self.path)}
+        live = {commit.name for commit in _live_commits(self.spark, self.path)}
         for name in [name for name in self._written_here if name not in live]:
             Folder(self.spark, f"{self.path}/{name}").discard()
             self._written_here.remove(name)
@@ -119,15 +128,52 @@ class StoredTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"cast(`{field.name}` as {field.dataType.simpleString()})" for field in self.schema])
 
-    def _commit(self, rows: DataFrame, marker: str) -> None:
+    def _scan(self, commits: Sequence[_Commit], where: Column | bool = True) -> DataFrame:
+        """The newest version of each row in these commits, be that a deletion."""
+        on_disk = StructType(list(self.schema)).add(_DELETED, "boolean").add("commit", "long")
+        folders = [f"{self.path}/{commit.name}" for commit in commits]
+        rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders).where(F.lit(where))
+        if not any(commit.changes for commit in commits):
+            return rows.select(*self.schema.names, _DELETED)
+        newest = F.max_by(F.struct(*self.schema.names, _DELETED), "commit").alias("newest")
+        return rows.groupBy(*self.key).agg(newest).select("newest.*")
+
+    def _extend(self, rows: DataFrame, changes: bool) -> None:
+        live = self._commit(rows, _live_commits(self.spark, self.path), changes)
+        while len(live) >= _MERGED_AT_ONCE and live[-_MERGED_AT_ONCE].level == live[-1].level:
+            older, newer = live[:-_MERGED_AT_ONCE], live[-_MERGED_AT_ONCE:]
+            merged = self._scan(newer) if self.sort_by else self._scan(newer).hint("rebalance", *self.partition_by)
+            live = self._commit(merged, older, any(commit.changes for commit in newer), live[-1].level + 1)
+
+    def _commit(self, rows: DataFrame, beside: list[_Commit], changes: bool = False, level: int = 0) -> list[_Commit]:
+        """Make the table consist of ``rows`` and the commits ``beside`` them, and return all its commits."""
         if self.sort_by:
             rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        taken = [int(path.rsplit("=", 1)[1]) for path in Folder(self.spark, self.path).glob("commit=*")]
-        name = f"commit={max(taken, default=0) + 1:010d}"
+        table = Folder(self.spark, self.path)
+        number = _newest_number(table) + 1
+        name = _commit_name(number)
         writer = rows.write.partitionBy(*self.partition_by).options(**(_WIDE_ROW_OPTIONS if self.wide_rows else {}))
         writer.mode("errorifexists").parquet(f"{self.path}/{name}")
         self._written_here.append(name)
-        Folder(self.spark, f"{self.path}/{name}").mark(marker)
+        live, written = [*beside, _Commit(name, changes, level)], Folder(self.spark, f"{self.path}/{name}")
+        written.write(_LIVE, json.dumps(live))
+        # The hint moves first: it may be ahead of the newest finished commit, but is never behind it.
+        table.write(_HINT, name)
+        written.mark(_MARKER)
+        return live
+
+
+def among(rows: DataFrame, *columns: str) -> Column:
+    """A filter on the values that ``rows`` have in the ``columns``, for a scan to skip files by.
+
+    Beyond a thousand values it skips nothing, so it is a hint for the scan and never stands in for a join.
+    """
+    found, wanted = rows.select(*columns).distinct().take(_MOST_LISTED_VALUES + 1), F.lit(True)
+    for column in columns if len(found) <= _MOST_LISTED_VALUES else ():
+        values = {row[column] for row in found}
+        listed = F.col(column).isin(sorted(values - {None}))
+        wanted &= (listed | F.col(column).isNull()) if None in values else listed
+    return wanted
 
 
 def read_stored(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
@@ -135,26 +181,40 @@ def read_stored(spark: SparkSession, path: str, key: Sequence[str] = ()) -> Data
     commits = _live_commits(spark, path)
     if not commits:
         raise FileNotFoundError(f"Nothing has been committed to {path}.")
-    if _CHANGED in commits.values() and not key:
+    if any(commit.changes for commit in commits) and not key:
         raise ValueError(f"{path} holds several versions of its rows, so its key must be given.")
-    schema = spark.read.option("basePath", path).parquet(*commits).drop(_DELETED, "commit").schema
-    return StoredTable(spark, path, schema, key).read()
+    stored = spark.read.option("basePath", path).parquet(*[f"{path}/{commit.name}" for commit in commits])
+    return StoredTable(spark, path, stored.drop(_DELETED, "commit").schema, key).read()
 
 
 def obsolete_commits(spark: SparkSession, path: str) -> list[str]:
     """A table's folders that were replaced, or left unfinished by a stopped job. No reader looks at them."""
-    return sorted(set(Folder(spark, path).glob("commit=*")) - set(_live_commits(spark, path)))
-
-
-def _live_commits(spark: SparkSession, path: str) -> dict[str, str]:
-    """The marker of each folder that counts, oldest first."""
-    commits = {}
-    for marker_path in Folder(spark, path).glob("commit=*/_COMMIT_*"):
-        folder, marker = marker_path.rsplit("/", 1)
-        if marker == _WHOLE:
-            commits.clear()
-        commits[folder] = marker
-    return commits
+    live = {commit.name for commit in _live_commits(spark, path)}
+    return [folder for folder in Folder(spark, path).glob("commit=*") if folder.rsplit("/", 1)[1] not in live]
+
+
+def _commit_name(number: int) -> str:
+    return f"commit={number:010d}"
+
+
+def _newest_number(table: Folder) -> int:
+    """The highest number taken, be it by a stopped write. The folders are listed only if the hint is unusable."""
+    try:
+        number = int(table.read(_HINT).removeprefix("commit=")) if table.exists() else 0
+    except (OSError, ValueError):
+        number = max((int(folder.rsplit("=", 1)[1]) for folder in table.glob("commit=*")), default=0)
+    while table.has(_commit_name(number + 1)):
+        number += 1
+    return number
+
+
+def _live_commits(spark: SparkSession, path: str) -> list[_Commit]:
+    """The commits that count, oldest first."""
+    table = Folder(spark, path)
+    for name in map(_commit_name, range(_newest_number(table), 0, -1)):
+        if table.has(f"{name}/{_MARKER}"):
+            return [_Commit(*fields) for fields in json.loads(table.read(f"{name}/{_LIVE}"))]
+    return []
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

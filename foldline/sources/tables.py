@@ -34,6 +34,7 @@ SCHEMAS = {
     # A table of purely dense networks may leave conv_layers out; it then reads as null.
     "saved_models": f"run_id string, image_size int, conv_layers {LAYERS}, layers {LAYERS}",
     "run_artifacts": "run_id string, rel_path string, size_bytes bigint, content binary",
+    "loose_models": "run_id string, rel_path string, content binary",
     "registry_events": (
         "event_id bigint, model_name string, occurred_at timestamp_ntz, op string, run_id string, "
         "keep_prev boolean, clear_challenger boolean"

@@ -15,7 +15,10 @@ from foldline.session import concurrently, materialize
 from foldline.sources.tables import FIRST_OWN_ID
 from foldline.workspace import Workspace, utc_now
 
-_ALIASES = "model_name string, n_versions bigint, champion bigint, challenger bigint, prev_champion bigint"
+_ALIASES = (
+    "model_name string, n_versions bigint, champion bigint, challenger bigint, prev_champion bigint, "
+    "last_call struct<occurred_at: timestamp_ntz, event_id: bigint>"
+)
 _PROMOTIONS = "event_id bigint, model_name string, promoted boolean, old_champion bigint, new_champion bigint"
 
 
@@ -32,26 +35,36 @@ class Registry:
         self.aliases = workspace.table("registry_aliases", _ALIASES, ["model_name"])
         self.promotions = workspace.table("registry_promotions", _PROMOTIONS, ["event_id"])
 
-    def events(self) -> DataFrame:
-        """The stored calls, and those of the input table, which the next change will copy to the log."""
-        return self.log.read().unionByName(self._uncopied())
+    def state(self) -> DataFrame:
+        """Every model's number of versions and its aliases, as stored."""
+        return self.aliases.read().drop("last_call")
 
     def refresh(self, events: DataFrame) -> DataFrame:
         """Bring the aliases of the models in ``events``, which hold all their calls, up to date. Returns the replay."""
         history = registry.replay(events)
-        self.aliases.upsert(registry.state(history))
+        self.aliases.upsert(registry.dated_state(history))
         return history
 
+    def catch_up(self) -> None:
+        """Copy the calls of the input table to the log, and bring every model's aliases up to date."""
+        if not (uncopied := self._uncopied()).isEmpty():
+            self.log.append(uncopied)
+        if self.log.exists():
+            self.refresh(self.log.read())
+
     def absorb(self, arrived: DataFrame) -> None:
-        """Take in calls made elsewhere. However late they are, they take their place in their model's history."""
-        self.log.append_new(_made_elsewhere(arrived), self.log.near(arrived, "model_name"))
-        self.refresh(self.log.matching(arrived, "model_name"))
+        """After ``catch_up``, take in calls made elsewhere.
 
-    def catch_up(self) -> None:
-        """Take in the calls of the input table, if there is one."""
-        given = self.workspace.given("registry_events", optional=True)
-        if not given.isEmpty():
-            self.absorb(given)
+        A model goes on from its stored aliases. Only if one of its calls is late is its history read and replayed.
+        """
+        self.log.append_new(_made_elsewhere(arrived), self.log.within(arrived, "occurred_at"))
+        firsts = arrived.groupBy("model_name").agg(F.min(registry.call_order()).alias("first_call"))
+        known = materialize(self.aliases.read(self.aliases.near(arrived, "model_name")).join(firsts, "model_name"))
+        in_order = F.col("first_call") > F.col("last_call")
+        events, late = arrived, known.where(~in_order)
+        if not late.isEmpty():
+            events = arrived.unionByName(self.log.matching(late, "model_name").drop("experiment_id"))
+        self.aliases.upsert(registry.state_after(known.where(in_order), events))
 
     def register(self, picks: DataFrame, model_name: str, op: str = registry.REGISTER) -> DataFrame:
         """Register (experiment_id, created_at, run_id) rows, oldest experiment first, each run only once.
@@ -59,39 +72,37 @@ class Registry:
         Returns (experiment_id, run_id, version, alias) of all that were ever registered here under the name.
         """
         own = F.col("model_name") == model_name
-        new = picks.join(self.events().where(own), ["experiment_id", "run_id"], "left_anti")
+        new = picks.join(self.log.read(own), ["experiment_id", "run_id"], "left_anti")
         calls = new.select("experiment_id", "created_at", "run_id", F.lit(model_name).alias("model_name"))
         self._append(calls.withColumn("op", F.lit(op)), ["created_at", "experiment_id"])
-        registered = self.refresh(self.log.read(own)).dropna(subset="experiment_id")
+        registered = self.refresh(self.log.read()).where(own).dropna(subset="experiment_id")
         return registered.select("experiment_id", "run_id", "version", F.col("alias_given").alias("alias"))
 
-    def promote(self, model_names: Sequence[str] | None, keep_prev: bool, clear_challenger: bool) -> DataFrame:
-        """Make the challengers of these models, or of all, champion. Returns the models that had one."""
-        chosen = F.lit(True) if model_names is None else F.col("model_name").isin(list(model_names))
-        self.refresh(self.events())
-        challenged = self.aliases.read(chosen).dropna(subset=registry.CHALLENGER).select("model_name")
+    def promote(self, models: DataFrame, keep_prev: bool = True, clear_challenger: bool = True) -> None:
+        """Make the challenger of each ``model_name`` champion."""
         options = {"op": registry.PROMOTE, "keep_prev": keep_prev, "clear_challenger": clear_challenger}
-        self._append(challenged.withColumns({name: F.lit(value) for name, value in options.items()}), ["model_name"])
-        history = materialize(registry.replay(self.log.read(chosen)))
+        calls = models.select("model_name", *[F.lit(value).alias(name) for name, value in options.items()])
+        self._append(calls, ["model_name"])
+        history = materialize(registry.replay(self.log.read()))
         concurrently(
             self.workspace.spark,
-            lambda: self.aliases.upsert(registry.state(history).join(challenged, "model_name", "left_semi")),
+            lambda: self.aliases.upsert(registry.dated_state(history)),
             lambda: self.promotions.append_new(registry.promotions(history)),
         )
-        return challenged
 
     def _append(self, calls: DataFrame, order: Sequence[str]) -> None:
-        """Commit calls, in this order, after every call that the log holds."""
-        last_id, moment = self.events().agg(
+        """Commit the input table's uncopied calls, and then ``calls``, in this order, after all that the log holds."""
+        uncopied = materialize(self._uncopied())
+        last_id, moment = self.log.read().unionByName(uncopied).agg(
             F.zeroifnull(F.max("event_id")), F.greatest(F.max("occurred_at"), utc_now()).cast("string")
         ).first()
         first_id = max(last_id + 1, FIRST_OWN_ID)
         stamps = {"event_id": first_id + F.col("position"), "occurred_at": F.lit(moment).cast("timestamp_ntz")}
         stamped = Ordered.by(calls, [], order).numbered("position").withColumns(stamps)
-        self.log.append(self._uncopied().distinct().unionByName(stamped, allowMissingColumns=True))
+        self.log.append(uncopied.unionByName(stamped, allowMissingColumns=True))
 
     def _uncopied(self) -> DataFrame:
-        return self.log.unseen(_made_elsewhere(self.workspace.given("registry_events", optional=True)))
+        return self.log.unseen(_made_elsewhere(self.workspace.given("registry_events", optional=True))).distinct()
 
 
 def _made_elsewhere(events: DataFrame) -> DataFrame:

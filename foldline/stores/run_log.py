@@ -1,5 +1,6 @@
 """The stored run log: one record per run, tag, parameter and logged value."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,14 @@ def _shelf(experiment_id: Column | str) -> Column:
     return F.pmod(F.xxhash64(experiment_id), F.lit(_SHELVES))
 
 
-def of_experiment(experiment_id: int) -> Column:
-    """A ``where`` for any of the log's tables that reads one experiment's shelf and row groups only."""
-    wanted = F.lit(experiment_id).cast("bigint")
-    return (F.col("shelf") == _shelf(wanted)) & (F.col("experiment_id") == wanted)
+def of_experiment(*experiment_ids: int) -> Column:
+    """A ``where`` for any of the log's tables that reads only these experiments' shelves and row groups."""
+    wanted = [F.lit(experiment_id).cast("bigint") for experiment_id in experiment_ids]
+    return F.col("shelf").isin(list(map(_shelf, wanted))) & F.col("experiment_id").isin(wanted)
+
+
+def _shelved(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", _shelf("experiment_id"))
 
 
 class RunLog:
@@ -40,25 +45,39 @@ class RunLog:
 
     def load(self, runs: DataFrame, metrics: DataFrame | None = None) -> None:
         """Merge an increment. Each table ignores what it already has, so a stopped load can be repeated."""
-        runs = self._without_outdated(runs.withColumn("shelf", _shelf("experiment_id")))
+        runs = self._without_outdated(_shelved(runs))
         writes = [
             partial(self.runs.upsert, runs),
             partial(self.tags.upsert, runs.select("*", F.explode("tags"))),
             partial(self.params.upsert, runs.select("*", F.explode("params"))),
         ]
         if metrics is not None:
-            writes.append(partial(self._add_metrics, metrics.withColumn("shelf", _shelf("experiment_id"))))
+            writes.append(partial(self.add_metrics, metrics))
         concurrently(self.spark, *writes)
 
+    def add_metrics(self, metrics: DataFrame) -> None:
+        """Append the rows that aren't stored yet. Copies are looked for only in their experiments and span of time."""
+        shelved, table = _shelved(metrics), self.metrics
+        nearby = F.lit(table.near(shelved, "shelf", "experiment_id")) & table.within(shelved, "logged_at")
+        table.append_new(shelved, nearby)
+
+    def arriving_metrics(self, experiment_ids: Sequence[int] | None = None) -> DataFrame:
+        """The metrics of these experiments, or of all, as a stream. Merged commits bring their rows once more."""
+        stream = self.spark.readStream.schema(SCHEMAS["run_metrics"]).option("recursiveFileLookup", True)
+        if experiment_ids is None:
+            return stream.parquet(f"{self.metrics.path}/commit=*")
+        wanted = self.spark.range(1).select(F.explode(F.lit(list(experiment_ids)).cast("array<bigint>")))
+        shelves = ",".join(str(row[0]) for row in wanted.select(_shelf("col")).distinct().collect())
+        shelved = stream.parquet(f"{self.metrics.path}/commit=*/shelf={{{shelves}}}")
+        return shelved.where(F.col("experiment_id").isin(list(experiment_ids)))
+
     def _without_outdated(self, runs: DataFrame) -> DataFrame:
-        """Drop what was said of a run before its stored end, so that a late replay can't reopen it."""
-        ended = self.runs.read().select(F.col("run_id").alias("stored_id"), F.col("ended_at").alias("stored_end"))
-        outdated = F.coalesce(F.col("ended_at") < F.col("stored_end"), F.col("stored_end").isNotNull())
+        """Drop what was said of a run before its stored end, so that only a later start can reopen it."""
+        stored = self.runs.read(self.runs.near(runs, "shelf", "experiment_id"))
+        ended, end = stored.selectExpr("run_id as stored_id", "ended_at as stored_end"), F.col("stored_end")
+        outdated = F.coalesce(F.col("ended_at") < end, F.col("started_at") <= end, end.isNotNull())
         return runs.join(ended, (F.col("run_id") == F.col("stored_id")) & outdated, "left_anti")
 
-    def _add_metrics(self, metrics: DataFrame) -> None:
-        self.metrics.append_new(metrics, self.metrics.near(metrics, "shelf"))
-
     def whole_runs(self, where: Column | bool = True) -> DataFrame:
         """The runs with their tags and parameters as maps, in the shape of the ``runs`` table."""
         runs = self.runs.read(where).drop("shelf")

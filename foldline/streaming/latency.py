@@ -9,6 +9,7 @@ from foldline.workspace import Workspace
 
 _KEY = ["day", *ROUTE]
 _COMMON = "day date, model_name string, served_alias string, batch_id bigint"
+_REQUEST = "request_id string, latency_ms double"
 _SUMS = "n_requests bigint, n_timed bigint, sum_ms double, max_ms double"
 
 
@@ -18,7 +19,8 @@ def track_latency(workspace: Workspace, responses: DataFrame, every: str | None
     A watermark would drop late responses, and without one Spark would hold every request id in memory. So ids
     go to a stored ledger with the batch that first brought them, and each batch is added to the sums once.
     """
-    ledger = workspace.table("latency/ledger", f"{_COMMON}, request_id string, latency_ms double", ["request_id"])
+    by_day = {"partition_by": ["day"], "sort_by": ["batch_id", "request_id"]}
+    ledger = workspace.table("latency/ledger", f"{_COMMON}, {_REQUEST}", ["request_id"], **by_day)
     daily = workspace.table("latency/daily", f"{_COMMON}, {_SUMS}", _KEY)
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -27,7 +29,7 @@ def track_latency(workspace: Workspace, responses: DataFrame, every: str | None
         if not stored.where(this_batch).isEmpty():
             return
         ledger.append_new(batch.withColumn("batch_id", F.lit(batch_id)), days)
-        increments = ledger.read(this_batch).groupBy(*_KEY, "batch_id").agg(
+        increments = ledger.read(this_batch & days).groupBy(*_KEY, "batch_id").agg(
             F.count("*").alias("n_requests"),
             F.count("latency_ms").alias("n_timed"),
             F.sum("latency_ms").alias("sum_ms"),

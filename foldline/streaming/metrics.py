@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from foldline.operators import run_log, selection
 from foldline.operators.selection import DEFAULT_RULES, SelectionRules
 from foldline.session import materialize
+from foldline.sources.stored import among
 from foldline.streaming.runner import consume
 from foldline.workspace import Workspace
 
@@ -28,14 +29,16 @@ def track_leaders(
     workspace: Workspace, metrics: DataFrame, every: str | None = None, rules: SelectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Keep every experiment's best configurations, rescoring only the experiments that a batch touches."""
-    results = workspace.table("leaderboard/results", _RESULTS, ["run_id"])
+    results = workspace.table("leaderboard/results", _RESULTS, ["run_id"], sort_by=["experiment_id"])
     board = workspace.table("leaderboard/leaders", _LEADERS, ["experiment_id", "architecture"])
     runs = workspace.read("runs")
 
     def rescore(changed: DataFrame, _: int) -> None:
-        changed = materialize(runs.select("run_id", "experiment_id").join(changed, "run_id"))
+        owners = runs.where(among(changed, "run_id")).select("run_id", "experiment_id")
+        changed = materialize(owners.join(changed, "run_id"))
         results.upsert(changed)
-        touched = selection.run_results(runs, results.matching(changed, "experiment_id"))
+        rivals = runs.where(among(changed, "experiment_id"))
+        touched = selection.run_results(rivals, results.matching(changed, "experiment_id"))
         board.upsert(materialize(selection.leaders(touched, rules)), replacing=board.matching(changed, "experiment_id"))
 
     consume(workspace, "leaderboard", selection.last_results(metrics, rules), rescore, every)

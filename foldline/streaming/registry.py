@@ -10,10 +10,10 @@ from foldline.workspace import Workspace
 def track_aliases(workspace: Workspace, events: DataFrame, every: str | None = None) -> DataFrame:
     """Keep the alias table current, starting from the calls in the input table, and return it.
 
-    One late registration renumbers all later versions, so a model's aliases aren't enough state to go on from.
-    Each batch is added to the stored log instead, and only the models in it are replayed.
+    One late registration renumbers all later versions, so every batch is also added to the stored log, from which
+    a model with a late call is replayed.
     """
     store = Registry(workspace)
     store.catch_up()
     consume(workspace, "registry", events, lambda batch, _: store.absorb(batch), every)
-    return store.aliases.read()
+    return store.state()

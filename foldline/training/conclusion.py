@@ -13,7 +13,7 @@ from foldline.training.experiment import Experiment, as_metrics, as_runs
 
 
 def conclude(experiment: Experiment, trained: DataFrame, model_name: str, rules: SelectionRules) -> DataFrame:
-    """Compare and log the finalists among ``trained`` runs, and export and register the winner.
+    """Compare and log the finalists among ``trained`` runs, and register the winner with its class names.
 
     Returns each finalist's run_id and macro_auc, with version and alias for the winner.
     """
@@ -38,11 +38,11 @@ def conclude(experiment: Experiment, trained: DataFrame, model_name: str, rules:
 
 
 def _release(experiment: Experiment, winner: DataFrame, model_name: str) -> DataFrame:
-    """The files come first, so that a registered version can always be served."""
+    """The class names come first, so that a registered version can always be served."""
     workspace = experiment.workspace
-    winner = materialize(winner.join(experiment.row, "experiment_id"))
-    files = workspace.additions("run_artifacts", wide_rows=True)
-    files.upsert(artifacts.exports(artifacts.as_onnx(winner)).union(artifacts.label_documents(winner)))
+    winner = materialize(winner.drop("network").join(experiment.row, "experiment_id"))
+    files = workspace.additions("run_artifacts")
+    files.upsert(artifacts.label_documents(winner))
     undecided = experiment.row.join(winner, "experiment_id", "left_anti").select("experiment_id", "experiment_name")
     registered, *_ = concurrently(
         workspace.spark,

@@ -13,7 +13,7 @@ from foldline.session import scratch_dir
 from foldline.sources.folders import Folder
 from foldline.sources.stored import StoredTable, empty_table
 from foldline.sources.tables import SCHEMAS, read_table, table_path
-from foldline.stores.run_log import RunLog
+from foldline.stores.run_log import RunLog, of_experiment
 
 log = logging.getLogger("foldline")
 
@@ -31,6 +31,8 @@ _KEYS = {
 }
 # An input row is hidden by stored rows that equal it in these columns; a rebuilt dataset hides all of the old one.
 _HIDDEN_BY = _KEYS | {"dataset_files": ["dataset"]}
+# Where serving and merging keep responses. Like the input table, they may repeat one another's.
+_RESPONSE_TABLES = ("serving/responses", "predictions")
 
 
 def utc_now() -> Column:
@@ -62,16 +64,19 @@ class Workspace:
             return empty_table(self.spark, StructType.fromDDL(SCHEMAS[name]))
         return read_table(self.spark, self.data_dir, name)
 
-    def read(self, name: str, optional: bool = False) -> DataFrame:
-        """An input table together with what jobs have added to it."""
-        added = self._added(name)
-        given = self.given(name, optional or added is not None)
-        if added is None:
-            return given
-        if name in _HIDDEN_BY:
-            hiding = added.select(*_HIDDEN_BY[name]).distinct()
-            given = given.join(hiding, _HIDDEN_BY[name], "left_anti").select(*given.columns)
-        return given.union(added.select(*given.columns))
+    def read(self, name: str, optional: bool = False, experiment_ids: Sequence[int] | None = None) -> DataFrame:
+        """An input table together with what jobs have added to it.
+
+        With ``experiment_ids``, only these experiments' part of the stored run log is read.
+        """
+        added = self._added(name, True if experiment_ids is None else of_experiment(*experiment_ids))
+        rows = self.given(name, optional or bool(added))
+        for stored in added:
+            if name in _HIDDEN_BY:
+                hiding = stored.select(*_HIDDEN_BY[name]).distinct()
+                rows = rows.join(hiding, _HIDDEN_BY[name], "left_anti").select(*rows.columns)
+            rows = rows.union(stored.select(*rows.columns))
+        return rows
 
     def table(self, name: str, schema: StructType | str, key: Sequence[str] = (), **layout) -> StoredTable:
         return StoredTable(self.spark, self.path(name), schema, key, **layout)
@@ -97,16 +102,16 @@ class Workspace:
             log.warning("%s: %d, listed in %s", name.replace("_", " "), count, self.path(f"reports/{name}"))
         return reported
 
-    def _added(self, name: str) -> DataFrame | None:
+    def _added(self, name: str, in_run_log: Column | bool) -> list[DataFrame]:
         if self._out_dir is None:
-            return None
+            return []
+        stored = self.run_log()
         if name == "runs":
-            stored = self.run_log()
-            return stored.whole_runs() if stored.runs.exists() else None
+            return [stored.whole_runs(in_run_log)] if stored.runs.exists() else []
         if name == "run_metrics":
-            table = self.run_log().metrics
-        elif name in _KEYS:
-            table = self.additions(name)
+            return [stored.metrics.read(in_run_log)] if stored.metrics.exists() else []
+        if name == "prediction_log":
+            tables = [self.table(place, SCHEMAS[name]) for place in _RESPONSE_TABLES]
         else:
-            return None
-        return table.read() if table.exists() else None
+            tables = [self.additions(name)] if name in _KEYS else []
+        return [table.read() for table in tables if table.exists()]

@@ -4,6 +4,7 @@ import pytest
 
 from foldline import cli
 from foldline.settings import ServingConfig, TrainingConfig
+from foldline.workspace import Workspace
 from tests.support import assert_rows, tinted
 
 CONF = Path(__file__).parents[1] / "conf"
@@ -21,7 +22,7 @@ def test_unknown_modes_and_options_fail(arguments):
 
 def test_example_settings_load():
     assert TrainingConfig.from_file(CONF / "training.yaml").learning_rates == [0.0001, 0.001]
-    assert ServingConfig.from_file(CONF / "serving.yaml").runtime == "ort"
+    assert ServingConfig.from_file(CONF / "serving.yaml").runtime == "saved"
 
 
 def test_from_a_folder_of_pictures_to_served_answers(spark, tmp_path):
@@ -43,3 +44,5 @@ def test_from_a_folder_of_pictures_to_served_answers(spark, tmp_path):
     run("stream_serve", "--config", CONF / "serving.yaml", *inbox, "--save", tmp_path / "answers")
     best = spark.read.parquet(f"{tmp_path}/answers").where("position = 1")
     assert_rows(best.select("class_name", "served_alias"), [(name, "champion") for name in colours])
+    params = Workspace(spark, tmp_path / "tree", tmp_path / "out").run_log().params.read()
+    assert_rows(params.where("key = 'config_file'").select("value"), [(str(CONF / "training.yaml"),)])

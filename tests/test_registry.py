@@ -2,10 +2,14 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from foldline.operators import registry
 from foldline.plans import registry as plans
-from foldline.sources.stored import read_stored
+from foldline.plans import selection
+from foldline.sources.stored import StoredTable, read_stored
+from foldline.stores.registry import Registry
+from foldline.workspace import Workspace
 from tests import brute_force
 from tests.odd_tables import registry_events
 from tests.support import assert_rows, at, frame, load, two_challenged_models, write_tables
@@ -27,6 +31,11 @@ def test_every_short_history_equals_a_loop(spark):
     events = frame(spark, "registry_events", rows)
     assert_rows(registry.state(registry.replay(events)), replayed_in_a_loop(events))
 
+    is_earlier = F.col("event_id") % 5 < F.pmod(F.hash("model_name"), 5)
+    earlier = registry.dated_state(registry.replay(events.where(is_earlier)))
+    continued = registry.state_after(earlier, events.where(~is_earlier))
+    assert_rows(continued.drop("last_call"), replayed_in_a_loop(events))
+
 
 @pytest.mark.parametrize("seed", range(4))
 def test_a_history_may_span_many_tasks(spark, like_a_large_table, seed):
@@ -49,7 +58,7 @@ def test_promotion_takes_names_and_options(spark, tmp_path):
 
 def test_a_stopped_promotion_is_completed_but_not_repeated(spark, tmp_path, stopped_at):
     data, out = two_challenged_models(tmp_path), tmp_path / "out"
-    with stopped_at("registry_aliases", nth=2):
+    with stopped_at("registry_aliases"):
         plans.promote_challengers(spark, data, out)
     assert_rows(plans.promote_challengers(spark, data, out), [(name, False, 2, 1, None) for name in "ab"])
     recorded = read_stored(spark, f"{out}/registry_promotions").select("model_name", "old_champion", "new_champion")
@@ -109,3 +118,48 @@ def test_class_changes_between_versions(spark, small_data):
         for version, (before, now) in enumerate(zip([[], *names], names), start=1):
             expected.append((name, version, len(now), before != now if before and now else None))
     assert_rows(plans.version_class_changes(spark, small_data).drop("run_id", "classes_digest"), expected)
+
+
+def test_only_a_late_call_has_its_models_history_read(spark, tmp_path, monkeypatch):
+    store, replayed, matching = Registry(Workspace(spark, two_challenged_models(tmp_path))), [], StoredTable.matching
+
+    def watch(table: StoredTable, rows, column: str):
+        replayed.extend(row.model_name for row in rows.collect())
+        return matching(table, rows, column)
+
+    store.catch_up()
+    monkeypatch.setattr(StoredTable, "matching", watch)
+    calls = [(10, "a", at(9), "promote"), (11, "b", at(-1), "register"), (12, "c", at(0), "register")]
+    store.absorb(frame(spark, "registry_events", calls))
+    assert replayed == ["b"]
+    assert_rows(store.state(), [("a", 2, 2, None, 1), ("b", 3, 1, 3, None), ("c", 1, 1, None, None)])
+
+
+def test_registering_leaves_the_aliases_of_every_model(spark, small_data, tmp_path):
+    selection.select_and_register(spark, small_data, tmp_path)
+    workspace = Workspace(spark, small_data, tmp_path)
+    assert_rows(Registry(workspace).state(), replayed_in_a_loop(workspace.read("registry_events")))
+
+
+def test_the_gate_promotes_only_better_challengers_and_only_once(spark, tmp_path, stopped_at):
+    contests = {"better": ["poor", "good"], "worse": ["good", "poor"], "tie": ["good", "good"], "blind": ["gone", "good"]}
+    calls = [(name, "register", run_id) for name, runs in contests.items() for run_id in runs]
+    calls += [("alone", "register_manual", "poor"), ("settled", "register", "good")]
+    events = [(n, name, at(n), op, run_id) for n, (name, op, run_id) in enumerate(calls)]
+    logits = [(run_id, "test", n, n, [0.5, sign * n]) for run_id, sign in (("good", 1), ("poor", -1)) for n in (0, 1)]
+    data, out = write_tables(tmp_path, registry_events=events, eval_logits=logits), tmp_path / "out"
+    expected = [
+        ("better", 1, 2, 0.0, 1.0, "promoted", 2, None, 1),
+        ("alone", None, 1, None, 0.0, "promoted", 1, None, None),
+        ("worse", 1, 2, 1.0, 0.0, "kept", 1, 2, None),
+        ("tie", 1, 2, 1.0, 1.0, "kept", 1, 2, None),
+        ("blind", 1, 2, None, 1.0, "unscored", 1, 2, None),
+    ]
+    assert_rows(plans.promotion_gate(spark, data), expected)
+    assert_rows(plans.promotion_gate(spark, data, model_names=["better"]), expected[:1])
+    with stopped_at("registry_aliases"):
+        plans.promotion_gate(spark, data, out)
+    assert_rows(plans.promotion_gate(spark, data, out), expected[2:])
+    assert_rows(read_stored(spark, f"{out}/promotion_decisions", ["model_name"]), [row[:6] for row in expected])
+    assert_rows(plans.promotion_history(spark, data, out).select("model_name"), [("better",), ("alone",)])
+    assert Registry(Workspace(spark, data, out)).state().count() == 6

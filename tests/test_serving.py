@@ -1,6 +1,7 @@
 import math
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from foldline.plans import serving
@@ -8,7 +9,7 @@ from foldline.settings import ServingConfig
 from foldline.sources.stored import read_stored
 from tests import brute_force
 from tests.odd_tables import NAN
-from tests.support import assert_rows, at, load, two_challenged_models, write_tables
+from tests.support import assert_rows, at, load, png, two_challenged_models, write_tables
 
 
 class Expected:
@@ -110,3 +111,37 @@ def test_percentiles_are_latencies_of_nearly_the_right_rank(spark, tmp_path):
     assert (row.n_timed, row.max_ms) == (60_000, 60_000)
     for share, found in zip((0.5, 0.95, 0.99), (row.p50_ms, row.p95_ms, row.p99_ms)):
         assert found == math.floor(found) and abs(found / 60_000 - share) <= 0.001
+
+
+def test_monitoring_sees_served_and_merged_answers_once(spark, small_data, tmp_path):
+    logged = len({row["request_id"] for row in load(small_data, "prediction_log")})
+    answered = serving.score_uploads(spark, small_data, tmp_path).where("position = 1").count()
+    serving.merge_predictions(spark, small_data, tmp_path)
+    for report in (serving.ab_report, serving.stale_serving_audit):
+        assert sum(row.n_requests for row in report(spark, small_data, tmp_path).collect()) == logged + answered > logged
+
+
+def test_drift_compares_each_day_with_the_served_versions_train_pictures(spark, tmp_path):
+    def shade(level: int) -> bytes:
+        return png(np.array([[[level, level, level + 2]]]))
+
+    places = [("fold0/train", 1), ("fold1/train", 1), ("train", 2), ("train", 3), ("train", None), ("fold0/val", 4)]
+    sent = [(0, None, 5), (0, "best_model", 10), (0, None, 90), (86_400, None, 20), (0, "unknown", 7)]
+    uploads = [(n, at(time), model, None, "image/png", shade(level)) for n, (time, model, level) in enumerate(sent)]
+    data = write_tables(
+        tmp_path,
+        uploads=[*uploads, uploads[0], (8, at(0), None, None, "text/plain", shade(0)), (9, at(0), None, None, "image/png", b"")],
+        registry_events=[(1, "best_model", at(0), "register", "r"), (2, "best_model", at(1), "register", "other")],
+        runs=[("r", 1)],
+        experiments=[(1, "e", "d")],
+        dataset_files=[("d", f"{subset}/a/{n}.jpg", file_id) for n, (subset, file_id) in enumerate(places)],
+        corpus_files=[(n, "", "", at(0), content) for n, content in enumerate([shade(10), shade(20), b"", shade(0)], 1)],
+    )
+    assert_rows(
+        serving.upload_drift_report(spark, data),
+        [
+            ("best_model", at(0).date(), "d", 3, 2, 35.0, 15.0, 1, 1 / 3),
+            ("best_model", at(86_400).date(), "d", 1, 2, 20.0, 15.0, 0, 0.5),
+            ("unknown", at(0).date(), None, 1, 0, 7.0, None, None, None),
+        ],
+    )

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from foldline import session
 from foldline.plans import datasets, run_log, serving
+from foldline.sources import stored
 from foldline.sources.files import list_files, read_lines, write_files
+from foldline.sources.folders import Folder
+from foldline.sources.metric_files import with_metric_path
 from foldline.sources.stored import StoredTable, obsolete_commits, read_stored
 from foldline.sources.tables import FIRST_OWN_ID
 from foldline.stores.run_log import of_experiment
@@ -55,7 +58,31 @@ def test_only_a_writers_own_commits_are_ever_removed(spark, table):
     table.replace(rows)
     table.replace(rows)
     table.discard_own_obsolete_commits()
-    assert [folder.name[-1] for folder in sorted(Path(table.path).iterdir())] == ["1", "3"]
+    assert [folder.name[-1] for folder in sorted(Path(table.path).glob("commit=*"))] == ["1", "3"]
+
+
+def test_many_small_writes_leave_few_files_to_read_and_list_no_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "_MERGED_AT_ONCE", 3)
+    monkeypatch.setattr(Folder, "glob", lambda *_: pytest.fail("the history was listed"))
+    expected, files_read = {}, []
+    for n in range(28):
+        added, changed = (StoredTable(spark, f"{tmp_path}/{name}", SCHEMA, ["id"]) for name in ("added", "changed"))
+        row = spark.sql(f"select {n % 5} as id, 'a' as part, {n}d as value")
+        gone = changed.read(F.col("id") == (n + 2) % 5)
+        session.concurrently(spark, lambda: added.append(row), lambda: changed.upsert(row, replacing=gone))
+        expected = {key: value for key, value in expected.items() if key != (n + 2) % 5} | {n % 5: float(n)}
+        files_read += [len(table.read().inputFiles()) for table in (added, changed)]
+    assert max(files_read) <= 8
+    assert_rows(added.read().select("value"), [(float(n),) for n in range(28)])
+    assert_rows(changed.read().select("id", "value"), list(expected.items()))
+
+
+def test_a_torn_hint_only_costs_a_listing(spark, table):
+    rows = frame(spark, SCHEMA, [(1, "a", 1.0)])
+    table.append(rows)
+    Path(table.path, "_NEWEST").write_text("comm")
+    table.append(rows)
+    assert_rows(table.read(), rows.union(rows))
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -108,6 +135,18 @@ def test_metric_import_sets_malformed_lines_aside(spark, tmp_path):
     assert newest.logged_at.isoformat() == "1970-01-01T00:00:03.001000"
 
 
+def test_imported_metrics_of_any_name_reach_the_reports(spark, tmp_path):
+    names = ["val_loss", "a", "a/b", "a/b/c", "a//b", "/", "", ".", "x/..", "5%", "%_", "..."]
+    data, out = write_tables(tmp_path / "data"), tmp_path / "out"
+    for run_id in ("first", "second", "first"):
+        metrics = frame(spark, "run_metrics", [(run_id, 1, name) for name in names])
+        write_files(with_metric_path(metrics).withColumn("content", F.lit("0 0.5 3\n")), f"{tmp_path}/{run_id}")
+        run_log.import_metric_files(spark, f"{tmp_path}/{run_id}", out)
+    expected = [(run_id, name) for run_id in ("first", "second") for name in names]
+    assert_rows(Workspace(spark, data, out).read("run_metrics").select("run_id", "metric"), expected)
+    assert_rows(run_log.learning_curves(spark, data, out).select("run_id"), [("first",), ("second",)])
+
+
 def test_run_log_loads_survive_stops_and_replays(spark, tmp_path, stopped_at):
     def increment(name: str, status: str, ended_at, tags: dict, values: list[float]) -> str:
         runs = [("r", 1, "name", status, at(0), ended_at, tags), ("other", 2, None, "FAILED", at(0))]
