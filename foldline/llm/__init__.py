@@ -2,7 +2,7 @@
 
 Operators take a DataFrame with ``doc_id`` and ``text``, and share these rules:
 
-- A null text counts as an empty one, and every text is read whole.
+- Every text is read whole. A null one counts as empty, and bytes that are not UTF-8 as replacement characters.
 - ``doc_id`` may be null or repeated. Rows are told apart by id and text together.
 - Other columns may have any name. One that is named like a result column is replaced by it.
 - An empty table gives an empty result with the usual columns.

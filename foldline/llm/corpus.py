@@ -25,7 +25,7 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def doc_key() -> Column:

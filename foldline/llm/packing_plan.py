@@ -31,7 +31,8 @@ def plan_packing(histogram: np.ndarray) -> list[Pattern]:
     combinations = filling_combinations(len(histogram) - 1, partial > 0)
     repeats = solve_repeats(combinations, partial)
     order = np.argsort(-repeats, kind="stable")
-    plans = [list(_rounded_plan(combinations[order], whole(repeats[order]), histogram)) for whole in (np.rint, np.floor)]
+    combinations, repeats = combinations[order], repeats[order]
+    plans = [list(_rounded_plan(combinations, whole(repeats), histogram)) for whole in (np.rint, np.floor)]
     return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
 
 

@@ -6,6 +6,7 @@ dictionary words cover, the path of its document and the words around it. It is
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -44,13 +45,13 @@ _ASSIGNMENT = r"""(?i:key|passw(?:or)?d|pwd|secret|token)["']? ?[:=] ?["']?([^\s
 _CANDIDATES = re.compile(f"({_RUN}=?=?)"), re.compile(_ASSIGNMENT)
 _ORDINARY_WORD = re.compile(r"[A-Za-z][a-z-]*")
 _NAME_PART = re.compile(r"[A-Z]?[^\W\dA-Z_]+\d*|[A-Z]+\d*")
-_FOUND = "start long, value string, before string, after string"
+_FOUND = "array<struct<start: long, value: string, before: string, after: string>>"
 
 
 def find_candidates(docs: DataFrame, path: Column | None = None, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``keys``, ``path``, ``start`` (in code points from 0), ``value``, and the text ``before`` and ``after`` it."""
     path = (F.lit(None) if path is None else path).cast("string").alias("path")
-    found = by_slice(_candidates, "array<struct<start: long, value: string, before: string, after: string>>", whole_text())
+    found = by_slice(_candidates, _FOUND, whole_text())
     return docs.select(*keys, path, F.inline(found))
 
 
@@ -79,7 +80,8 @@ class Features:
             len(covered) / size,
             before.rstrip("\"' ").endswith(("=", ":")),
             before.endswith(("'", '"')),
-            *(sum(word.rstrip("0123456789") in cues or word in cues for word in near) for cues in self._cues),
+            _count_cues(near, SECRET_CUES),
+            _count_cues(near, HARMLESS_CUES),
             *_hashed_words(near + _name_parts(after)[:_NEIGHBOURS]),
             any(part.startswith(SAMPLE_PATHS) for part in folders),
             *_hashed_words(folders),
@@ -94,8 +96,6 @@ class Features:
         parts = F.array(*(F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")))
         return array_to_vector(F.arrow_udf(compute, "array<double>")(parts))
 
-    _cues = (SECRET_CUES, HARMLESS_CUES)
-
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -115,7 +115,7 @@ class SecretFilter:
     def fit(
         cls, findings: DataFrame, dictionary: Sequence[str] = (), max_findings: int = 20_000, seed: int = 0
     ) -> "SecretFilter":
-        """Learn from candidates with a boolean ``is_secret``: at most ``max_findings`` distinct ones, chosen by hash."""
+        """Learn from candidates with ``is_secret``: at most ``max_findings`` distinct ones, chosen by hash."""
         features, columns = Features(dictionary), ["value", "before", "after", "path", "is_secret"]
         reviewed = findings.select(*columns).where(F.col("is_secret").isNotNull()).distinct()
         chosen = reviewed.withColumn("draw", F.xxhash64(F.lit(seed), *columns)).orderBy("draw").limit(max_findings)
@@ -132,8 +132,8 @@ class SecretFilter:
         """The candidates with the ``probability`` that they are secrets."""
         if self.forest is None:
             return candidates.withColumn("probability", F.lit(1.0))
-        whole = F.struct("*").alias("candidate")
-        voted = self.forest.transform(candidates.drop("probability").select(whole, self.features.column().alias("features")))
+        columns = F.struct("*").alias("candidate"), self.features.column().alias("features")
+        voted = self.forest.transform(candidates.drop("probability").select(*columns))
         return voted.select("candidate.*", vector_to_array("probability")[1].alias("probability"))
 
 
@@ -181,6 +181,10 @@ def _name_parts(text: str) -> list[str]:
     return [part.lower() for part in _NAME_PART.findall(text)]
 
 
+def _count_cues(words: list[str], cues: Sequence[str]) -> int:
+    return sum(word in cues or word.rstrip(string.digits) in cues for word in words)
+
+
 def _hashed_words(words: list[str]) -> list[bool]:
     buckets = {xxhash.xxh32_intdigest(word.encode()) % _HASHED_FEATURES for word in words}
     return [bucket in buckets for bucket in range(_HASHED_FEATURES)]

@@ -92,7 +92,7 @@ class Lexicon:
     threshold: float = 0.08
 
     def measure(self, text: str) -> dict:
-        """A text's ``density``, and the entries that ``matches``, in order. Of those at one word the heaviest counts."""
+        """A text's ``density``, and its ``matches`` in order. Of the entries at one word the heaviest counts."""
         words = folded_words(text)
         heaviest, excused = {}, set()
         if len(self._automaton):

@@ -32,8 +32,8 @@ def classes_by_all_pairs(texts: list[str]) -> list[tuple]:
         for shingle in bag:
             holders[shingle].add(n)
     for a, b in {pair for group in set(map(frozenset, holders.values())) for pair in combinations(sorted(group), 2)}:
-        total = len(sequences[a]) + len(sequences[b])
-        if 9 * (bags[a] & bags[b]).total() >= 4 * total and 9 * common_subsequence(sequences[a], sequences[b]) >= 4 * total:
+        needed = (len(sequences[a]) + len(sequences[b])) * 4 / 9
+        if (bags[a] & bags[b]).total() >= needed and common_subsequence(sequences[a], sequences[b]) >= needed:
             classes[np.isin(classes, classes[[a, b]])] = classes[[a, b]].min()
     return [(n, first, int((classes == first).sum()), n == first) for n, first in enumerate(classes.tolist())]
 

@@ -86,7 +86,7 @@ def test_a_piece_that_cannot_fit_is_an_error(spark, length):
 
 
 def test_pieces_may_carry_any_other_columns(spark):
-    pieces = spark.range(6).selectExpr("4 as length", "id as key", "id as rank", "'old' as offset", "map(1, id) as piece")
+    pieces = spark.range(6).selectExpr("4 length", "id key", "1 key", "id rank", "'old' as offset", "map(1, id) piece")
     packed = pack_pieces(pieces, 8).collect()
     assert filled_sizes(packed, 8) == [8] * 3 and all(row.piece == {1: row.rank} for row in packed)
 

@@ -14,7 +14,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     framed = [f"Home | News | Sport\n{text}\nSent on day {n} from my phone." for n, text in enumerate(clean)]
     junk = ["too short.", "la " * 300, prose(90).replace(" ", "### ")]
     texts = [*framed, *junk, clean[5], edited(clean[6], 2, seed=0)]
-    write_rows(tmp_path / "documents.parquet", DOCUMENTS, [(n, text, "en", f"s{n % 3}", 0) for n, text in enumerate(texts)])
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, corpus(spark, texts).collect())
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
 
     judged, _, unique, mixed = (spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4])

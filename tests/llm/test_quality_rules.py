@@ -44,7 +44,8 @@ def test_a_document_may_lose_exactly_the_allowed_share(spark):
 def test_measures_equal_a_plain_count(spark):
     half_repeated = " ".join([*map(str, range(15)), *map(str, range(45))])
     texts = [prose(0, 49), prose(0, 50), half_repeated, f"{half_repeated} 0 1 2", "a a a a", "a\n \na\n \na \n<#>"]
-    assert_rows(apply_quality_rules(corpus(spark, texts)).select(BASE), [base_measures(*row) for row in enumerate(texts)])
+    measured = apply_quality_rules(corpus(spark, texts)).select(BASE)
+    assert_rows(measured, [base_measures(*row) for row in enumerate(texts)])
 
 
 def test_sample_documents_are_measured_exactly_and_judged_as_labelled(spark, medium_data):

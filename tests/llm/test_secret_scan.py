@@ -29,7 +29,8 @@ def reviewed(spark, seeds: range):
             (f'token = "{noise}"', "tests/app.py", False),
         ][seed % 5]
         rows.append((f"{prose(seed, 8)} {line} {prose(-seed, 8)}", path, is_secret))
-    return find_candidates(frame(spark, "text string, file string, is_secret boolean", rows), F.col("file"), ["is_secret"])
+    files = frame(spark, "text string, file string, is_secret boolean", rows)
+    return find_candidates(files, F.col("file"), ["is_secret"])
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def secret_filter(spark):
 
 
 def test_candidates_have_spans_in_code_points(spark):
-    texts = [f"😀é {KEY}. pwd: hunter2!x", "incomprehensibilities and well-known-long-words", f"my_long_api_secret={KEY}"]
+    texts = [f"😀é {KEY}. pwd: hunter2!x", "incomprehensibilities, well-known-long-words", f"my_long_api_secret={KEY}"]
     found = find_candidates(corpus(spark, texts)).select("doc_id", "start", "value")
     assert_rows(found, [(0, 3, KEY), (0, 34, "hunter2!x"), (2, 19, KEY)])
 

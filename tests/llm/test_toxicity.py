@@ -13,7 +13,7 @@ from tests.support import assert_rows, frame, load, write_rows
 
 
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ＩＤＩＯＴ", "ídíöt", "id​iot", "(idiot)", "idiot!!", "idiot$$$"]
+    "disguise", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ＩＤＩＯＴ", "ídíöt", "id\u200biot", "(idiot)", "idiot!!", "idiot$$$"]
 )
 def test_disguises_are_folded_away(disguise):
     assert folded_words(f"you {disguise}, 1337") == ["you", "idiot", "1337"]
@@ -38,7 +38,8 @@ def test_density_equals_a_plain_search():
 def test_scores_are_normalised_by_length(spark):
     rant = "You stupid m0ron, what an idiot."
     scored = score_toxicity(corpus(spark, [rant, f"{prose(0, 20_000)} {rant}", prose(0)])).orderBy("doc_id").collect()
-    assert [row.predicted for row in scored] == [1, 0, 0] and 1 > scored[0].score > scored[1].score > scored[2].score == 0
+    assert [row.predicted for row in scored] == [1, 0, 0]
+    assert 1 > scored[0].score > scored[1].score > scored[2].score == 0
     at_threshold = Lexicon(threshold=Lexicon().measure(rant)["density"])
     assert_rows(score_toxicity(corpus(spark, [rant]), at_threshold).select("score", "predicted"), [(0.5, 1)])
 

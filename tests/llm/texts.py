@@ -13,7 +13,7 @@ from foldline.llm.corpus import DOCUMENTS
 from foldline.llm.tokens import Encoder
 from tests.support import frame
 
-VOCABULARY = ["".join(parts) for parts in product(["ba", "ke", "lü", "mo", "ni", "pé", "ra", "su", "ti", "vo"], repeat=3)]
+VOCABULARY = ["".join(parts) for parts in product("ba ke lü mo ni pé ra su ti vo".split(), repeat=3)]
 # Names that the operators use for results or for their own work.
 CLASHING = [
     "_work0", "_WORK1", "_salt", "_block", "doc", "count", "key", "rank", "node", "row", "size", "copies", "kept",
@@ -54,7 +54,7 @@ ODD_ROWS = [
     (4, prose(3), None, None, 1),
     (-5, prose(4, 60_000), "en", "b", 1),
     (2**63 - 1, "x" * 20_000, "en", "é", 1),
-    (6, "naïve 😀 漢字   \x00 end\r\n", "en", "", 1),
+    (6, "naïve 😀 漢字\u00a0\u2003 \x00 end\r\n", "en", "", 1),
 ]
 
 
