@@ -12,7 +12,7 @@ _LEVELS = 256
 
 
 def histograms(pictures: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Per group, a struct ``name``: ``n`` pictures with a ``brightness``, its ``mean``, and the counts ``up_to`` each level."""
+    """Per group, a struct of ``n`` pictures, their ``mean`` brightness, and how many lie ``up_to`` each level."""
     levels = pictures.groupBy(*by, "brightness").agg(F.count("brightness").alias("n")).where(F.col("n") > 0)
     groups = levels.groupBy(*by).agg(
         F.sum("n").alias("n"),

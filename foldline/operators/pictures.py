@@ -40,7 +40,8 @@ def brightness(content: Column | str) -> Column:
 
 def source_pixels(content: Column | str, size: int) -> Column:
     """A picture's height and width and the few ``pixels`` that resizing to ``size`` reads; null if unreadable."""
-    make_tensor, fields = TensorMaker(size), pa.struct({"height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
+    make_tensor = TensorMaker(size)
+    fields = pa.struct({"height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
 
     @F.arrow_udf("height int, width int, pixels binary")
     def gathered(contents: pa.Array) -> pa.Array:

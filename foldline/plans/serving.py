@@ -111,8 +111,8 @@ def upload_drift_report(
     used = workspace.read("corpus_files").join(files, "file_id", "left_semi").select("file_id", brightness("content"))
     baselines = drift.histograms(files.join(used, "file_id"), ["dataset"], "baseline")
 
-    accepted = serving.requests(workspace.read("uploads").where(serving.has_accepted_type()), config.model_registry_name)
-    uploads = accepted.select("model_name", F.col("received_at").cast("date").alias("day"), brightness("content"))
+    accepted, day = workspace.read("uploads").where(serving.has_accepted_type()), F.to_date("received_at").alias("day")
+    uploads = serving.requests(accepted, config.model_registry_name).select("model_name", day, brightness("content"))
     days = drift.histograms(uploads, ["model_name", "day"], "seen")
     compared = days.join(served.join(baselines, "dataset", "left"), "model_name", "left")
     return compared.select("model_name", "day", "dataset", *drift.comparison(F.col("seen"), F.col("baseline")))

@@ -142,8 +142,8 @@ def test_registering_leaves_the_aliases_of_every_model(spark, small_data, tmp_pa
 
 
 def test_the_gate_promotes_only_better_challengers_and_only_once(spark, tmp_path, stopped_at):
-    contests = {"better": ["poor", "good"], "worse": ["good", "poor"], "tie": ["good", "good"], "blind": ["gone", "good"]}
-    calls = [(name, "register", run_id) for name, runs in contests.items() for run_id in runs]
+    contests = {"better": "poor good", "worse": "good poor", "tie": "good good", "blind": "gone good"}
+    calls = [(name, "register", run_id) for name, runs in contests.items() for run_id in runs.split()]
     calls += [("alone", "register_manual", "poor"), ("settled", "register", "good")]
     events = [(n, name, at(n), op, run_id) for n, (name, op, run_id) in enumerate(calls)]
     logits = [(run_id, "test", n, n, [0.5, sign * n]) for run_id, sign in (("good", 1), ("poor", -1)) for n in (0, 1)]

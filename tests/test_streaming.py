@@ -12,7 +12,7 @@ from foldline.stores.predictions import UploadOutcomes
 from foldline.workspace import Workspace
 from tests import brute_force
 from tests.odd_tables import NAN, odd_tables
-from tests.support import assert_matches_sql, assert_rows, at, load, write_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, frame, load, write_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +96,8 @@ def test_progress_estimates_the_rest_and_notices_a_silent_failure(spark, tmp_pat
     metrics = [("r", 1, name, step, at(3 * step + 2.5), 0.5) for name in EPOCH_METRICS for step in (0, 1)]
     metrics += [("r", 1, "val_loss", 1, at(99), NAN), ("r", 1, "train_loss", 2, at(9), NAN)]
     workspace.run_log().load(frame(spark, "runs", [running]), frame(spark, "run_metrics", metrics))
-    shown = workspace.table("progress/all/runs", "run_id string, status string, diverged_step long, remaining_sec double", ["run_id"])
+    columns = "run_id string, status string, diverged_step long, remaining_sec double"
+    shown = workspace.table("progress/all/runs", columns, ["run_id"])
 
     def wait_for(*expected) -> None:
         deadline = time.monotonic() + 120

@@ -39,14 +39,16 @@ OUTPUTS = [
 
 
 def run(run_id: str, architecture: str, started: int = 0, status: str = "FINISHED", experiment_id: int = 1) -> tuple:
-    return run_id, experiment_id, None, status, at(started), None, {"architecture": architecture, "config": "c", "fold": "f"}
+    tags = {"architecture": architecture, "config": "c", "fold": "f"}
+    return run_id, experiment_id, None, status, at(started), None, tags
 
 
 def test_an_answer_is_stale_from_the_instant_that_its_alias_moves(result_of):
     answers = [(9, "champion", "1"), (10, "champion", "1"), (20, "champion", "1"), (20, "champion", "2")]
     answers += [(21, "champion", "02"), (29, "challenger", "2"), (30, "challenger", "2"), (40, "latest", "3")]
     log = [(str(n), at(time), "m", alias, version) for n, (time, alias, version) in enumerate(answers)]
-    audit = result_of(serving.stale_serving_audit, registry_events=CALLS, prediction_log=[*log, log[0], ("x", at(1), "M", "latest", "1")])
+    log += [log[0], ("x", at(1), "M", "latest", "1")]
+    audit = result_of(serving.stale_serving_audit, registry_events=CALLS, prediction_log=log)
     assert_rows(
         audit,
         [
@@ -119,7 +121,8 @@ def test_equal_logits_are_confused_with_the_first_class(result_of):
 
 
 def test_only_the_newest_finished_attempts_are_compared(result_of):
-    runs = [run("old", "mlp"), run("new1", "mlp", 5), run("new2", "mlp", 5), run("bad", "mlp", 9, "FAILED"), run("z", "Wide")]
+    runs = [run("old", "mlp"), run("new1", "mlp", 5), run("new2", "mlp", 5), run("bad", "mlp", 9, "FAILED")]
+    runs.append(run("z", "Wide"))
     losses = [("new1", 0, 1, 9.0), ("new1", 0, 2, 0.5), ("new1", 1, 1, INF), ("z", 0, 1, 0.1), ("z", 0, 1, NAN)]
     losses += [(run_id, 2, 1, 1.0) for run_id in ("old", "new2", "bad")]
     metrics = [(run_id, 1, "val_loss", step, at(time), value) for run_id, step, time, value in losses]
@@ -131,7 +134,7 @@ def test_only_the_newest_finished_attempts_are_compared(result_of):
 
 def test_the_earliest_of_two_equal_epochs_is_best(result_of):
     curves = {"r1": [0.9, 0.25, 0.5 - 1e-12, 0.75, 0.1], "r2": [0.9, 0.75, 0.5, INF], "failed": [0.0]}
-    metrics = [(run_id, 1, "val_loss", step, at(0), loss) for run_id in curves for step, loss in enumerate(curves[run_id])]
+    metrics = [(name, 1, "val_loss", step, at(0), loss) for name in curves for step, loss in enumerate(curves[name])]
     runs = [run("r1", "a"), run("r2", "a"), run("failed", "a", status="FAILED")]
     best = result_of(run_log.best_epoch, runs=runs, run_metrics=[*metrics, ("r1", 1, "val_loss", 4, at(1), NAN)])
     assert_rows(best, [(1, "a", "c", 1, 0.5, 2, 3, 0.75)])
@@ -153,8 +156,9 @@ def test_blank_and_repeated_lines_shift_class_ids(result_of):
 def test_shares_are_rounded_half_up_and_only_the_first_fold_counts(result_of):
     subsets = ["fold0/train"] * 5 + ["train", "fold0/val", "test", "fold1/val"]
     files = [("d_tr75_va13_te13", f"{subset}/a/{n}.jpg") for n, subset in enumerate(subsets)]
+    files += [("tr1_va1_te1", "notes.txt"), ("e", "val/a/1.jpg")]
     assert_rows(
-        result_of(datasets.dataset_share_audit, dataset_files=[*files, ("tr1_va1_te1", "notes.txt"), ("e", "val/a/1.jpg")]),
+        result_of(datasets.dataset_share_audit, dataset_files=files),
         [
             ("d_tr75_va13_te13", 6, 1, 1, "tr75_va13_te13", "tr75_va13_te13", True),
             ("tr1_va1_te1", 0, 0, 0, "tr1_va1_te1", None, False),
@@ -169,5 +173,8 @@ def test_version_means_skip_what_is_missing(result_of):
     log = [(str(n), at(n), "m", "champion", *answer) for n, answer in enumerate(answers)]
     assert_rows(
         result_of(serving.ab_report, prediction_log=[*log, log[0]]),
-        [("m", "champion", "1", 3, 0.75, 0.75, 5.0, at(0), at(2)), ("m", "champion", "01", 1, 0.25, None, None, at(3), at(3))],
+        [
+            ("m", "champion", "1", 3, 0.75, 0.75, 5.0, at(0), at(2)),
+            ("m", "champion", "01", 1, 0.25, None, None, at(3), at(3)),
+        ],
     )
