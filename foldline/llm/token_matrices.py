@@ -49,7 +49,7 @@ def write_token_matrices(
     the order read. An empty table gives a folder without rows, and other columns are not read.
     """
     id_type = _unsigned(max(encoder.highest_id(), layout.pad_id))
-    pack = partial(_matrices, encoder=encoder, layout=layout, id_type=id_type)
+    pack = partial(_matrices, encoder=encoder.kept_by_workers(docs.sparkSession), layout=layout, id_type=id_type)
     packed = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(pack, _MATRICES)
     matrices = packed.select(F.monotonically_increasing_id().alias("matrix_id"), "*")
     matrices.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")

@@ -2,25 +2,30 @@
 
 import json
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+import string
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from foldline.llm.words import cut_bytes, flat_bytes, offsets_of, owners, ranges
+from foldline.llm.words import cut_bytes, flat_bytes, hashed, offsets_of, owners, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 512
 # Bytes that can begin a white-space character in UTF-8 are 0 to 32 and these.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_IS_STOP, _IS_LETTER = (np.isin(np.arange(256), list(kind.encode())) for kind in (".,", string.ascii_letters))
 
 
 class Pieces(NamedTuple):
@@ -34,12 +39,13 @@ class Pieces(NamedTuple):
     doc_tokens: np.ndarray
 
 
-@dataclass
+@dataclass(frozen=True)
 class Encoder:
     """A tokenizer that travels with the tasks, so that executors need no copy of its file."""
 
     definition: str
     end_id: int = 0
+    _shelf: Broadcast | None = None
 
     @classmethod
     def from_file(cls, path: str | None = None, end_id: int = 0) -> "Encoder":
@@ -47,6 +53,10 @@ class Encoder:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
+    def kept_by_workers(self, spark: SparkSession) -> "Encoder":
+        """The same encoder, which a Python worker opens once and keeps, with its words, from task to task."""
+        return replace(self, _shelf=spark.sparkContext.broadcast([]))
+
     def highest_id(self) -> int:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
@@ -59,7 +69,14 @@ class Encoder:
         return Pieces(ids, np.append(offsets_of(sizes)[text] + start, len(ids)), text, start, sizes[text])
 
     @cached_property
-    def _encode(self):
+    def _encode(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        # Each worker has its own copy of a broadcast value, and it outlives the task.
+        shelf = [] if self._shelf is None else self._shelf.value
+        if not shelf:
+            shelf.append(self._open())
+        return shelf[0]
+
+    def _open(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
@@ -97,42 +114,53 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
 
 
 class _WordMemory:
-    """Gives the ids that the tokenizer would, but asks it only about words that the task hasn't met yet."""
+    """Gives the ids that the tokenizer would, but asks it only about words that it hasn't met yet."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         vocabulary = tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.slot_of: dict[bytes, int] = {}
-        self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        # Words and their ids lie in the order met. Sorted hashes lead to their slots; the last entry is a sentinel.
+        self.words = self.ids = pa.array([b""], pa.large_binary())
+        self.hashes, self.slots = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
         opens = _word_openings(data, bounds)
+        # A letter and the stop or comma after it never share a token, so "word," needs no entry of its own.
+        last = np.flatnonzero(opens[2:]) + 1
+        opens[last[_IS_STOP[data[last]] & _IS_LETTER[data[last - 1]]]] = True
         opens[bounds] = True
         cuts = np.flatnonzero(opens)
         words = cut_bytes(data, cuts).dictionary_encode()
-        spelled = words.dictionary.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self.slot_of.get, spelled, repeat(-1)), np.int64, len(spelled))
-        is_new = slots < 0
-        slots[is_new] = len(self.slot_of) + np.arange(is_new.sum())
-        new_ids, new_offsets = self._encode_words(words.dictionary.filter(is_new))
-        ids, offsets = np.append(self.ids, new_ids), np.append(self.offsets, new_offsets[1:] + len(self.ids))
-        if max(len(offsets), len(ids) // 8) <= _REMEMBERED_WORDS:
-            self.slot_of.update(zip(spelled[is_new], slots[is_new].tolist()))
-            self.ids, self.offsets = ids, offsets
-        codes = words.indices.to_numpy()
-        starts, sizes = offsets[slots][codes], (offsets[slots + 1] - offsets[slots])[codes]
-        return ids[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, bounds)]
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return ids.view(np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        hashes = hashed(distinct)
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], distinct.take(order)
+        places = np.searchsorted(self.hashes, hashes)
+        slots = self.slots[places]
+        new = np.flatnonzero(pc.not_equal(self.words.take(slots), words).to_numpy(zero_copy_only=False))
+        new_ids = self._encode_words(words.take(new))
+        if self.words.nbytes + self.ids.nbytes + new_ids.nbytes <= _REMEMBERED_BYTES:
+            self.hashes = np.insert(self.hashes, places[new], hashes[new])
+            self.slots = np.insert(self.slots, places[new], len(self.ids) + np.arange(len(new)))
+            self.words = pa.concat_arrays([self.words, words.take(new)])
+            self.ids = pa.concat_arrays([self.ids, new_ids])
+        found = np.empty_like(order)
+        found[order], found[order[new]] = np.arange(len(order)), len(order) + np.arange(len(new))
+        return pa.concat_arrays([self.ids.take(slots), new_ids]).take(found)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and share the ids out again by the bytes that they stand for."""
         data, bounds = flat_bytes(words)
         apart = ~_word_openings(data, bounds)[bounds]
         apart[::_WORDS_PER_CALL] = True
         ids, _ = _encode_each(self.tokenizer, cut_bytes(data, bounds[apart]))
-        return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), bounds)
+        return cut_bytes(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), bounds))
 
 
 def _word_openings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
