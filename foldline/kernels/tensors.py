@@ -37,17 +37,7 @@ class TensorMaker:
         self._axes = {}
 
     def __call__(self, pixels: np.ndarray) -> np.ndarray:
-        return self.from_gathered(self.gather(pixels), *pixels.shape[:2])
-
-    def gather(self, pixels: np.ndarray) -> np.ndarray:
-        """The rows and columns that the tensor depends on: at most ``2 * size`` of each, however large the picture."""
-        (rows, _), (columns, _) = map(self._axis, pixels.shape[:2])
-        return pixels if (len(rows), len(columns)) == pixels.shape[:2] else pixels[rows[:, None], columns]
-
-    def from_gathered(self, gathered: np.ndarray, height: int, width: int) -> np.ndarray:
-        (rows, down), (columns, across) = self._axis(height), self._axis(width)
-        planes = np.ascontiguousarray(gathered.reshape(len(rows), len(columns), 3).transpose(2, 0, 1), np.float64)
-        tensor = down @ (planes @ across.T)
+        tensor = self.resize(self.gather(pixels).astype(np.float64), *pixels.shape[:2])
         # Two weights can add up to a hair over one.
         np.minimum(tensor, 255.0, out=tensor)
         if self.preprocessing.scale_to_unit:
@@ -57,6 +47,17 @@ class TensorMaker:
             tensor /= np.reshape(self.preprocessing.std, (3, 1, 1))
         return tensor
 
+    def gather(self, pixels: np.ndarray) -> np.ndarray:
+        """The rows and columns that the tensor depends on: at most ``2 * size`` of each, however large the picture."""
+        (rows, _), (columns, _) = map(self._axis, pixels.shape[:2])
+        return pixels if (len(rows), len(columns)) == pixels.shape[:2] else pixels[rows[:, None], columns]
+
+    def resize(self, gathered: np.ndarray, height: int, width: int, out: np.ndarray | None = None) -> np.ndarray:
+        """Interpolate what was gathered from a picture of this height and width, in the floats that it is given in."""
+        down, across = (self._axis(length)[1].astype(gathered.dtype, copy=False) for length in (height, width))
+        planes = np.ascontiguousarray(gathered.reshape(down.shape[1], -1, 3).transpose(2, 0, 1))
+        return np.matmul(down, planes @ across.T, out=out)
+
     def _axis(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions that are read along one axis, and the ``[size, positions]`` matrix that interpolates them."""
         if length not in self._axes:

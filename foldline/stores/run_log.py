@@ -55,11 +55,14 @@ class RunLog:
             writes.append(partial(self.add_metrics, metrics))
         concurrently(self.spark, *writes)
 
-    def add_metrics(self, metrics: DataFrame) -> None:
+    def add_metrics(self, metrics: DataFrame, all_new: bool = False) -> None:
         """Append the rows that aren't stored yet. Copies are looked for only in their experiments and span of time."""
         shelved, table = _shelved(metrics), self.metrics
-        nearby = F.lit(table.near(shelved, "shelf", "experiment_id")) & table.within(shelved, "logged_at")
-        table.append_new(shelved, nearby)
+        if all_new:
+            table.append(shelved)
+        else:
+            nearby = F.lit(table.near(shelved, "shelf", "experiment_id")) & table.within(shelved, "logged_at")
+            table.append_new(shelved, nearby)
 
     def arriving_metrics(self, experiment_ids: Sequence[int] | None = None) -> DataFrame:
         """The metrics of these experiments, or of all, as a stream. Merged commits bring their rows once more."""
