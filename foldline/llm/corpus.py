@@ -13,8 +13,6 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 LABELS = "doc_id bigint, quality int, toxic int"
 WORD = r"[^\x20\x09-\x0D]+"
 
-Derive = Callable[[Column], dict[str, Column]]
-
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(table_path(data_dir, "documents"))
@@ -38,7 +36,7 @@ def unused_name(rows: DataFrame) -> str:
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
-def extended(rows: DataFrame, value: Column, derive: Derive) -> DataFrame:
+def extended(rows: DataFrame, value: Column, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """``rows`` with columns derived from a costly ``value``, which is computed once per row.
 
     It passes through a generator, since Spark would otherwise copy it into every filter on the new columns.
@@ -47,12 +45,18 @@ def extended(rows: DataFrame, value: Column, derive: Derive) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value))).withColumns(derive(F.col(name))).drop(name)
 
 
-def attached(docs: DataFrame, results: DataFrame, derive: Derive, key: Column | None = None) -> DataFrame:
-    """``docs`` with columns derived from the row of ``results`` whose ``doc`` is their key, or from null."""
-    name = unused_name(docs)
-    found = results.select(F.struct("*").alias(name))
-    joined = docs.join(found, (doc_key() if key is None else key) == F.col(name).doc, "left")
-    return joined.withColumns(derive(F.col(name))).drop(name)
+def attached(
+    docs: DataFrame, key: Column, results: DataFrame, derive: Callable[[Column, Column], dict[str, Column]]
+) -> DataFrame:
+    """``docs`` with columns derived from their key, and from the row of ``results`` that has it as ``doc``, or null.
+
+    The key is computed before the join, so texts are shuffled only if the caller goes on to use them.
+    """
+    own = unused_name(docs)
+    keyed = docs.withColumn(own, key)
+    found = unused_name(keyed)
+    joined = keyed.join(results.select(F.struct("*").alias(found)), F.col(own) == F.col(found).doc, "left")
+    return joined.withColumns(derive(F.col(own), F.col(found))).drop(own, found)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, at_most: int) -> DataFrame:

@@ -57,9 +57,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
     if keep_first:
         lines = lines.where(F.col("doc.text_hash") != F.col("first_text"))
     entries = F.array_sort(F.collect_list(F.struct("line_no", "n_texts", "fields"))).alias("entries")
-    marked = attached(
-        docs, lines.groupBy("doc").agg(entries), lambda found: {"dropped_lines": F.coalesce(found.entries, F.array())}
-    )
+    found = lines.groupBy("doc").agg(entries)
+    marked = attached(docs, doc_key(), found, lambda _, own: {"dropped_lines": F.coalesce(own.entries, F.array())})
     return extended(marked, F.split(whole_text(), "\n"), partial(_cleaned, F.col("dropped_lines")))
 
 

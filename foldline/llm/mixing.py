@@ -68,12 +68,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Col
     rated = sources.join(units, ["doc"]).withColumns({"copies": F.floor(expected), "chance": expected % 1})
     drawn = _balanced_draw(rated, mix)
 
-    def shares(unit: Column) -> dict[str, Column]:
-        nth = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+    def shares(doc: Column, unit: Column) -> dict[str, Column]:
+        nth = F.row_number().over(Window.partitionBy(doc).orderBy(doc)) - 1
         copies = F.floor((unit.copies + nth) / unit.n_rows)
         return {"source_size": unit.source_size, "target": unit.target, "copies": copies}
 
-    return attached(sized, drawn.select("doc", "n_rows", "source_size", "target", "copies"), shares, key)
+    return attached(sized, key, drawn.select("doc", "n_rows", "source_size", "target", "copies"), shares)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
