@@ -35,8 +35,8 @@ def token_pieces(docs: DataFrame, encoder: Encoder, window: int = WINDOW) -> Dat
     and a null or empty one is a piece of one id. Repeated rows each give their own pieces, a null id stays null,
     an empty table gives no rows, and other columns are not read.
     """
-    pieces = by_slice(partial(_cut, encoder=encoder, window=window), _PIECES, whole_text())
-    return docs.select("doc_id", F.inline(pieces))
+    cut = partial(_cut, encoder=encoder.kept_by_workers(docs.sparkSession), window=window)
+    return docs.select("doc_id", F.inline(by_slice(cut, _PIECES, whole_text())))
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW, seed: int = 0) -> DataFrame:
