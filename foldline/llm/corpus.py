@@ -28,7 +28,7 @@ def whole_text() -> Column:
 
 def doc_key() -> Column:
     """What tells documents apart. As a struct it is never null, and equals itself even where the id is null."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
 def unused_name(rows: DataFrame) -> str:

@@ -15,13 +15,21 @@ _SALTS_PER_PARTITION = 4
 
 
 def with_group_totals(
-    rows: DataFrame, key: str, spread_by: str, having: Column | None = None, **aggregates: Column
+    rows: DataFrame,
+    key: str,
+    spread_by: str,
+    having: Column | None = None,
+    outline: DataFrame | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """The rows with aggregates over their group, like a window; only groups that meet ``having`` remain."""
-    salted = _salted(rows, spread_by)
+    """The rows with aggregates over their group, like a window; only groups that meet ``having`` remain.
+
+    An ``outline`` is the same rows with just the columns that are aggregated, where those are cheaper to come by.
+    """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    totals = salted.groupBy(key).agg(*named, F.collect_set(_SALT).alias(_SALT))
-    return _joined(salted, totals if having is None else totals.where(having), key, "inner")
+    groups = _salted(rows if outline is None else outline, spread_by).groupBy(key)
+    totals = groups.agg(*named, F.collect_set(_SALT).alias(_SALT))
+    return _joined(_salted(rows, spread_by), totals if having is None else totals.where(having), key, "inner")
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removing lines whose template recurs across documents, found with a fixed-depth tree as in log parsing.
+"""Removing lines whose template recurs across documents, by a fixed-depth log-parsing tree (He et al., 2017).
 
 1. Tokens with a digit, and mail and web addresses, are masked as variable fields.
 2. A line descends the tree by its token count and then its leading tokens. The path is a grouping key, so the
@@ -11,6 +11,7 @@ so it shares one with every line it is similar to. It is compared with the first
 The work is thus linear in a leaf of any size, and the result doesn't depend on the order of the rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,12 +23,11 @@ from pyspark.sql import functions as F
 
 from foldline.llm.corpus import WORD, attached, doc_key, extended, whole_text
 from foldline.llm.hot_keys import spread_join, with_group_totals
-from foldline.llm.words import Words, by_slice, hashed, lists, mixed, ranges, structs
+from foldline.llm.words import Words, by_slice, hashed, lists, mixed, offsets_of, ranges, split_words, structs
 from foldline.session import materialize
 
 WILDCARD = "<*>"
 _VARIABLE = "[0-9@]|://"
-_PARSED_LINES = "array<struct<leaf: long, shape: long, tokens: array<smallint>>>"
 
 
 @dataclass(frozen=True)
@@ -64,10 +64,14 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
 
 def _template_uses(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """A row for each line of a crowded leaf and each template that it belongs to."""
-    parsed = by_slice(partial(_parse, depth=tree.leading_tokens), _PARSED_LINES, whole_text())
-    lines = docs.select(doc_key().alias("doc"), F.posexplode(parsed).alias("line_no", "line"))
-    lines = lines.select("doc", "line_no", "line.*").where(F.size("tokens") > 0)
-    crowded = materialize(with_group_totals(lines, "leaf", "doc", F.col("n") >= tree.min_texts, n=F.count("*")))
+
+    def lines(parse: Callable, fields: str) -> DataFrame:
+        parsed = by_slice(partial(parse, depth=tree.leading_tokens), f"array<struct<{fields}>>", whole_text())
+        numbered = docs.select(doc_key().alias("doc"), F.posexplode(parsed).alias("line_no", "line"))
+        return numbered.select("doc", "line_no", "line.*").where(F.col("leaf").isNotNull())
+
+    leaves, whole = lines(_descend, "leaf: long"), lines(_parse, "leaf: long, shape: long, tokens: array<smallint>")
+    crowded = materialize(with_group_totals(whole, "leaf", "doc", F.col("n") >= tree.min_texts, leaves, n=F.count("*")))
     shapes = materialize(crowded.select("shape", "leaf", "tokens").distinct())
     uses = spread_join(crowded.select("doc", "line_no", "shape"), _memberships(shapes, tree), "shape", "doc")
     return materialize(uses.drop("shape"))
@@ -118,19 +122,33 @@ def _cleaned(entries: Column, lines: Column) -> dict[str, Column]:
     }
 
 
+def _descend(texts: pa.Array, depth: int) -> pa.Array:
+    lines = pc.split_pattern(texts, "\n")
+    return lists(structs(leaf=_leaves(*split_words(lines.flatten()), depth)), lines.offsets.to_numpy())
+
+
 def _parse(texts: pa.Array, depth: int) -> pa.Array:
-    """For each line, a hash of its path in the tree, one of all its masked tokens, and a short code per token.
+    """For each line, its leaf, a hash of all its masked tokens, and a short code per token.
 
     Codes have 16 bits to keep the shuffle small. They are only ever compared at one position of two lines of a leaf.
     """
     lines = pc.split_pattern(texts, "\n")
-    words = Words.of(lines.flatten())
+    words, offsets = split_words(lines.flatten())
+    tokens, shapes = _masked(Words.encoded(words, offsets))
+    codes = lists(tokens.astype(np.int16), offsets)
+    return lists(structs(leaf=_leaves(words, offsets, depth), shape=shapes, tokens=codes), lines.offsets.to_numpy())
+
+
+def _leaves(words: pa.Array, offsets: np.ndarray, depth: int) -> pa.Array:
+    """A hash of each line's path in the tree, null for a blank line."""
+    sizes = np.diff(offsets)
+    leading = np.minimum(sizes, depth)
+    _, paths = _masked(Words.encoded(words.take(ranges(offsets[:-1], leading)), offsets_of(leading)))
+    return pa.array(paths ^ mixed(sizes).view(np.int64), mask=sizes == 0)
+
+
+def _masked(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each token, the same for all variable ones, and a hash of each line's tokens in their order."""
     variable = pc.match_substring_regex(words.vocabulary, _VARIABLE)
     tokens = hashed(pc.if_else(variable, WILDCARD, words.vocabulary))[words.codes]
-    running = np.cumulative_sum(mixed(tokens + ranges(0, words.sizes).astype(np.uint64)), include_initial=True)
-    starts = words.offsets[:-1]
-    leaf = mixed(words.sizes) + running[starts + np.minimum(words.sizes, depth)] - running[starts]
-    shape = np.diff(running[words.offsets])
-    codes = lists(tokens.astype(np.int16), words.offsets)
-    parsed = structs(leaf=leaf.view(np.int64), shape=shape.view(np.int64), tokens=codes)
-    return lists(parsed, lines.offsets.to_numpy())
+    return tokens, words.sums(mixed(tokens + ranges(0, words.sizes).astype(np.uint64)).view(np.int64))

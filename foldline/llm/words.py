@@ -96,6 +96,21 @@ def windows(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return hashes[starts], starts
 
 
+def split_words(texts: pa.Array, marks_apart: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """The bytes of all words, split at ASCII white space, and the texts' offsets among them.
+
+    With ``marks_apart``, runs of ASCII punctuation are words of their own.
+    """
+    data, bounds = flat_bytes(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_BY_SPACE_AND_MARKS if marks_apart else _BY_SPACE), np.uint8)
+    opens = np.ones(len(data) + 1, bool)
+    opens[1:-1] = kinds[1:] != kinds[:-1]
+    opens[bounds] = True
+    runs = np.flatnonzero(opens)
+    is_word = kinds[runs[:-1]] != 0
+    return cut_bytes(data, runs).filter(is_word), np.searchsorted(runs[:-1][is_word], bounds)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, end to end, as positions in their common vocabulary."""
@@ -106,16 +121,11 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, marks_apart: bool = False) -> "Words":
-        """Split at ASCII white space. With ``marks_apart``, runs of ASCII punctuation are words of their own."""
-        data, bounds = flat_bytes(texts)
-        kinds = np.frombuffer(data.tobytes().translate(_BY_SPACE_AND_MARKS if marks_apart else _BY_SPACE), np.uint8)
-        opens = np.ones(len(data) + 1, bool)
-        opens[1:-1] = kinds[1:] != kinds[:-1]
-        opens[bounds] = True
-        runs = np.flatnonzero(opens)
-        is_word = kinds[runs[:-1]] != 0
-        encoded = cut_bytes(data, runs).filter(is_word).dictionary_encode()
-        offsets = np.searchsorted(runs[:-1][is_word], bounds)
+        return cls.encoded(*split_words(texts, marks_apart))
+
+    @classmethod
+    def encoded(cls, words: pa.Array, offsets: np.ndarray) -> "Words":
+        encoded = words.dictionary_encode()
         return cls(encoded.indices.to_numpy(), encoded.dictionary.cast(pa.large_string()), offsets)
 
     @property
