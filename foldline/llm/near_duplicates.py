@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from foldline.llm.components import component_roots
 from foldline.llm.corpus import doc_key, unused_name, whole_text
 from foldline.llm.hot_keys import spread_join, with_group_totals
-from foldline.llm.shingles import Shingles, normal_words
+from foldline.llm.shingles import Shingles, matches_needed, normal_words
 from foldline.llm.words import by_slice, cut_bytes, flat_bytes, lists, structs
 from foldline.session import materialize
 
@@ -110,8 +110,8 @@ def _bucket_members(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     load = F.greatest(F.col("n_shingles") / method.block_shingles, F.lit(1 / method.block_texts)).alias("load")
     entries = nodes.select("node", "n_shingles", load, F.explode("sketches").alias("sketch"))
     totals = {"n": F.count("*"), "bucket": F.bit_xor(F.xxhash64("node")), "blocks": _blocks(F.col("load"))}
-    shared = with_group_totals(entries, "sketch", "node", F.col("n") > 1, **totals)
-    return shared.select("bucket", "blocks", "node", "n_shingles", "load").distinct()
+    shared = with_group_totals(entries, "sketch", "node", F.col("n") > 1, shortest=F.min("n_shingles"), **totals)
+    return shared.select("bucket", "blocks", "shortest", "node", "n_shingles", "load").distinct()
 
 
 def _without_loners(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -120,8 +120,10 @@ def _without_loners(members: DataFrame, words: DataFrame, method: OrderMinHash)
     shingles = words.join(members, "node", "left_semi").select("node", F.explode(labelled).alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = holders.where(F.col("n") == 1).groupBy("node").agg(F.count("*").alias("own"))
-    shares = members.join(own, "node", "left").withColumn("own_share", F.zeroifnull("own") / F.col("n_shingles"))
-    return shares.where(F.col("own_share") <= 1 - method.threshold + 1e-9)
+    size, own_shingles = F.col("n_shingles"), F.zeroifnull("own")
+    smallest_partner = F.greatest("shortest", size * method.threshold)
+    viable = size - own_shingles >= matches_needed(size, smallest_partner, method.threshold)
+    return members.join(own, "node", "left").where(viable).withColumn("own_share", own_shingles / size)
 
 
 def _against_centre(members: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from foldline.llm.corpus import whole_text
 from foldline.llm.tokens import Encoder
-from foldline.llm.words import cut_bytes, flat_bytes, lists, offsets_of, ranges, slices, structs
+from foldline.llm.words import cut_bytes, flat_bytes, lists, ranges, slices, structs
 
 _MATRICES = (
     "n_rows int, window int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
