@@ -158,7 +158,7 @@ class StoredTable:
         live, written = [*beside, _Commit(name, changes, level)], Folder(self.spark, f"{self.path}/{name}")
         written.write(_LIVE, json.dumps(live))
         # The hint moves first: it may be ahead of the newest finished commit, but is never behind it.
-        table.write(_HINT, name)
+        table.write(_HINT, json.dumps({"commit": number}))
         written.mark(_MARKER)
         return live
 
@@ -200,7 +200,7 @@ def _commit_name(number: int) -> str:
 def _newest_number(table: Folder) -> int:
     """The highest number taken, be it by a stopped write. The folders are listed only if the hint is unusable."""
     try:
-        number = int(table.read(_HINT).removeprefix("commit=")) if table.exists() else 0
+        number = json.loads(table.read(_HINT))["commit"] if table.exists() else 0
     except (OSError, ValueError):
         number = max((int(folder.rsplit("=", 1)[1]) for folder in table.glob("commit=*")), default=0)
     while table.has(_commit_name(number + 1)):
