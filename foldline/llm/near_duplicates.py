@@ -43,7 +43,7 @@ class OrderMinHash:
     seed: int = 0
     # The size of a block. It bounds a task's memory and has no effect on the result.
     block_shingles: int = 1 << 18
-    block_texts: int = 1 << 10
+    block_texts: int = 1 << 9
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
