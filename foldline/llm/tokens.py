@@ -21,7 +21,7 @@ from foldline.llm.words import cut_bytes, flat_bytes, hashed, offsets_of, owners
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 40 << 20
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 512
 # Bytes that can begin a white-space character in UTF-8 are 0 to 32 and these.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -150,6 +150,7 @@ class _WordMemory:
             self.slots = np.insert(self.slots, places[new], len(self.ids) + np.arange(len(new)))
             self.words = pa.concat_arrays([self.words, words.take(new)])
             self.ids = pa.concat_arrays([self.ids, new_ids])
+            pa.default_memory_pool().release_unused()
         found = np.empty_like(order)
         found[order], found[order[new]] = np.arange(len(order)), len(order) + np.arange(len(new))
         return pa.concat_arrays([self.ids.take(slots), new_ids]).take(found)

@@ -31,7 +31,10 @@ def by_slice(compute: Callable[[pa.Array], pa.Array], returns: str, values: Colu
     """A column that ``compute`` fills a slice of rows at a time, which bounds its working memory."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(batch[part]) for batch in batches for part in slices(batch))
+        for batch in batches:
+            yield from (compute(batch[part]) for part in slices(batch))
+            # The worker lives on between tasks, and Arrow would hold on to all that it has ever needed.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
