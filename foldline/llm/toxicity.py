@@ -8,7 +8,7 @@ starts from a list of insults, and can learn more entries, their weights and its
 import math
 import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -39,11 +39,12 @@ _HOMOGLYPHS = dict(zip(
     "авеёһіјкмнорѕстухԁԛԝαβεηικμνορτυχıłøđ",
     "abeehijkmhopsctyxdqwabenikuvoptuxilod",
 )) | dict(zip("ΗΜΝΥΖ", "hmnyz"))
-# Digits and signs above the letters that they stand in for.
+# Digits and signs above the letters that they stand in for. A stroke can be read as an i or as an l.
 _STAND_INS = str.maketrans(
     "01345789@$!",
-    "oieastbgasi",
+    "o|eastbgas|",
 )
+_STROKE = "|"
 _SIGNS = "@$!"
 _DECORATION = re.compile(r"^!+|!+$|([@$!])\1{2,}")
 
@@ -74,7 +75,11 @@ _FOLDING = _Folding()
 
 
 def folded_words(text: str) -> list[str]:
-    """The words of a text in plain lower-case letters. Numbers stay numbers."""
+    """The words of a text in plain lower-case letters, with strokes read as i. Numbers stay numbers."""
+    return " ".join(_words_with_strokes(text)).replace(_STROKE, "i").split()
+
+
+def _words_with_strokes(text: str) -> list[str]:
     words = [word if word.isalpha() else _unmasked(word) for word in text.translate(_FOLDING).split()]
     return list(filter(None, words))
 
@@ -84,6 +89,11 @@ def _unmasked(word: str) -> str:
     return word if word.strip(_SIGNS).isdigit() else word.translate(_STAND_INS)
 
 
+def _outline(spelled: str) -> str:
+    """The form in which all readings of the strokes are equal."""
+    return spelled.replace("i", _STROKE).replace("l", _STROKE)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     weights: Mapping[str, float] = field(default_factory=INSULTS.copy)
@@ -93,19 +103,25 @@ class Lexicon:
 
     def measure(self, text: str) -> dict:
         """A text's ``density``, and its ``matches`` in order. Of the entries at one word the heaviest counts."""
-        words = folded_words(text)
+        words = _words_with_strokes(text)
         heaviest, excused = {}, set()
-        if len(self._automaton):
-            for end, (length, weight, entry) in self._automaton.iter(f" {' '.join(words)} "):
-                start = end + 1 - length
-                if entry is None:
-                    excused.update(range(start, end))
-                else:
-                    heaviest[start] = max(heaviest.get(start, (0, "")), (weight, entry))
+        for start, end, weight, entry in self._search(f" {' '.join(words)} "):
+            if entry is None:
+                excused.update(range(start, end))
+            else:
+                heaviest[start] = max(heaviest.get(start, (0, "")), (weight, entry))
         counted = [match for start, match in sorted(heaviest.items()) if start not in excused]
         density = sum(weight for weight, _ in counted) / math.sqrt(len(words) + _LENGTH_CUSHION)
         return {"density": density, "matches": list(dict.fromkeys(entry for _, entry in counted))}
 
+    def _search(self, spelled: str) -> Iterator[tuple[int, int, float, str | None]]:
+        """The automaton matches outlines, so a match stands only if it has the right letter or a stroke throughout."""
+        for end, patterns in self._automaton.iter(_outline(spelled)) if len(self._automaton) else ():
+            for pattern, weight, entry in patterns:
+                start = end + 1 - len(pattern)
+                if all(found in (letter, _STROKE) for found, letter in zip(spelled[start : end + 1], pattern)):
+                    yield start, end, weight, entry
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
@@ -113,7 +129,8 @@ class Lexicon:
         for phrase, weight, entry in entries + [(phrase, 0, None) for phrase in self.exceptions]:
             if words := folded_words(phrase):
                 pattern = f" {' '.join(words)}{'' if phrase.endswith('*') else ' '}"
-                automaton.add_word(pattern, (len(pattern), weight, entry))
+                outline = _outline(pattern)
+                automaton.add_word(outline, [*automaton.get(outline, ()), (pattern, weight, entry)])
         automaton.make_automaton()
         return automaton
 

@@ -19,6 +19,27 @@ def test_disguises_are_folded_away(disguise):
     assert folded_words(f"you {disguise}, 1337") == ["you", "idiot", "1337"]
 
 
+@pytest.mark.parametrize(
+    ("text", "matches"),
+    [
+        ("what a 1oser", ["loser*"]),
+        ("w0rth!e55", ["worthless"]),
+        ("1mbec11e", ["imbecile*"]),
+        ("k111 y0urse1f", ["kill yourself"]),
+        ("the 1oser bracket", []),
+        ("ioser ldlot 111", []),
+    ],
+)
+def test_a_stroke_is_read_as_either_letter_but_letters_are_not_swapped(text, matches):
+    assert Lexicon().measure(text)["matches"] == matches
+
+
+def test_entries_that_differ_only_in_i_and_l_stay_apart():
+    lexicon = Lexicon({"fail": 1.0, "fall": 2.0, "ill": 4.0}, ())
+    found = [lexicon.measure(text)["matches"] for text in ("fail", "fall", "fa1l", "111")]
+    assert found == [["fail"], ["fall"], ["fall"], []]
+
+
 def test_whole_words_stems_phrases_and_exceptions():
     lexicon = Lexicon({"ass": 1.0, "jerk*": 2.0, "jerks": 0.5, "shut up": 4.0}, ("jerk chicken",))
     assert lexicon.measure("A classic assortment: jerk chicken, shut upstairs.")["matches"] == []
