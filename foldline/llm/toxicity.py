@@ -54,6 +54,8 @@ _LENGTH_CUSHION = 200
 # Before any label is seen, one entry in a thousand is offensive, and 19 of 20 texts with such an entry are toxic.
 _OFFENSIVE_ODDS = 1e-3
 _OFFENSIVE_PRECISION = 0.95
+# However rare toxic texts are, the words of a single one must not pass for offensive.
+_LEAST_TOXIC_SHARE = 0.01
 _MIN_WEIGHT = 0.2
 _STEPS_PER_DOUBLING = 8
 
@@ -147,52 +149,58 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
         score = measured.density / (measured.density + lexicon.threshold)
         return {"score": score, "predicted": (score >= 0.5).cast("int"), "matches": measured.matches}
 
-    return extended(docs, _measured(lexicon), verdict)
+    return extended(docs, _measured(lexicon, whole_text()), verdict)
 
 
 def learn_lexicon(examples: DataFrame, start: Lexicon = Lexicon(), max_entries: int = 20_000) -> Lexicon:
     """Extend ``start`` by up to ``max_entries`` words and stems, from rows with ``text`` and a boolean ``label``.
 
+    An entry is weighed by all toxic texts, and again by those alone that ``start`` misses; the better odds count. So
+    the few examples of another language or slang aren't drowned out by the many that need no new entry. The weight
+    then shrinks with the square of the entry's precision, since much evidence doesn't make an ambiguous word plain.
+
     The threshold is the one with the fewest errors when each half of the texts is scored with what the other half
     teaches. Equal texts count once, and null labels not at all. Without both kinds of text, ``start`` is returned.
     """
     known = examples.where(F.col("label").isNotNull()).groupBy(whole_text().alias("text"))
     texts = known.agg(F.max("label").alias("label")).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
-    texts = materialize(texts)
-    toxic_share = texts.agg(F.avg(F.col("label").cast("double"))).first()[0]
-    if not toxic_share or toxic_share == 1:
-        return start
-    entries = F.explode(by_slice(_candidate_entries, "array<string>", F.col("text"))).alias("entry")
+    is_toxic = F.col("label")
+    density = _measured(start, F.when(is_toxic, F.col("text")).otherwise("")).density
+    texts = materialize(texts.withColumn("missed", is_toxic & (density < start.threshold)))
     tallies = [
-        F.count_if((F.col("half") == half) & (F.col("label") == label)).alias(f"{name}{half}")
+        F.count_if((F.col("half") == half) & is_of_kind).alias(f"{kind}{half}")
         for half in (0, 1)
-        for name, label in (("toxic", True), ("clean", False))
+        for kind, is_of_kind in (("toxic", is_toxic), ("missed", F.col("missed")), ("clean", ~is_toxic))
     ]
-    counts = texts.select("half", "label", entries).groupBy("entry").agg(*tallies)
+    sizes = texts.agg(*tallies).first()
+    n_texts = {kind: sizes[f"{kind}0"] + sizes[f"{kind}1"] for kind in ("toxic", "missed", "clean")}
+    if not (n_texts["toxic"] and n_texts["clean"]):
+        return start
+    entries = F.explode(by_slice(_candidate_entries, "array<string>", F.col("text"))).alias("entry")
+    counts = texts.select("half", "label", "missed", entries).groupBy("entry").agg(*tallies)
     counts = materialize(counts.where(F.col("toxic0") + F.col("toxic1") > 1))
 
     def taught_by(*halves: int) -> Lexicon:
-        toxic, clean = (sum(F.col(f"{name}{half}") for half in halves) for name in ("toxic", "clean"))
-        odds = _log_odds(toxic, clean, min(toxic_share, 0.5))
-        likeliest = counts.orderBy(odds.desc(), "entry").limit(max_entries)
-        weighed = likeliest.select("entry", (1 / (1 + F.exp(-odds))).alias("weight"))
-        learned = dict(weighed.where(F.col("weight") >= _MIN_WEIGHT).collect())
-        return replace(start, weights={**start.weights, **learned})
-
-    scored = [
-        texts.where(F.col("half") == half).select("label", _measured(taught_by(1 - half)).density.alias("density"))
-        for half in (0, 1)
-    ]
-    return replace(taught_by(0, 1), threshold=_best_threshold(scored[0].union(scored[1]), start.threshold))
+        found = {kind: sum(F.col(f"{kind}{half}") for half in halves) for kind in n_texts}
+        weighed = counts.withColumn("weight", _weight(found, n_texts)).where(F.col("weight") >= _MIN_WEIGHT)
+        heaviest = weighed.orderBy(F.desc("weight"), found["toxic"].desc(), "entry").limit(max_entries)
+        return replace(start, weights={**start.weights, **dict(heaviest.select("entry", "weight").collect())})
+
+    def scored_by_the_other(half: int) -> DataFrame:
+        density = _measured(taught_by(1 - half), F.col("text")).density
+        return texts.where(F.col("half") == half).select("label", density.alias("density"))
+
+    scored = scored_by_the_other(0).union(scored_by_the_other(1))
+    return replace(taught_by(0, 1), threshold=_best_threshold(scored, start.threshold))
 
 
-def _measured(lexicon: Lexicon) -> Column:
+def _measured(lexicon: Lexicon, text: Column) -> Column:
     measures = pa.struct([("density", pa.float64()), ("matches", pa.list_(pa.string()))])
 
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array([lexicon.measure(text) for text in texts.to_numpy(zero_copy_only=False)], measures)
 
-    return by_slice(measure, "density double, matches array<string>", whole_text())
+    return by_slice(measure, "density double, matches array<string>", text)
 
 
 def _candidate_entries(texts: pa.Array) -> pa.Array:
@@ -204,8 +212,17 @@ def _candidate_entries(texts: pa.Array) -> pa.Array:
     return pa.array([entries(text) for text in texts.to_numpy(zero_copy_only=False)], pa.list_(pa.string()))
 
 
+def _weight(found: dict[str, Column], n_texts: dict[str, int]) -> Column:
+    """From 0 to 1, for an entry that is ``found`` in so many of the ``n_texts`` of each kind."""
+    shares = {kind: n_texts[kind] / (n_texts[kind] + n_texts["clean"]) for kind in ("toxic", "missed")}
+    odds = F.greatest(*(_log_odds(found[kind], found["clean"], share) for kind, share in shares.items()))
+    precision = (found["toxic"] + 1) / (found["toxic"] + found["clean"] + 1)
+    return precision**2 / (1 + F.exp(-odds))
+
+
 def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
     """That an entry found in so many toxic and clean texts is offensive, rather than there by chance."""
+    toxic_share = min(max(toxic_share, _LEAST_TOXIC_SHARE), 0.5)
     for_it = math.log(_OFFENSIVE_PRECISION / toxic_share)
     against_it = math.log((1 - _OFFENSIVE_PRECISION) / (1 - toxic_share))
     return math.log(_OFFENSIVE_ODDS) + toxic * for_it + clean * against_it

@@ -74,6 +74,22 @@ def test_new_stems_are_learned_from_labels(spark):
         assert learn_lexicon(frame(spark, "text string, label boolean", one_sided)) == Lexicon()
 
 
+def test_a_few_missed_texts_teach_despite_many_known_ones(spark):
+    known = [(f"{prose(n, 20)} stupid idiot moron", True) for n in range(100)]
+    missed = [(f"{prose(n, 20)} grumblx", True) for n in range(100, 103)]
+    clean = [(prose(n), False) for n in range(200, 300)]
+    lone = (f"{prose(400, 20)} oddity", True)
+    lexicon = learn_lexicon(frame(spark, "text string, label boolean", [*known, *missed, *clean, lone]))
+    assert lexicon.weights["grumblx"] > 0.9 and "oddity" not in lexicon.weights
+
+
+def test_a_word_that_clean_texts_also_use_weighs_less(spark):
+    toxic = [(f"{prose(n, 20)} grumblx plonk", True) for n in range(60)]
+    clean = [(prose(n, 20) + " plonk" * (n < 120), False) for n in range(100, 700)]
+    weights = learn_lexicon(frame(spark, "text string, label boolean", toxic + clean)).weights
+    assert (weights["grumblx"], weights["plonk"]) == pytest.approx((1, (61 / 81) ** 2))
+
+
 def test_held_out_labels_are_predicted_but_never_read(spark, medium_data, tmp_path):
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_data).collect()}
     labels = load(medium_data, "labels")
