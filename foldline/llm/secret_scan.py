@@ -39,10 +39,11 @@ _HASHED_FEATURES = 16
 _MIN_DICTIONARY_WORD = 4
 _FIT_PARTITIONS = 8
 
-# A long run of token characters, or whatever is assigned to a name that sounds like a credential.
+# A long run of token characters, whatever is assigned to a name that sounds like a credential, or a URL's password.
 _RUN = r"[A-Za-z0-9+/_-]{16,}"
 _ASSIGNMENT = r"""(?i:key|passw(?:or)?d|pwd|secret|token)["']? ?[:=] ?["']?([^\s"']{8,})"""
-_CANDIDATES = re.compile(f"({_RUN}=?=?)"), re.compile(_ASSIGNMENT)
+_LOGIN = r"://[^\s/:@]*:([^\s/@]{4,})@"
+_CANDIDATES = re.compile(f"({_RUN}=?=?)"), re.compile(_ASSIGNMENT), re.compile(_LOGIN)
 _ORDINARY_WORD = re.compile(r"[A-Za-z][a-z-]*")
 _NAME_PART = re.compile(r"[A-Z]?[^\W\dA-Z_]+\d*|[A-Z]+\d*")
 _FOUND = "array<struct<start: long, value: string, before: string, after: string>>"
@@ -157,19 +158,19 @@ def scan_secrets(
 
 
 def _candidates(texts: pa.Array) -> pa.Array:
-    worth_reading = pc.match_substring_regex(texts, f"{_RUN}|{_ASSIGNMENT}")
+    worth_reading = pc.match_substring_regex(texts, f"{_RUN}|{_ASSIGNMENT}|{_LOGIN}")
     found = [list(_in_text(text)) for text in pc.if_else(worth_reading, texts, "").to_numpy(zero_copy_only=False)]
     fields = {"start": pa.int64(), "value": pa.string(), "before": pa.string(), "after": pa.string()}
     return pa.array(found, pa.list_(pa.struct(fields)))
 
 
 def _in_text(text: str) -> Iterator[tuple[int, str, str, str]]:
-    runs, assigned = ([match.span(1) for match in pattern.finditer(text)] for pattern in _CANDIDATES)
+    runs, assigned, logins = ([match.span(1) for match in pattern.finditer(text)] for pattern in _CANDIDATES)
     # A run that ends where an assigned value begins is that value's name.
     names_end = {start for start, _ in assigned}
     runs = [span for span in runs if span[1] not in names_end and not _ORDINARY_WORD.fullmatch(text, *span)]
     covered = 0
-    for start, stop in sorted(runs + assigned, key=lambda span: (span[0], -span[1])):
+    for start, stop in sorted(runs + assigned + logins, key=lambda span: (span[0], -span[1])):
         if stop > covered:
             covered = stop
             before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[stop : stop + _CONTEXT_CHARS]

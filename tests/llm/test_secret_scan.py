@@ -44,6 +44,12 @@ def test_candidates_have_spans_in_code_points(spark):
     assert_rows(found, [(0, 3, KEY), (0, 34, "hunter2!x"), (2, 19, KEY)])
 
 
+def test_passwords_in_urls_are_candidates(spark):
+    texts = ["postgres://app:t0p.s3c@db.test/shop", "redis://:wombat@cache.test", "https://a.test:8080/@me ssh://me@b"]
+    found = find_candidates(corpus(spark, texts)).select("doc_id", "start", "value")
+    assert_rows(found, [(0, 15, "t0p.s3c"), (1, 9, "wombat")])
+
+
 def test_features_measure_length_entropy_transitions_and_coverage():
     length, entropy, *transitions, coverage = Features(["word", "ordo"]).of("wordo1-A", "", "", "")[:19]
     assert (length, entropy, coverage) == (8, 2.75, 5 / 8)
