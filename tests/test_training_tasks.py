@@ -1,0 +1,45 @@
+"""What a training task does with one shard. The pictures are random bytes, made up for the test."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from foldline.kernels.fitting import Schedule, Shard
+from foldline.sources.tables import arrow_schema
+from foldline.training.tasks import PROGRESS, Tasks
+
+N_PICTURES, N_BATCHES = 600, 8
+
+
+def shard_rows(epochs: range) -> pa.Table:
+    chance = np.random.default_rng(0)
+    rows = [
+        {
+            "key": n,
+            "file_id": n,
+            "label": n % 4,
+            "source": {"height": 3, "width": 5, "pixels": chance.bytes(45)},
+            "batches": [(n + epoch * n // 7) % N_BATCHES for epoch in epochs],
+            "roles": [{"fold": f"fold{fold}", "is_val": n % 3 == fold, "picture_seed": n} for fold in range(3)],
+        }
+        for n in range(N_PICTURES)
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+@pytest.mark.parametrize("options", [{}, {"exact": True}, {"augment": True}])
+def test_tensors_made_batch_by_batch_give_the_same_curves_in_less_memory(spark, monkeypatch, options):
+    tasks = Tasks(Schedule(epochs=2, image_size=4, updates_per_epoch=N_BATCHES, **options))
+    network = {"architecture": "mlp", "hidden_units": 4, "learning_rate": 0.01, "n_classes": 4}
+    lane = pa.Table.from_pylist([network | {"fold": fold} for fold in ("fold0", "fold2")], arrow_schema(PROGRESS))
+    together = tasks.whole_epochs(range(2), shard_rows(range(2)), lane)
+
+    held, pictures = [], Shard.pictures
+    monkeypatch.setattr(Shard, "pictures", lambda shard, *role: held.append(len(shard.rows)) or pictures(shard, *role))
+    for epochs in (range(1), range(1, 2)):
+        lane = tasks.whole_epochs(epochs, shard_rows(epochs), lane)
+
+    assert max(held) < N_PICTURES / 4
+    for apart, kept in zip(*(sum(fits["epochs"].to_pylist(), []) for fits in (lane, together)), strict=True):
+        assert (apart["n_train"], apart["n_val"]) == (400, 200)
+        assert apart | {"ended_at": 0} == pytest.approx(kept | {"ended_at": 0})
