@@ -6,11 +6,12 @@
 3. Within a leaf, each distinct line opens a template, and joins those of similar lines. The positions at which
    the members of a template differ become variable fields too.
 
-Lines of a leaf are not compared in pairs. A line that may differ in ``f`` positions is cut into ``f + 1`` segments,
-so it shares one with every line it is similar to. It is compared with the first line, by hash, of each segment.
-The work is thus linear in a leaf of any size, and the result doesn't depend on the order of the rows.
+Every line meets every template of its leaf, so the result doesn't depend on the order of the rows. A leaf that fits
+a block is settled in one go. A larger one is compared block against block, first to count each template's texts and
+then to give each line its commonest template. That is linear in repeats of a line, and quadratic in distinct lines.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 
 from foldline.llm.corpus import WORD, attached, doc_key, extended, whole_text
 from foldline.llm.hot_keys import spread_join, with_group_totals
-from foldline.llm.words import Words, by_slice, hashed, lists, mixed, offsets_of, ranges, split_words, structs
+from foldline.llm.line_tiles import CODE, by_tile, tallied, widest
+from foldline.llm.words import Words, by_slice, cut_bytes, hashed, lists, mixed, offsets_of, ranges, split_words, structs
 from foldline.session import materialize
 
 WILDCARD = "<*>"
 _VARIABLE = "[0-9@]|://"
+_FITTED = "n_texts long, template long, fields array<int>"
+_TILE = ["leaf", "opener_block", "line_block"]
 
 
 @dataclass(frozen=True)
@@ -38,11 +42,19 @@ class TemplateTree:
     max_fields: int = 4
     # A template recurs if it is found in so many different texts.
     min_texts: int = 5
+    # A block holds about so many lines, or tokens if the lines are long. Neither changes the result.
+    block_lines: int = 512
+    block_tokens: int = 1 << 18
+
+    def allowed_fields(self, n_tokens: int) -> int:
+        rest = max(n_tokens - self.leading_tokens, 0)
+        return min(rest - math.ceil(rest * self.similarity), self.max_fields)
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
     """Every row of ``docs`` with ``clean_text`` and ``dropped_lines`` (``line_no``, ``template``, ``n_texts``).
 
+    A line that fits several recurring templates belongs to the one of most texts, ties going by a hash.
     With ``keep_first``, the text of the lowest ``doc_id`` (nulls first, ties by a hash of the text) keeps its lines
     of a template, so that a passage which many documents share stays in the corpus once.
 
@@ -50,60 +62,95 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
     deduplication. Blank lines stay, a null or empty text gives an empty ``clean_text``, long texts and lines are read
     whole, and an empty table gives no rows. Other columns pass through unless they bear one of the two names.
     """
-    uses = _template_uses(docs, tree)
-    dropped = spread_join(uses.drop("fields"), _recurring_templates(uses, tree), "template", "doc")
-    widest = F.max(F.struct("n_texts", "template", "fields", "first_text")).alias("widest")
-    lines = dropped.groupBy("doc", "line_no").agg(widest).select("doc", "line_no", "widest.*")
+    lines = _recurring_lines(_crowded_lines(docs, tree), tree)
     if keep_first:
+        lines = with_group_totals(materialize(lines), "template", "doc", first_text=F.min("doc").text_hash)
         lines = lines.where(F.col("doc.text_hash") != F.col("first_text"))
-    entries = F.array_sort(F.collect_list(F.struct("line_no", "n_texts", "fields"))).alias("entries")
+    entries = F.array_sort(F.collect_set(F.struct("line_no", "n_texts", "fields"))).alias("entries")
     found = lines.groupBy("doc").agg(entries)
     marked = attached(docs, doc_key(), found, lambda _, own: {"dropped_lines": F.coalesce(own.entries, F.array())})
     return extended(marked, F.split(whole_text(), "\n"), partial(_cleaned, F.col("dropped_lines")))
 
 
-def _template_uses(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A row for each line of a crowded leaf and each template that it belongs to."""
+def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of the leaves that hold enough of them to recur, with that number as ``n``."""
 
     def lines(parse: Callable, fields: str) -> DataFrame:
         parsed = by_slice(partial(parse, depth=tree.leading_tokens), f"array<struct<{fields}>>", whole_text())
         numbered = docs.select(doc_key().alias("doc"), F.posexplode(parsed).alias("line_no", "line"))
         return numbered.select("doc", "line_no", "line.*").where(F.col("leaf").isNotNull())
 
-    leaves, whole = lines(_descend, "leaf: long"), lines(_parse, "leaf: long, shape: long, tokens: array<smallint>")
-    crowded = materialize(with_group_totals(whole, "leaf", "doc", F.col("n") >= tree.min_texts, leaves, n=F.count("*")))
-    shapes = materialize(crowded.select("shape", "leaf", "tokens").distinct())
-    uses = spread_join(crowded.select("doc", "line_no", "shape"), _memberships(shapes, tree), "shape", "doc")
-    return materialize(uses.drop("shape"))
+    leaves, whole = lines(_descend, "leaf: long"), lines(_parse, "leaf: long, shape: long, tokens: binary")
+    return materialize(with_group_totals(whole, "leaf", "doc", F.col("n") >= tree.min_texts, leaves, n=F.count("*")))
+
+
+def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``doc``, ``line_no``, and the ``n_texts``, ``template`` (the shape that opened it) and ``fields`` of a line."""
+
+    def settle(leaves: pa.Table, n_tokens: int) -> pa.Table:
+        allowed = tree.allowed_fields(n_tokens)
+        _, distinct = np.unique(leaves["shape"].to_numpy(), return_index=True)
+        templates = tallied(leaves.take(np.sort(distinct)), leaves, allowed)
+        return widest(leaves, ["doc", "line_no"], _recurring(templates, tree.min_texts), allowed)
+
+    fits_block = _blocks("n", tree) == 1
+    small, large = lines.where(fits_block).select("*", "doc.text_hash"), lines.where(~fits_block)
+    returns = f"doc {lines.schema['doc'].dataType.simpleString()}, line_no int, {_FITTED}"
+    settled = by_tile(small.drop("n"), ["leaf"], settle, returns)
+    uses = materialize(large.select("leaf", "shape", "tokens", "doc.text_hash").distinct())
+    if uses.isEmpty():
+        return settled
+    fitted = spread_join(large.select("doc", "line_no", "shape"), _recurring_shapes(uses, tree), "shape", "doc")
+    return settled.unionByName(fitted.drop("shape"))
+
+
+def _recurring_shapes(uses: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``shape`` of a large leaf with its commonest recurring template. ``uses`` has a row per shape and text."""
+
+    def count(tiles: pa.Table, n_tokens: int) -> pa.Table:
+        opens = tiles["opens"].to_numpy()
+        templates = tallied(tiles.filter(opens), tiles.filter(~opens), tree.allowed_fields(n_tokens))
+        return _recurring(templates, 1).select(["shape", "n_texts", "fields"])
+
+    def fit(tiles: pa.Table, n_tokens: int) -> pa.Table:
+        opens = tiles["opens"].to_numpy()
+        templates = _recurring(tiles.filter(opens), tree.min_texts)
+        return widest(tiles.filter(~opens), ["shape"], templates, tree.allowed_fields(n_tokens))
+
+    totals = with_group_totals(uses, "leaf", "text_hash", n_uses=F.count("*"), n_shapes=F.count_distinct("shape"))
+    blocks = {"text_blocks": _blocks("n_uses", tree), "shape_blocks": _blocks("n_shapes", tree)}
+    sized = materialize(totals.withColumns(blocks).drop("n_uses", "n_shapes"))
+    shapes = materialize(sized.drop("text_hash").distinct())
+    # All lines of a text lie in one block, so the blocks' counts of different texts add up.
+    tiles = _tiles(shapes, sized, "text_hash", "text_blocks")
+    counts = by_tile(tiles, _TILE, count, "shape long, n_texts long, fields array<int>")
+    fields = F.array_sort(F.array_distinct(F.flatten(F.collect_set("fields")))).alias("fields")
+    templates = shapes.join(counts.groupBy("shape").agg(F.sum("n_texts").alias("n_texts"), fields), "shape")
+    fitted = by_tile(_tiles(templates, shapes, "shape", "shape_blocks"), _TILE, fit, f"shape long, {_FITTED}")
+    commonest = F.max(F.struct("n_texts", "template", "fields")).alias("commonest")
+    return fitted.groupBy("shape").agg(commonest).select("shape", "commonest.*")
+
+
+def _recurring(templates: pa.Table, min_texts: int) -> pa.Table:
+    return templates.filter(pc.greater_equal(templates["n_texts"], min_texts))
 
 
-def _memberships(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``shape``, ``template`` (the shape that opened it) and the ``fields`` in which the two differ."""
-    rest = F.greatest(F.size("tokens") - tree.leading_tokens, F.lit(0))
-    allowed = F.least(rest - F.ceil(rest * tree.similarity), F.lit(tree.max_fields))
+def _blocks(n_lines: str, tree: TemplateTree) -> Column:
+    load = F.greatest(F.length("tokens") / CODE.itemsize / tree.block_tokens, F.lit(1 / tree.block_lines))
+    return F.ceil(F.col(n_lines) * load)
 
-    def segment(number: Column) -> Column:
-        start, stop = (F.floor(edge * rest / (allowed + 1)).cast("int") for edge in (number, number + 1))
-        return F.xxhash64("leaf", number, F.slice("tokens", tree.leading_tokens + start + 1, stop - start))
 
-    cut = F.explode(F.transform(F.sequence(F.lit(0), allowed), segment)).alias("segment")
-    segments = shapes.where(allowed > 0).select("shape", cut)
-    shared = with_group_totals(segments, "segment", "shape", F.col("n") > 1, n=F.count("*"), template=F.min("shape"))
-    pairs = shared.where(F.col("shape") != F.col("template")).select("shape", "template").distinct()
-    openers = shapes.select(F.col("shape").alias("template"), F.col("tokens").alias("opener"))
-    compared = spread_join(materialize(pairs), openers, "template", "shape").join(shapes, "shape")
-    positions = F.sequence(F.lit(0), F.size("tokens") - 1)
-    fields = F.filter(positions, lambda at: F.col("tokens")[at] != F.col("opener")[at])
-    joining = compared.withColumn("fields", fields).where(F.size("fields") <= allowed)
-    return joining.select("shape", "template", "fields").union(shapes.select("shape", "shape", F.array()))
+def _tiles(openers: DataFrame, lines: DataFrame, key: str, blocks: str) -> DataFrame:
+    """Tiles in which each block of a leaf's openers meets each of the ``blocks`` into which ``key`` deals its lines."""
 
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-def _recurring_templates(uses: DataFrame, tree: TemplateTree) -> DataFrame:
-    texts = uses.groupBy("template", "doc.text_hash").agg(F.min("doc").alias("doc"))
-    counted = texts.groupBy("template").agg(F.count("*").alias("n_texts"), F.min("doc").text_hash.alias("first_text"))
-    differing = uses.select("template", F.explode("fields").alias("field"))
-    fields = differing.groupBy("template").agg(F.collect_set("field").alias("fields"))
-    return counted.where(F.col("n_texts") >= tree.min_texts).join(fields, "template", "left")
+    openers = openers.withColumns({"opens": F.lit(True), "opener_block": F.pmod(F.xxhash64("shape"), "shape_blocks")})
+    lines = lines.withColumns({"opens": F.lit(False), "line_block": F.pmod(F.xxhash64(key), blocks)})
+    dealt = openers.withColumn("line_block", every(blocks))
+    met = lines.withColumn("opener_block", every("shape_blocks"))
+    return dealt.unionByName(met, allowMissingColumns=True).drop("text_blocks", "shape_blocks")
 
 
 def _cleaned(entries: Column, lines: Column) -> dict[str, Column]:
@@ -130,12 +177,13 @@ def _descend(texts: pa.Array, depth: int) -> pa.Array:
 def _parse(texts: pa.Array, depth: int) -> pa.Array:
     """For each line, its leaf, a hash of all its masked tokens, and a short code per token.
 
-    Codes have 16 bits to keep the shuffle small. They are only ever compared at one position of two lines of a leaf.
+    Codes are only ever compared at one position of two lines of a leaf. They have 32 bits, since with 16 the
+    different words of a large leaf would often agree by chance.
     """
     lines = pc.split_pattern(texts, "\n")
     words, offsets = split_words(lines.flatten())
     tokens, shapes = _masked(Words.encoded(words, offsets))
-    codes = lists(tokens.astype(np.int16), offsets)
+    codes = cut_bytes(tokens.astype(CODE), offsets).cast(pa.binary())
     return lists(structs(leaf=_leaves(words, offsets, depth), shape=shapes, tokens=codes), lines.offsets.to_numpy())
 
 
