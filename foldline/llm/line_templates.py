@@ -42,10 +42,16 @@ class TemplateTree:
     max_fields: int = 4
     # A template recurs if it is found in so many different texts.
     min_texts: int = 5
+    # Lines of more than ``long_tokens`` tokens aren't alike by chance, so fewer texts are enough for them.
+    long_tokens: int = 50
+    min_texts_long: int = 2
     # A block holds about so many lines, or tokens if the lines are long. Neither changes the result.
     block_lines: int = 512
     block_tokens: int = 1 << 18
 
+    def texts_needed(self, n_tokens: int) -> int:
+        return min(self.min_texts, self.min_texts_long) if n_tokens > self.long_tokens else self.min_texts
+
     def allowed_fields(self, n_tokens: int) -> int:
         rest = max(n_tokens - self.leading_tokens, 0)
         return min(rest - math.ceil(rest * self.similarity), self.max_fields)
@@ -80,8 +86,11 @@ def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         numbered = docs.select(doc_key().alias("doc"), F.posexplode(parsed).alias("line_no", "line"))
         return numbered.select("doc", "line_no", "line.*").where(F.col("leaf").isNotNull())
 
-    leaves, whole = lines(_descend, "leaf: long"), lines(_parse, "leaf: long, shape: long, tokens: binary")
-    return materialize(with_group_totals(whole, "leaf", "doc", F.col("n") >= tree.min_texts, leaves, n=F.count("*")))
+    leaves = lines(_descend, "leaf: long, n_tokens: long")
+    whole = lines(_parse, "leaf: long, shape: long, tokens: binary")
+    totals = {"n": F.count("*"), "is_long": F.max("n_tokens") > tree.long_tokens}
+    may_recur = (F.col("n") >= tree.min_texts) | (F.col("is_long") & (F.col("n") >= tree.min_texts_long))
+    return materialize(with_group_totals(whole, "leaf", "doc", may_recur, leaves, **totals).drop("is_long"))
 
 
 def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -91,7 +100,7 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         allowed = tree.allowed_fields(n_tokens)
         _, distinct = np.unique(leaves["shape"].to_numpy(), return_index=True)
         templates = tallied(leaves.take(np.sort(distinct)), leaves, allowed)
-        return widest(leaves, ["doc", "line_no"], _recurring(templates, tree.min_texts), allowed)
+        return widest(leaves, ["doc", "line_no"], _recurring(templates, tree.texts_needed(n_tokens)), allowed)
 
     fits_block = _blocks("n", tree) == 1
     small, large = lines.where(fits_block).select("*", "doc.text_hash"), lines.where(~fits_block)
@@ -114,7 +123,7 @@ def _recurring_shapes(uses: DataFrame, tree: TemplateTree) -> DataFrame:
 
     def fit(tiles: pa.Table, n_tokens: int) -> pa.Table:
         opens = tiles["opens"].to_numpy()
-        templates = _recurring(tiles.filter(opens), tree.min_texts)
+        templates = _recurring(tiles.filter(opens), tree.texts_needed(n_tokens))
         return widest(tiles.filter(~opens), ["shape"], templates, tree.allowed_fields(n_tokens))
 
     totals = with_group_totals(uses, "leaf", "text_hash", n_uses=F.count("*"), n_shapes=F.count_distinct("shape"))
@@ -171,7 +180,8 @@ def _cleaned(entries: Column, lines: Column) -> dict[str, Column]:
 
 def _descend(texts: pa.Array, depth: int) -> pa.Array:
     lines = pc.split_pattern(texts, "\n")
-    return lists(structs(leaf=_leaves(*split_words(lines.flatten()), depth)), lines.offsets.to_numpy())
+    words, offsets = split_words(lines.flatten())
+    return lists(structs(leaf=_leaves(words, offsets, depth), n_tokens=np.diff(offsets)), lines.offsets.to_numpy())
 
 
 def _parse(texts: pa.Array, depth: int) -> pa.Array:
