@@ -25,7 +25,18 @@ from pyspark.sql import functions as F
 from foldline.llm.corpus import WORD, attached, doc_key, extended, whole_text
 from foldline.llm.hot_keys import spread_join, with_group_totals
 from foldline.llm.line_tiles import CODE, by_tile, tallied, widest
-from foldline.llm.words import Words, by_slice, cut_bytes, hashed, lists, mixed, offsets_of, ranges, split_words, structs
+from foldline.llm.words import (
+    Words,
+    by_slice,
+    cut_bytes,
+    hashed,
+    lists,
+    mixed,
+    offsets_of,
+    ranges,
+    split_words,
+    structs,
+)
 from foldline.session import materialize
 
 WILDCARD = "<*>"
@@ -37,9 +48,8 @@ _TILE = ["leaf", "opener_block", "line_block"]
 @dataclass(frozen=True)
 class TemplateTree:
     leading_tokens: int = 2
-    # Two lines of a leaf are similar if they agree in this share of their other tokens, and differ in few.
+    # Two lines of a leaf are similar if they agree in this share of their other tokens.
     similarity: float = 0.5
-    max_fields: int = 4
     # A template recurs if it is found in so many different texts.
     min_texts: int = 5
     # Lines of more than ``long_tokens`` tokens aren't alike by chance, so fewer texts are enough for them.
@@ -54,7 +64,7 @@ class TemplateTree:
 
     def allowed_fields(self, n_tokens: int) -> int:
         rest = max(n_tokens - self.leading_tokens, 0)
-        return min(rest - math.ceil(rest * self.similarity), self.max_fields)
+        return rest - math.ceil(rest * self.similarity)
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:

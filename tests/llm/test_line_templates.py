@@ -14,19 +14,20 @@ def byline(n: int) -> str:
     return f"Posted by {VOCABULARY[n % 1000]} on {n}.1.2020 in the section {VOCABULARY[-n % 997]} of this site"
 
 
-def all_against_all(texts: list[str], min_texts: int = 5) -> list[tuple[int, int, int]]:
+def all_against_all(texts: list[str]) -> list[tuple[int, int, int]]:
     """Text number, line number and the most texts of a template, for the lines that fit a recurring one."""
     leaves, found = defaultdict(list), defaultdict(int)
     for n, text in enumerate(texts):
         for line_no, line in enumerate(text.split("\n")):
             if tokens := ["<*>" if re.search("[0-9@]|://", word) else word for word in words_of(line)]:
                 leaves[(len(tokens), *tokens[:2])].append((n, line_no, tokens[2:]))
-    for lines in leaves.values():
+    for (n_tokens, *_), lines in leaves.items():
         for *_, opener in lines:
             members = [line[:2] for line in lines if 2 * sum(a == b for a, b in zip(opener, line[2])) >= len(opener)]
             n_texts = len({texts[n] for n, _ in members})
-            found.update({member: max(found[member], n_texts) for member in members})
-    return [(*member, n_texts) for member, n_texts in found.items() if n_texts >= min_texts]
+            if n_texts >= (2 if n_tokens > 50 else 5):
+                found.update({member: max(found[member], n_texts) for member in members})
+    return [(*member, n_texts) for member, n_texts in found.items()]
 
 
 def dropped_from(spark, texts: list[str], **settings):
@@ -98,6 +99,20 @@ def test_a_long_line_recurs_from_two_different_texts(spark, settings):
     assert_rows(dropped_from(spark, texts, **settings), [(0, 0, long, 2), (1, 1, long, 2)])
 
 
+@pytest.mark.parametrize("settings", [{}, {"block_lines": 2}], ids=["one block", "tiny blocks"])
+def test_half_of_a_line_may_be_fields(spark, settings):
+    def notice(field: str, n_fields: int) -> str:
+        return " ".join(["Dear", "reader", *[field] * n_fields, *VOCABULARY[n_fields:40]])
+
+    texts = [*(notice(name, 20) for name in VOCABULARY[-5:]), notice("stranger", 21)]
+    assert_rows(dropped_from(spark, texts, **settings), [(n, 0, notice("<*>", 20), 5) for n in range(5)])
+
+
+def test_sample_documents_equal_a_comparison_of_all_pairs(spark, medium_data):
+    texts = [row["text"] for row in load(medium_data, "documents")]
+    assert_rows(dropped_from(spark, texts).drop("template"), all_against_all(texts))
+
+
 def test_sample_documents_lose_their_common_lines_and_little_else(spark, medium_data):
     texts = {row["doc_id"]: row["text"] for row in load(medium_data, "documents")}
     seen = Counter(line for text in set(texts.values()) for line in set(text.split("\n")) if words_of(line))
