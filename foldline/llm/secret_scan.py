@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldline.llm.corpus import whole_text
+from foldline.llm.hot_keys import spread_join
 from foldline.llm.words import by_slice
 from foldline.session import materialize
 
@@ -56,23 +57,30 @@ def find_candidates(docs: DataFrame, path: Column | None = None, keys: Sequence[
     return docs.select(*keys, path, F.inline(found))
 
 
+def corpus_words(docs: DataFrame) -> DataFrame:
+    """A dictionary of every ``word`` of ASCII letters, with its ``n_docs`` and whether it is in ``several_texts``."""
+    texts = docs.select(whole_text().alias("text"), F.hash("text").alias("text_hash"))
+    words = texts.select("text_hash", F.explode(F.array_distinct(_words_in("text"))).alias("word"))
+    several = (F.min("text_hash") < F.max("text_hash")).alias("several_texts")
+    return words.where(F.length("word") <= _CONTEXT_CHARS).groupBy("word").agg(F.count("*").alias("n_docs"), several)
+
+
 def common_words(docs: DataFrame, at_most: int = 20_000) -> list[str]:
-    """A dictionary: the words of ASCII letters that the most texts of ``docs`` contain, ties going alphabetically."""
-    words = F.regexp_extract_all(whole_text(), F.lit(f"[a-z]{{{_MIN_DICTIONARY_WORD},}}"), 0)
-    counts = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    short = counts.where(F.length("word") <= _CONTEXT_CHARS)
-    return [row.word for row in short.orderBy(F.desc("count"), "word").limit(at_most).collect()]
+    """A short list in place of ``corpus_words``: those that the most documents contain, ties going alphabetically."""
+    return [row.word for row in corpus_words(docs).orderBy(F.desc("n_docs"), "word").limit(at_most).collect()]
 
 
 @dataclass(frozen=True)
 class Features:
     dictionary: Sequence[str] = ()
 
-    def of(self, value: str, before: str, after: str, path: str) -> list[float]:
+    def of(self, value: str, before: str, after: str, path: str, *words: str) -> list[float]:
+        """``words`` add to the dictionary for this candidate alone."""
         kinds = ["0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else "-" for c in value]
         transitions, size = Counter(pairwise(kinds)), max(len(value), 1)
         entropy = -sum(count / size * math.log2(count / size) for count in Counter(value).values())
-        covered = {end - back for end, length in self._automaton.iter(value.lower()) for back in range(length)}
+        matches = [*self._automaton.iter(value.lower()), *(_automaton_of(words).iter(value.lower()) if words else ())]
+        covered = {end - back for end, length in matches for back in range(length)}
         near, folders = _name_parts(before)[-_NEIGHBOURS:], _name_parts(path)
         return [
             len(value),
@@ -89,21 +97,19 @@ class Features:
         ]
 
     def column(self) -> Column:
+        """The features of rows that have a ``candidate`` and its ``words``."""
+
         def compute(candidates: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in candidates:
                 rows = [list(map(float, self.of(*parts))) for parts in batch.to_pylist()]
                 yield pa.array(rows, pa.list_(pa.float64()))
 
-        parts = F.array(*(F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")))
-        return array_to_vector(F.arrow_udf(compute, "array<double>")(parts))
+        parts = F.array(*(F.coalesce(f"candidate.{name}", F.lit("")) for name in ("value", "before", "after", "path")))
+        return array_to_vector(F.arrow_udf(compute, "array<double>")(F.concat(parts, "words")))
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for word in (*self.dictionary, *SECRET_CUES, *PLACEHOLDER_WORDS):
-            automaton.add_word(word, len(word))
-        automaton.make_automaton()
-        return automaton
+        return _automaton_of((*self.dictionary, *SECRET_CUES, *PLACEHOLDER_WORDS))
 
 
 @dataclass(frozen=True)
@@ -111,30 +117,40 @@ class SecretFilter:
     features: Features
     # None if the findings were not of both kinds; then nothing is ruled out.
     forest: RandomForestClassificationModel | None
+    # The dictionary, if it was given as a table.
+    word_table: DataFrame | None = None
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, dictionary: Sequence[str] = (), max_findings: int = 20_000, seed: int = 0
+        cls, findings: DataFrame, dictionary: DataFrame | Sequence[str] = (), max_findings: int = 20_000, seed: int = 0
     ) -> "SecretFilter":
-        """Learn from candidates with ``is_secret``: at most ``max_findings`` distinct ones, chosen by hash."""
-        features, columns = Features(dictionary), ["value", "before", "after", "path", "is_secret"]
+        """Learn from candidates with ``is_secret``: at most ``max_findings`` distinct ones, chosen by hash.
+
+        The ``dictionary`` is a table of any size from ``corpus_words``, or a list that is sent to every task.
+        """
+        if isinstance(dictionary, DataFrame):
+            features, word_table = Features(), materialize(dictionary.select("word", "several_texts"))
+        else:
+            features, word_table = Features(dictionary), None
+        columns = ["value", "before", "after", "path", "is_secret"]
         reviewed = findings.select(*columns).where(F.col("is_secret").isNotNull()).distinct()
         chosen = reviewed.withColumn("draw", F.xxhash64(F.lit(seed), *columns)).orderBy("draw").limit(max_findings)
+        worded = _with_words(chosen, word_table)
         # Bagging goes by partition and position, so both are fixed.
-        dealt = chosen.repartition(_FIT_PARTITIONS, "draw").sortWithinPartitions("draw")
-        label = F.col("is_secret").cast("double").alias("label")
+        dealt = worded.repartition(_FIT_PARTITIONS, "candidate.draw").sortWithinPartitions("candidate.draw")
+        label = F.col("candidate.is_secret").cast("double").alias("label")
         examples = materialize(dealt.select(features.column().alias("features"), label))
         if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
             return cls(features, None)
         forest = RandomForestClassifier(numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)
-        return cls(features, forest.fit(examples))
+        return cls(features, forest.fit(examples), word_table)
 
     def judge(self, candidates: DataFrame) -> DataFrame:
         """The candidates with the ``probability`` that they are secrets."""
         if self.forest is None:
             return candidates.withColumn("probability", F.lit(1.0))
-        columns = F.struct("*").alias("candidate"), self.features.column().alias("features")
-        voted = self.forest.transform(candidates.drop("probability").select(*columns))
+        worded = _with_words(candidates.drop("probability"), self.word_table)
+        voted = self.forest.transform(worded.select("candidate", self.features.column().alias("features")))
         return voted.select("candidate.*", vector_to_array("probability")[1].alias("probability"))
 
 
@@ -157,6 +173,41 @@ def scan_secrets(
     )
 
 
+def _with_words(candidates: DataFrame, word_table: DataFrame | None) -> DataFrame:
+    """Each row as ``candidate``, with the ``words`` of the table that its value contains.
+
+    A value can't vouch for itself: its own runs of letters count as words only if several texts hold them.
+    """
+    candidate, no_words = F.struct("*").alias("candidate"), F.array().cast("array<string>")
+    if word_table is None:
+        return candidates.select(candidate, no_words.alias("words"))
+    numbers = F.xxhash64("value").alias("key"), F.monotonically_increasing_id().alias("row")
+    rows = materialize(candidates.select(candidate, *numbers))
+    values = rows.select("key", "candidate.value").distinct()
+    ahead = F.regexp_extract_all(F.lower("value"), F.lit(f"(?=([a-z]{{{_MIN_DICTIONARY_WORD},{_CONTEXT_CHARS}}}))"), 1)
+    sizes = F.sequence(F.lit(_MIN_DICTIONARY_WORD), F.length("letters"))
+    prefixes = F.explode(F.transform(sizes, lambda size: F.left("letters", size))).alias("word")
+    substrings = values.select("key", F.explode(ahead).alias("letters")).select("key", prefixes)
+    own = values.select("key", F.explode(_words_in("value")).alias("word"))
+    parts = substrings.withColumn("own", F.lit(False)).union(own.withColumn("own", F.lit(True)))
+    sought = materialize(parts.groupBy("key", "word").agg(F.max("own").alias("own")))
+    known = spread_join(sought, word_table, "word", "key").where(F.col("several_texts") | ~F.col("own"))
+    found = spread_join(rows, known.groupBy("key").agg(F.collect_list("word").alias("words")), "key", "row", "left")
+    return found.select("candidate", F.coalesce("words", no_words).alias("words"))
+
+
+def _words_in(column: str) -> Column:
+    return F.regexp_extract_all(column, F.lit(f"[a-z]{{{_MIN_DICTIONARY_WORD},}}"), 0)
+
+
+def _automaton_of(words: Sequence[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for word in words:
+        automaton.add_word(word, len(word))
+    automaton.make_automaton()
+    return automaton
+
+
 def _candidates(texts: pa.Array) -> pa.Array:
     worth_reading = pc.match_substring_regex(texts, f"{_RUN}|{_ASSIGNMENT}|{_LOGIN}")
     found = [list(_in_text(text)) for text in pc.if_else(worth_reading, texts, "").to_numpy(zero_copy_only=False)]

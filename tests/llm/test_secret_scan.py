@@ -7,7 +7,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from foldline.llm.secret_scan import Features, SecretFilter, common_words, find_candidates, scan_secrets
+from foldline.llm.secret_scan import Features, SecretFilter, common_words, corpus_words, find_candidates, scan_secrets
 from tests.llm.texts import VOCABULARY, corpus, odd_corpus, prose
 from tests.support import assert_rows, frame
 
@@ -60,6 +60,22 @@ def test_the_dictionary_holds_the_words_of_most_texts(spark):
     assert common_words(corpus(spark, ["beta beta beta zeta", "zeta of alpha", None]), 2) == ["zeta", "alpha"]
 
 
+def test_the_rarest_words_of_a_large_dictionary_count_but_not_a_secret_itself(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(20_800)]
+    rare, unknown, common = words[:400], words[400:800], " ".join(words[800:])
+    rows = [
+        (f"token: {parts[at]}{parts[at + 1]}", parts is unknown) for at in range(0, 400, 2) for parts in (rare, unknown)
+    ]
+    taught, held_out = (
+        find_candidates(frame(spark, "text string, is_secret boolean", part), keys=["is_secret"])
+        for part in (rows[:300], rows[300:])
+    )
+    dictionary = corpus_words(corpus(spark, [common, f"{common} {' '.join(rare)}", *(text for text, _ in rows * 2)]))
+    judged = SecretFilter.fit(taught, dictionary).judge(held_out).collect()
+    assert [row.probability >= 0.5 for row in judged] == [row.is_secret for row in judged] and len(judged) == 100
+
+
 def test_held_out_findings_are_told_apart(spark, secret_filter):
     judged = secret_filter.judge(reviewed(spark, range(1000, 1200))).collect()
     assert len(judged) == 200 and sum((row.probability >= 0.5) == row.is_secret for row in judged) >= 196
