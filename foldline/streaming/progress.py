@@ -1,6 +1,8 @@
 """Training runs, watched as their log fills."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,13 @@ from foldline.session import materialize
 from foldline.streaming.runner import consume
 from foldline.workspace import Workspace
 
-_STEP = ["run_id", "step"]
-_STEPS = "run_id string, step bigint, diverged boolean, " + ", ".join(f"{name} timestamp_ntz" for name in EPOCH_METRICS)
+# A row holds a block of consecutive steps, since a run's id would otherwise outweigh what is known of a step.
+_BLOCK_BITS = 3
+_BLOCK = ["run_id", "block"]
+# When each metric of each step of a block was first logged, by step and then by metric.
+_TIMES = [[f"{name}_{offset}" for name in EPOCH_METRICS] for offset in range(1 << _BLOCK_BITS)]
+_ALL_TIMES = [name for of_step in _TIMES for name in of_step]
+_BLOCKS = "run_id string, block bigint, diverged_step bigint, " + ", ".join(f"{n} timestamp_ntz" for n in _ALL_TIMES)
 _TOTALS = "run_id string, epochs_done bigint, last_epoch_at timestamp_ntz, diverged_step bigint"
 _PROGRESS = (
     "run_id string, experiment_id bigint, status string, epochs_done bigint, last_epoch_at timestamp_ntz, "
@@ -29,7 +36,7 @@ def track_progress(
     rows count and repeated ones change nothing. Runs are read afresh for each batch, as their status changes.
     """
     area = "progress/" + ("all" if experiment_ids is None else "_".join(map(str, experiment_ids)))
-    steps = workspace.table(f"{area}/steps", _STEPS, _STEP, sort_by=_STEP)
+    steps = workspace.table(f"{area}/step_blocks", _BLOCKS, _BLOCK, sort_by=_BLOCK)
     totals = workspace.table(f"{area}/totals", _TOTALS, ["run_id"])
     progress = workspace.table(f"{area}/runs", _PROGRESS, ["run_id"])
 
@@ -49,8 +56,9 @@ def track_progress(
         refresh()
 
     watched = metrics.where(F.col("metric").isin(*EPOCH_METRICS))
+    name = f"{area}/step_blocks/{'live' if every else 'once'}"
     # A run can fail without logging anything, so a job that keeps running needs batches even when nothing arrives.
-    consume(workspace, f"{area}/{'live' if every else 'once'}", _ticking(watched) if every else watched, take_in, every)
+    consume(workspace, name, _ticking(watched) if every else watched, take_in, every)
     refresh()
     return progress.read()
 
@@ -61,24 +69,31 @@ def _ticking(stream: DataFrame) -> DataFrame:
 
 
 def _sightings(metrics: DataFrame) -> DataFrame:
-    metric = F.col("metric")
+    metric, step = F.col("metric"), F.col("step")
     diverged = metric.isin("train_loss", "val_loss") & ~is_finite(F.col("metric_value"))
-    times = [F.when(metric == name, F.col("logged_at")).alias(name) for name in EPOCH_METRICS]
-    return metrics.select(*_STEP, diverged.alias("diverged"), *times, F.lit(True).alias("touched"))
+    within_step = F.array_position(F.lit(list(EPOCH_METRICS)), metric) - 1
+    placed = metrics.withColumns(
+        {
+            "block": F.shiftright(step, _BLOCK_BITS),
+            "place": F.pmod(F.zeroifnull(step), F.lit(len(_TIMES))) * len(EPOCH_METRICS) + within_step,
+            "diverged_step": F.when(diverged, step),
+        }
+    )
+    times = [F.when(F.col("place") == place, F.col("logged_at")).alias(name) for place, name in enumerate(_ALL_TIMES)]
+    return placed.select(*_BLOCK, "diverged_step", *times, F.lit(True).alias("touched"))
 
 
 def _earliest(sightings: DataFrame) -> DataFrame:
-    flags = [F.max(name).alias(name) for name in ("diverged", "touched")]
-    return sightings.groupBy(*_STEP).agg(*flags, *[F.min(name).alias(name) for name in EPOCH_METRICS])
+    firsts = [F.min(name).alias(name) for name in ("diverged_step", *_ALL_TIMES)]
+    return sightings.groupBy(*_BLOCK).agg(*firsts, F.max("touched").alias("touched"))
 
 
-def _totals(steps: DataFrame) -> DataFrame:
-    is_finished = F.forall(F.array(*EPOCH_METRICS), lambda logged_at: logged_at.isNotNull())
-    ended_at = F.when(is_finished, F.greatest(*EPOCH_METRICS))
-    return steps.groupBy("run_id").agg(
-        F.count(ended_at).alias("epochs_done"),
-        F.max(ended_at).alias("last_epoch_at"),
-        F.min(F.when(F.col("diverged"), F.col("step"))).alias("diverged_step"),
+def _totals(blocks: DataFrame) -> DataFrame:
+    ends = [F.when(reduce(and_, map(F.isnotnull, of_step)), F.greatest(*of_step)) for of_step in _TIMES]
+    return blocks.groupBy("run_id").agg(
+        F.sum(sum(ended_at.isNotNull().cast("int") for ended_at in ends)).alias("epochs_done"),
+        F.max(F.greatest(*ends)).alias("last_epoch_at"),
+        F.min("diverged_step").alias("diverged_step"),
     )
 
 
