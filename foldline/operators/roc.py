@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldline.functions.numeric import quotient
 from foldline.operators.lookup import Lookup
 from foldline.operators.ordering import Ordered, Span, total
-from foldline.session import materialize
+from foldline.session import materialize, shuffle_width
 
 CURVE = ("run_id", "class_id")
 # A band is a quarter of an octave: fewer than three million floats each, and at most 600 bands to a curve.
@@ -21,10 +21,22 @@ _BANDS_PER_OCTAVE = 4
 # Histogram bins to one unit of log-odds, which makes at most 8,000 bins to a curve.
 _BINS_PER_LOG_ODDS = 64
 _BELOW_ANY_FLOAT = 1e-46
+# A curve of up to so many scores is smaller than a band may be, and so needs none.
+_RANKED_WHOLE = 1_000_000
 
 
-def points(outputs: DataFrame) -> DataFrame:
-    """Every point of every one-vs-rest curve, from the origin (point 0) by descending threshold."""
+def points(outputs: DataFrame, ranked_whole: int = _RANKED_WHOLE) -> DataFrame:
+    """Every point of every one-vs-rest curve, from the origin (point 0) by descending threshold.
+
+    Only runs of more than ``ranked_whole`` outputs are ranked in bands, which shuffles their scores a second time.
+    """
+    outputs = outputs.where(F.col("run_id").isNotNull())
+    long_runs = materialize(outputs.groupBy("run_id").count().where(F.col("count") > ranked_whole))
+    if long_runs.isEmpty():
+        steps = _cumulative_by_curve(outputs)
+    else:
+        short, long = (outputs.join(F.broadcast(long_runs), "run_id", how) for how in ("left_anti", "left_semi"))
+        steps = _cumulative_by_curve(short).unionByName(_cumulative(_steps(_class_scores(long))))
     point = F.struct(
         "point_no",
         F.col("score").cast("double").alias("threshold"),
@@ -33,7 +45,7 @@ def points(outputs: DataFrame) -> DataFrame:
     )
     origin = F.expr("named_struct('point_no', 0L, 'threshold', double(null), 'fpr', 0D, 'tpr', 0D)")
     with_origin = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
-    return _cumulative(_steps(_class_scores(outputs))).select(*CURVE, F.inline(with_origin))
+    return steps.select(*CURVE, F.inline(with_origin))
 
 
 def auc_one_vs_rest(outputs: DataFrame) -> DataFrame:
@@ -213,6 +225,14 @@ def _cumulative(steps: DataFrame) -> DataFrame:
     return _accumulate(Ordered.in_blocks(steps, CURVE, [F.desc("score")], -_band()))
 
 
+def _cumulative_by_curve(outputs: DataFrame) -> DataFrame:
+    """``_cumulative`` for runs of bounded length, in one shuffle. A run's rows go together, so its id compresses."""
+    scores = _class_scores(outputs.sortWithinPartitions("run_id")).select(*CURVE, "label", "score")
+    # A fixed width, since partitions that are merged by their compressed size would spill when sorted.
+    by_curve = scores.repartition(shuffle_width(outputs.sparkSession), *CURVE)
+    return _accumulate(Ordered.bounded(_steps(by_curve), CURVE, [F.desc("score")]))
+
+
 def _read_off(steps: DataFrame, percent_step: int) -> DataFrame:
     """Keep the steps that carry the false-positive rate past a multiple of ``percent_step``, with those passed."""
 

@@ -68,3 +68,20 @@ def test_coarse_curves_stay_near_the_true_ones(scored, scores):
     for row, following in zip(rows, [*rows[1:], None]):
         assert true_rate(row, -0.01) - 0.01 <= row.tpr <= true_rate(row, 0.01) + 0.01
         assert row.tpr == 1 if row.fpr_percent == 100 else row.tpr <= following.tpr
+
+
+@pytest.mark.parametrize("ranked_whole", [0, 500, 1000])
+def test_points_are_the_same_with_and_without_bands(scored, scores, ranked_whole):
+    expected = []
+    for run_id, rows in scores.items():
+        for n in range(3):
+            positives, negatives = map(np.float32, sides(rows, n))
+            expected.append((run_id, n, 0, None, 0.0, 0.0))
+            for number, cut in enumerate(sorted({*positives, *negatives}, reverse=True), 1):
+                expected.append((run_id, n, number, float(cut), (negatives >= cut).mean(), (positives >= cut).mean()))
+    assert_rows(roc.points(scored.union(scored.where("run_id = 'tied'")), ranked_whole), expected)
+
+
+def test_the_scores_of_short_curves_are_shuffled_once(scored, capsys):
+    roc.points(scored).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
